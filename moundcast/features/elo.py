@@ -23,8 +23,9 @@ from moundcast.storage.scratch import materialize
 INITIAL_RATING = 1500.0
 K_FACTOR = 4.0
 RATING_SCALE = 400.0
+ELO_COLUMNS = ("home_rating", "away_rating", "home_expected")
 
-# A game is replayed in under a microsecond, so only much longer blocks than usual repay the extra passes.
+# A game is replayed in microseconds, so only much longer blocks than usual repay the extra passes.
 _BLOCK_FACTOR = 20
 _TOLERANCE = 1e-9
 
@@ -54,7 +55,7 @@ def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             else:
                 gain = K_FACTOR * (result - expected)
                 ratings[home], ratings[away] = home_rating + gain, away_rating - gain
-        for name, values in zip(("home_rating", "away_rating", "home_expected"), np.reshape(before, (-1, 3)).T):
+        for name, values in zip(ELO_COLUMNS, np.reshape(before, (-1, 3)).T):
             batch = batch.append_column(name, pa.array(values))
         yield batch
 
@@ -87,12 +88,13 @@ def _correct_openings(spells: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(corrected)
 
 
-def _settle_openings(games: DataFrame, most_blocks: int) -> DataFrame:
-    """Every team's rating at the start of each block in which it plays."""
+def _settle_openings(games: DataFrame, seasons: OrderedGroups) -> DataFrame:
+    """Every team's rating at the start of each block in which it plays, in the league-seasons that are cut."""
+    games = games.where(seasons.is_cut)
     gain = K_FACTOR * (F.col("result") - F.col("home_expected"))
     after = own("rating") + F.when(F.col("at_home"), gain).otherwise(-gain)
     openings = None
-    for _ in range(most_blocks):
+    for _ in range(seasons.most_blocks):
         sides = by_side(_replay(games, openings)).groupBy(*_BLOCK, own("team").alias("team"))
         spells = sides.agg(
             F.count("*").alias("games"),
@@ -113,10 +115,6 @@ def pregame_elo(games: DataFrame) -> DataFrame:
     rated = materialize(games.where(rateable).select(*LEAGUE_SEASON, *_ORDER, "home", "away", result))
 
     seasons = OrderedGroups.balanced(rated, LEAGUE_SEASON, _ORDER, _BLOCK_FACTOR * block_rows(games.sparkSession))
-    whole = F.lit(-1)
-    if seasons.block is None:
-        replayed = _replay(rated.withColumn("block", whole), None)
-    else:
-        rated = rated.withColumn("block", F.coalesce(seasons.block, whole))
-        replayed = _replay(rated, _settle_openings(rated.where(F.col("block") != whole), seasons.most_blocks))
-    return replayed.select("src_row", "home_rating", "away_rating", "home_expected")
+    blocks = seasons.with_blocks(rated).withColumnRenamed("_block", "block")
+    openings = _settle_openings(blocks, seasons) if seasons.block_steps else None
+    return _replay(blocks.fillna({"block": -1}), openings).select("src_row", *ELO_COLUMNS)

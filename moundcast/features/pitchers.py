@@ -102,7 +102,7 @@ def form_streaks(logs: DataFrame, shortest: int = SHORTEST_STREAK) -> DataFrame:
     seasons = pitcher_seasons(logs)
     outings = outing_history(logs, seasons).withColumn("form", Form.after_outing().trend())
     changed = ~F.col("form").eqNullSafe(Form.before_outing().trend())
-    marked = outings.select(*_OUTING_ID, "form", changed.cast("long").alias("changed"))
+    marked = outings.withColumn("changed", changed.cast("long"))
     return (
         seasons.accumulate(marked, {"run": F.col("changed")})
         .where(F.col("form").isNotNull())

@@ -14,6 +14,10 @@ SUFFIXES = ("jr", "sr", "ii", "iii", "iv", "v")
 STROKED_LETTERS = {"ø": "o", "Ø": "O", "ł": "l", "Ł": "L", "đ": "d", "Đ": "D"}
 LIGATURES = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE"}
 
+# These classes know only ASCII. Spelled out as several ranges, they match many times slower on Java 17.
+_UNSAFE_IN_KEY = r"[^\w-]"
+_UNSAFE_IN_SLUG = r"\P{Alnum}+"
+
 # A Hangul syllable stands for three letters, except every 28th, which stands for two.
 _HANGUL = range(0xAC00, 0xD7A4)
 _TWO_LETTER_SYLLABLE = f"[{''.join(map(chr, _HANGUL[::28]))}]"
@@ -47,12 +51,12 @@ def pitcher_key(name: Column) -> Column:
     """The name of a pitcher's log: accents folded, and ``_`` for each character unsafe in a file name."""
     folded = F.regexp_replace(fold_accents(name), f"(?={_ANY_SYLLABLE}){_TWO_LETTER_SYLLABLE}", "__")
     folded = F.regexp_replace(folded, _ANY_SYLLABLE, "___")
-    return F.regexp_replace(F.when(_is_ascii(name), name).otherwise(folded), "[^A-Za-z0-9_-]", "_")
+    return F.regexp_replace(F.when(_is_ascii(name), name).otherwise(folded), _UNSAFE_IN_KEY, "_")
 
 
 def slug(name: Column) -> Column:
     """The name as it stands in a page address: ``Sam O'Dell Jr.`` becomes ``sam-o-dell-jr``."""
-    hyphenated = F.btrim(F.regexp_replace(fold_accents(name), "[^A-Za-z0-9]+", "-"), F.lit("-"))
+    hyphenated = F.btrim(F.regexp_replace(fold_accents(name), _UNSAFE_IN_SLUG, "-"), F.lit("-"))
     return F.translate(hyphenated, string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -10,7 +10,7 @@ from moundcast.functions.numbers import finite
 from moundcast.functions.odds import parse_price
 from moundcast.operators.joins import lookup, salted_left_join
 from moundcast.operators.ordered import number_rows
-from moundcast.operators.selection import first_per_key
+from moundcast.operators.selection import first_per_key, firsts_side_by_side
 
 SIDES = ("home", "away")
 LEAGUE_SEASON = ("league_id", "season")
@@ -79,10 +79,17 @@ def time_split(cutoff: str = TEST_FROM) -> Column:
     return F.when(start < moment(cutoff), "train").when(start >= moment(cutoff), "test")
 
 
+def _final(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") == "Final")
+
+
+def _home_win() -> Column:
+    return F.when(F.col("home_score") > F.col("away_score"), 1).otherwise(0).alias("home_win")
+
+
 def first_final_rows(rows: DataFrame, order: Sequence[str] = ("src_row",)) -> DataFrame:
     """Each game's first row with status ``Final``, labelled: a tie or a missing score is no ``home_win``."""
-    games = first_per_key(rows.where(F.col("status") == "Final"), GAME_KEY, order)
-    return games.withColumn("home_win", F.when(F.col("home_score") > F.col("away_score"), 1).otherwise(0))
+    return first_per_key(_final(rows), GAME_KEY, order).select("*", _home_win())
 
 
 def finished_games(schedule: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
@@ -91,15 +98,18 @@ def finished_games(schedule: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
     return games.select("src_row", *RESULT_COLUMNS, "home_win", time_split(cutoff).alias("split"))
 
 
-def with_opening_odds(games: DataFrame, game_quotes: DataFrame) -> DataFrame:
-    """Add each game's first row of ``quotes`` as numbers, or nulls if it has none."""
-    return lookup(games, with_numeric_odds(first_per_key(game_quotes, GAME_KEY, ["odds_row"])), GAME_KEY)
+def priced_games(schedule: DataFrame, odds: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
+    """``finished_games`` with each one's first quote as numbers, or nulls if it has none."""
+    results = _final(with_start(schedule)).select("src_row", *RESULT_COLUMNS)
+    games = firsts_side_by_side(GAME_KEY, src_row=results, odds_row=with_numeric_odds(quotes(odds)))
+    return games.where(F.col("src_row").isNotNull()).select(
+        "src_row", *RESULT_COLUMNS, "odds_row", *ODDS_COLUMNS, _home_win(), time_split(cutoff).alias("split")
+    )
 
 
-def priced_games(schedule: DataFrame, odds: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
-    """``finished_games`` with their opening odds."""
-    games = with_opening_odds(finished_games(schedule, cutoff), quotes(odds))
-    return games.select("src_row", *RESULT_COLUMNS, "odds_row", *ODDS_COLUMNS, "home_win", "split")
+def opening_odds(game_quotes: DataFrame, keys: Sequence[str] = GAME_KEY) -> DataFrame:
+    """The first quote of each game, as numbers."""
+    return with_numeric_odds(first_per_key(game_quotes, keys, ["odds_row"]))
 
 
 def upcoming_games(schedule: DataFrame) -> DataFrame:

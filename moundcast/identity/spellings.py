@@ -8,7 +8,6 @@ from moundcast.identity.starters import MATCH_KEY, register_entries, slug_with_i
 from moundcast.operators.components import connected_components
 from moundcast.operators.joins import lookup
 from moundcast.operators.similarity import near_pairs
-from moundcast.operators.tasks import spread
 from moundcast.storage.scratch import materialize
 
 
@@ -28,13 +27,13 @@ def suggest_overrides(names: DataFrame, players: DataFrame, overrides: DataFrame
     """For each name that neither the register nor ``overrides`` knows, the nearest entry within two edits."""
     not_found = with_player_ids(names, players).where(F.col("status") == "not_found")
     unknown = materialize(not_found.join(overrides, "name", "left_anti").select("name", "slug"))
-    register = materialize(
+    register = (
         register_entries(players)
         .groupBy(slug(F.concat_ws(" ", "name_first", "name_last")).alias("entry_slug"))
         .agg(F.min("src_row").alias("src_row"), F.min_by("player_id", "src_row").alias("player_id"))
     )
     sought = unknown.where(F.col("slug") != "").select("slug").distinct()
-    pairs = near_pairs(sought, "slug", spread(register.where(F.col("entry_slug") != "")), "entry_slug")
+    pairs = near_pairs(sought, "slug", register.where(F.col("entry_slug") != ""), "entry_slug")
     nearest = pairs.groupBy("slug").agg(F.min(F.struct("distance", "src_row", "player_id")).alias("entry"))
     suggested = lookup(unknown, nearest.select("slug", "entry.*"), ["slug"])
     return suggested.select("name", "player_id", "distance", slug_with_id().alias("suggested_slug"))

@@ -77,6 +77,16 @@ class Encoder:
             F.lit(self.width).alias("width"),
         )
 
+    def inputs(self, spark: SparkSession) -> DataFrame:
+        """What stands at each ``position`` of the vector: a ``feature``, and for an indicator its ``team``."""
+        values = F.posexplode(F.lit(list(self.values)).cast("array<string>")).alias("position", "feature")
+        listed = spark.range(1).select(values, F.lit(None).cast("string").alias("team"))
+        if self.teams is None:
+            return listed
+        before = len(self.values) + F.when(F.col("side") == "away", self.team_counts.get("home", 0)).otherwise(0)
+        position = (before + F.col("position") - 1).cast("int")
+        return listed.union(self.teams.select(position, F.concat("side", F.lit("_team")), "team"))
+
     def encode(self, games: DataFrame) -> DataFrame:
         """Add the input vector as the Spark ML column ``features``."""
         inputs = {f"_input_{name}": F.coalesce(name, F.lit(0.0)) for name in self.values}

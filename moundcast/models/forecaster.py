@@ -12,7 +12,7 @@ from moundcast.games import GAME_KEY
 from moundcast.models.encoding import Encoder, categories
 from moundcast.models.learners import Learner
 from moundcast.operators.tasks import concurrently
-from moundcast.storage.scratch import shared_folder
+from moundcast.storage.scratch import checkpoint
 
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -51,12 +51,10 @@ class Forecaster:
         count, home_wins = games.agg(F.count("*"), F.count_if(F.col("home_win") == 1)).first()
         if home_wins in (0, count):
             return cls(encoder, PipelineModel([]))
-        # Long fits cut their lineage with checkpoints, but only if the session has a folder for them.
-        shared_folder(spark)
         tasks = training_tasks(spark, count, learner.rows_per_task)
         ordered = games.repartition(tasks, *GAME_KEY).sortWithinPartitions(*GAME_KEY)
         label = F.col("home_win").cast("double").alias("label", metadata=categories(2))
-        examples = encoder.encode(ordered).select(label, "features")
+        examples = checkpoint(encoder.encode(ordered).select(label, "features"))
         models = concurrently(spark, lambda estimator: estimator.fit(examples), learner.estimators(count))
         for index, model in enumerate(models):
             model.setProbabilityCol(f"_chances_{index}").setPredictionCol("").setRawPredictionCol("")

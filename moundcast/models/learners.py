@@ -32,8 +32,9 @@ class Logistic:
 
     def estimators(self, games: int) -> list[Estimator]:
         # Spark minimises the mean loss, in which a rare team's weight counts for little: hence the tolerance.
-        settings = {"regParam": self.penalty / games, "standardization": False, "tol": min(1e-7, 1e-4 / games)}
-        return [LogisticRegression(family="binomial", maxIter=self.max_iterations, **settings)]
+        tolerance = min(1e-7, max(1e-13, 1e-4 / games))
+        penalty = {"regParam": self.penalty / games, "standardization": False}
+        return [LogisticRegression(family="binomial", maxIter=self.max_iterations, tol=tolerance, **penalty)]
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from moundcast.models.forecaster import Forecaster, in_split, training_tasks
 from moundcast.models.learners import SEED, Logistic
 from moundcast.models.recurrent import INPUTS, TARGETS, Pass, initial_weights
 from moundcast.operators.tasks import map_batches
-from moundcast.storage.scratch import materialize
+from moundcast.storage.scratch import checkpoint, materialize
 
 OUTLOOK = tuple(f"{measure}_outlook" for measure in MEASURES[:TARGETS])
 
@@ -69,7 +69,7 @@ def learn_cell(steps: DataFrame, epochs: int, seed: int = SEED) -> np.ndarray:
     if count == 0:
         return weights
     dealt = steps.repartition(training_tasks(steps.sparkSession, count, _STEPS_PER_TASK), "pitcher_key")
-    careers = _careers(dealt).sortWithinPartitions(F.xxhash64("pitcher_key")).select("step").checkpoint()
+    careers = checkpoint(_careers(dealt).sortWithinPartitions(F.xxhash64("pitcher_key")).select("step"))
     average = F.sum(F.col("weight") * F.col("updates")) / F.sum("updates")
     for epoch in range(epochs):
         improve = partial(_improve, weights, _LEARNING_RATE * (1 - epoch / epochs))

@@ -8,19 +8,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundcast.features.starters import FEATURES
+from moundcast.features.teams import BULLPEN_FEATURES, OFFENSE_FEATURES
 from moundcast.functions.clock import month_of
 from moundcast.functions.numbers import uniform_hash
 from moundcast.games import GAME_KEY, SIDES, moment
 from moundcast.models.baselines import market_scores
 from moundcast.models.encoding import PITCHER_INPUTS, RECENT_INPUTS, SEASON_INPUTS, Encoder
 from moundcast.models.evaluation import labelled, model_scorecard, scorecard, split_sizes, stack_predictions
-from moundcast.models.forecaster import Forecaster, in_split
+from moundcast.models.forecaster import Forecaster, fit_on_train, in_split
 from moundcast.models.learners import SEED, Forest, Learner, Logistic
 from moundcast.operators import roc
 from moundcast.operators.joins import lookup
@@ -90,6 +91,23 @@ def ablation(games: DataFrame, learner: Learner = Logistic()) -> DataFrame:
     return compare_inputs(with_market, encoders, learner)
 
 
+def team_feature_gains(games: DataFrame, learner: Learner = Logistic()) -> DataFrame:
+    """What offense, bullpen and Elo ratings each add to the standard inputs, for games that have all three."""
+    standard = Encoder.for_teams_of(games)
+    additions = {"standard": (), "offense": OFFENSE_FEATURES, "bullpen": BULLPEN_FEATURES, "elo": ("elo_lead",)}
+    additions["all"] = tuple(chain(*additions.values()))
+    encoders = {name: standard.with_values((*PITCHER_INPUTS, *added)) for name, added in additions.items()}
+    return compare_inputs(games.withColumn("elo_lead", F.col("home_rating") - F.col("away_rating")), encoders, learner)
+
+
+def linear_weights(games: DataFrame, learner: Logistic = Logistic()) -> DataFrame:
+    """Each input's ``weight`` in the linear model, and the factor on the odds of a home win per unit of it."""
+    forecaster = fit_on_train(learner, games)
+    weights = forecaster.models.stages[0].coefficients.toArray().tolist() if forecaster.is_fitted else []
+    weight = F.get(F.lit(weights).cast("array<double>"), F.col("position"))
+    return forecaster.encoder.inputs(games.sparkSession).withColumns({"weight": weight, "odds_ratio": F.exp(weight)})
+
+
 def tune_forest(
     games: DataFrame,
     depths: Sequence[int] = (4, 8, 12),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moundcast.models.learners import SEED
 from moundcast.operators import roc
 from moundcast.operators.joins import lookup
-from moundcast.operators.tasks import expand_rows
+from moundcast.operators.tasks import expand_rows, spread_by
 from moundcast.storage.scratch import materialize
 
 
@@ -30,9 +30,8 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 400, level: float =
     number of distinct scores and not on the number of games. Resample 0 is the data itself.
     """
     cells = scored.groupBy(roc.tied_score(F.col("score")).alias("score"), "label", "prediction").count()
-    cells = cells.repartition(scored.sparkSession.sparkContext.defaultParallelism, "score")
     schema = "score double, label int, prediction int, sizes array<bigint>"
-    drawn = materialize(expand_rows(cells, partial(_resample_cell, resamples, seed), schema))
+    drawn = materialize(expand_rows(spread_by(cells, "score"), partial(_resample_cell, resamples, seed), schema))
     drawn = drawn.select("score", "label", "prediction", F.posexplode("sizes").alias("resample", "games"))
 
     label, games = F.col("label"), F.col("games")

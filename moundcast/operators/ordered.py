@@ -27,27 +27,25 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _binary_search(ascending: Column, length: int, value: Column) -> list[Column]:
+    """Steps that take ``_block`` from 0 to the number of elements of a sorted array that are at most ``value``."""
+    found = F.col("_block")
+    strides = [1 << power for power in reversed(range(length.bit_length()))]
+    return [found + F.when(F.get(ascending, found + stride - 1) <= value, stride).otherwise(0) for stride in strides]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ascending in ``order``, which must not tie within a group.
 
-    ``block`` never falls along a group's order, and is null throughout a group that is not cut. Without
-    it, no group is cut. ``most_blocks`` bounds the number of blocks in all groups, where that is known.
+    ``block_steps`` are assigned to the column ``_block`` one after another. The outcome never falls along
+    a group's order, and is null from the first step on in a group that is not cut. Without steps, no
+    group is cut. ``most_blocks`` bounds the number of blocks in all groups, where that is known.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column | None = None
+    block_steps: Sequence[Column] = ()
     most_blocks: int | None = None
 
     @classmethod
@@ -78,8 +76,21 @@ class OrderedGroups:
         large = {boundary["_group"] for boundary in boundaries}
         listed = F.lit(f"[{','.join(boundary.json for boundary in boundaries)}]")
         places = F.from_json(listed, ArrayType(sample.schema["place"].dataType))
-        block = F.when(group.isin(large), _count_at_most(places, len(boundaries), place))
-        return cls(keys, order, block, len(boundaries) + len(large))
+        steps = [F.when(group.isin(large), 0), *_binary_search(places, len(boundaries), place)]
+        return cls(keys, order, steps, len(boundaries) + len(large))
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's group is cut into blocks."""
+        return self.block_steps[0].isNotNull() if self.block_steps else F.lit(False)
+
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, unless an earlier pass has done so."""
+        if "_block" in rows.columns:
+            return rows
+        for step in self.block_steps or [F.lit(None).cast("int")]:
+            rows = rows.withColumn("_block", step)
+        return rows
 
     def accumulate(
         self,
@@ -92,12 +103,13 @@ class OrderedGroups:
 
         ``position`` counts from 1. Each of ``totals`` is summed through the row, nulls as 0. ``previous_1``
         to ``previous_<depth>`` hold the struct ``recall`` of the preceding rows, or null where there is none.
+        Rows keep their ``_block``, so that a second pass over the result needs no shuffle.
         """
         addends = {name: F.coalesce(value, F.lit(0)) for name, value in (totals or {}).items()}
         addends["position"] = F.lit(1)
         partition = list(self.keys)
-        if self.block is not None:
-            rows = rows.withColumn("_block", self.block)
+        if self.block_steps:
+            rows = self.with_blocks(rows)
             partition.append("_block")
         if depth:
             rows = rows.withColumn("_recalled", recall)
@@ -107,9 +119,9 @@ class OrderedGroups:
             {name: F.sum(addend).over(so_far) for name, addend in addends.items()}
             | {f"previous_{back}": F.lag("_recalled", back).over(window) for back in range(1, depth + 1)}
         )
-        if self.block is not None:
+        if self.block_steps:
             rows = self._continue_across_blocks(rows, list(addends), depth)
-        return rows.drop("_block", "_recalled")
+        return rows.drop("_recalled")
 
     def _continue_across_blocks(self, rows: DataFrame, totals: list[str], depth: int) -> DataFrame:
         """Turn values that restart in every block into values that run through the whole group."""
@@ -127,7 +139,7 @@ class OrderedGroups:
             for back in range(1, depth + 1):
                 inherited = F.get(F.col("_before._tail"), (back - F.col("position")).cast("int"))
                 continued[f"previous_{back}"] = F.coalesce(f"previous_{back}", inherited)
-        ends = rows.where(F.col("_block").isNotNull()).groupBy(*self.keys, "_block").agg(*at_end)
+        ends = rows.where(self.is_cut).groupBy(*self.keys, "_block").agg(*at_end)
         before = ends.select(*self.keys, "_block", F.struct(*handed_on).alias("_before"))
         if self.most_blocks is not None:
             before = broadcast_if_small(before, self.most_blocks)
@@ -138,4 +150,4 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add ``position``, from 1 within each group of a stored table, or within all of it if there is no key."""
     if not keys:
         return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
-    return OrderedGroups.balanced(rows, keys, order).accumulate(rows)
+    return OrderedGroups.balanced(rows, keys, order).accumulate(rows).drop("_block")

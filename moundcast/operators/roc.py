@@ -68,7 +68,7 @@ def auc_by(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _steps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Scores from the highest down, with ``tp`` and ``fp`` so far, in the groups that have both labels."""
     descending = counts.withColumn("rank_score", -F.col("score"))
-    groups = OrderedGroups(keys, ["rank_score"], F.floor(F.col("rank_score") * _BANDS_PER_UNIT))
+    groups = OrderedGroups(keys, ["rank_score"], [F.floor(F.col("rank_score") * _BANDS_PER_UNIT)])
     steps = groups.accumulate(descending, {"tp": F.col("positives"), "fp": F.col("negatives")})
     sizes = counts.groupBy(*keys).agg(F.sum("positives").alias("all_tp"), F.sum("negatives").alias("all_fp"))
     return lookup(steps, sizes.where("all_tp > 0 AND all_fp > 0"), keys, "inner")

@@ -1,6 +1,7 @@
 """Choosing rows per key. Each task discards its own losers before the shuffle, so repeats cost little."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,3 +23,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The ``count`` rows of each key with the highest values in ``order``."""
     return top_per_key(rows, keys, [F.desc(column) for column in order], count)
+
+
+def firsts_side_by_side(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """One row per key, holding the first row of each table, or nulls where a table lacks the key.
+
+    Each table is passed under the name of its column that orders its rows without ties. The tables meet
+    in a single aggregation, so each is shuffled once and none is joined or broadcast.
+    """
+    firsts = [
+        F.min_by(name, order).alias(name) for order, rows in tables.items() for name in rows.columns if name not in keys
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables.values())
+    return stacked.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*firsts).drop("_key_hash")

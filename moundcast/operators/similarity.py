@@ -7,42 +7,37 @@ about three quarters of a text, so a common first or last name alone never bring
 and the number of signatures does not grow with the length of a text.
 """
 
+import json
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.operators.tasks import spread_by
+
 MAX_EDITS = 2
 _SEGMENTS = 8
 
 
 def _signatures(texts: DataFrame, column: str, growths: tuple[int, ...]) -> DataFrame:
-    """One row per distinct signature of a text, for each way in which two segments may have grown."""
-    text = F.col(column)
-    choices = [
-        f"named_struct('one', {one}, 'two', {two}, 'shift', {first}, 'growth', {first + second})"
+    """One row per signature of a text: for each two segments, and each way in which they may have grown."""
+    # Between neighbouring segments there is nothing to shift, so only their joint growth matters.
+    choices = {
+        (one, two, first if two > one + 1 else 0, first + second)
         for one, two in combinations(range(_SEGMENTS), 2)
         for first, second in product(growths, repeat=2)
-    ]
-
-    def signature(choice: Column) -> Column:
-        length = F.length(text) - choice["growth"]
-
-        def start(segment: Column) -> Column:
-            return F.floor(segment * length / _SEGMENTS).cast("int")
-
-        middle_from, middle_to = start(choice["one"] + 1), start(choice["two"])
-        return F.xxhash64(
-            length,
-            choice["one"],
-            choice["two"],
-            F.left(text, start(choice["one"])),
-            F.substr(text, middle_from + choice["shift"] + 1, middle_to - middle_from),
-            F.right(text, length - start(choice["two"] + 1)),
-        )
-
-    signatures = F.array_distinct(F.transform(F.expr(f"array({', '.join(choices)})"), signature))
-    return texts.withColumn("_signature", F.explode(signatures))
+    }
+    listed = F.from_json(F.lit(json.dumps(sorted(choices))), "array<array<int>>")
+    one, two, shift, growth = (F.col("_choice")[index] for index in range(4))
+    text, length = F.col(column), F.length(column) - growth
+
+    def start(segment: Column) -> Column:
+        return F.floor(segment * length / _SEGMENTS).cast("int")
+
+    middle = F.substr(text, start(one + 1) + shift + 1, start(two) - start(one + 1))
+    signature = F.xxhash64(length, one, two, F.left(text, start(one)), middle, F.right(text, length - start(two + 1)))
+    variants = spread_by(texts, column).withColumn("_choice", F.explode(listed))
+    return variants.select(*texts.columns, signature.alias("_signature"))
 
 
 def near_pairs(sought: DataFrame, sought_text: str, known: DataFrame, known_text: str) -> DataFrame:

@@ -50,6 +50,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into a fixed number of tasks, ahead of a step that multiplies the rows.
+
+    Adaptive execution would judge such rows by their present size and give them too few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """``work(item)`` for every item, in order, with their Spark jobs sharing the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

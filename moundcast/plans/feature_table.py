@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from moundcast.features.starters import (
     FEATURES,
@@ -74,6 +75,14 @@ def publish_features_from_files(games_csv: str, log_files: DataFrame, output: st
     return _publish_features(games, materialize(logs_of_files(log_files)), output)
 
 
+def read_features(spark: SparkSession, location: str) -> DataFrame:
+    """A published feature table of either kind. Its header says which columns it has; their types are fixed."""
+    fields = StructType.fromDDL(f"{WORKBOOK_GAMES_SCHEMA}, {_STORED_FEATURES}, away_ml double, home_ml double")
+    types = {field.name: field.dataType for field in fields}
+    header = spark.read.csv(location, header=True, multiLine=True).columns
+    return read_csv(spark, location, StructType([StructField(name, types.get(name, StringType())) for name in header]))
+
+
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``store_features`` fills and ``refresh_features`` keeps current."""
     return KeyedTable(spark, f"{output}/stored_features", _STORED_FEATURES, ["src_row"])

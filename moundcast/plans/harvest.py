@@ -1,4 +1,4 @@
-"""Saving missing game logs from stored pages, as CSV under ``logs/``.
+"""Saving missing game logs from stored pages, as ``starters/SEASON/KEY.csv`` like delivered log files.
 
 A log that is stored or already saved is never written again, so a stopped run is completed by running
 it once more.
@@ -11,8 +11,7 @@ from moundcast.identity.fetches import choose_logs, newest_usable, read_wanted_p
 from moundcast.identity.starters import override_pages, starter_pages
 from moundcast.operators.joins import lookup
 from moundcast.operators.selection import first_per_key
-from moundcast.operators.tasks import spread
-from moundcast.sources.log_folders import saved_logs, write_page_logs
+from moundcast.sources.log_folders import not_saved, write_page_logs
 from moundcast.sources.outings import LOG_KEY
 from moundcast.sources.pages import CURRENT_SEASON, page_outings
 from moundcast.storage.scratch import materialize
@@ -20,8 +19,7 @@ from moundcast.storage.stages import publish
 
 
 def _pending(wanted: DataFrame, game_logs: DataFrame, output: str) -> DataFrame:
-    have = game_logs.select(*LOG_KEY).unionByName(saved_logs(wanted.sparkSession, f"{output}/logs"))
-    return materialize(without_log(wanted, have))
+    return materialize(not_saved(without_log(wanted, game_logs), f"{output}/starters"))
 
 
 def _with_reason(names: DataFrame, logs: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def harvest_overrides(
     pending = _pending(listed, game_logs, output)
     logs = read_wanted_pages(pending, player_pages, season)
     saved = materialize(first_per_key(lookup(pending, newest_usable(logs), ["url"], "inner"), LOG_KEY, ["name"]))
-    write_page_logs(spread(saved), f"{output}/logs")
+    write_page_logs(saved, f"{output}/starters")
 
     outcome = F.when(F.col("page_id").isNotNull(), "saved").otherwise(F.coalesce("reason", F.lit("exists")))
     rows_saved = F.coalesce("dated_rows", F.lit(0)).cast("long")
@@ -66,7 +64,7 @@ def harvest_starters(
     pending = _pending(starter_pages(game_schedule, players, slug_overrides), game_logs, output)
     logs = read_wanted_pages(pending, player_pages)
     chosen = materialize(choose_logs(pending, logs))
-    write_page_logs(spread(chosen), f"{output}/logs")
+    write_page_logs(chosen, f"{output}/starters")
     left_over = _with_reason(without_log(pending, chosen), logs)
     publish(left_over.select("name", "season", "pitcher_key", "url", "reason"), output, "starters_without_log")
     return page_outings(chosen, *LOG_KEY, "page_id", "row_idx")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundcast.features.elo import pregame_elo
+from moundcast.features.teams import with_bullpen, with_offense
 from moundcast.games import TEAM_SEASON, finished_games
 from moundcast.models import sequence, studies, totals
-from moundcast.models.baselines import random_scores
-from moundcast.models.evaluation import labelled
+from moundcast.models.baselines import market_scores, random_scores
+from moundcast.models.evaluation import calibration, labelled, stack_predictions
 from moundcast.models.forecaster import fit_on_train, in_split, predict_test_games
 from moundcast.models.learners import Boosting, Forest, Logistic
 from moundcast.plans import end_to_end, modelling
@@ -115,3 +117,25 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much test AUC the boosted trees lose when each feature in turn is permuted."""
     games = _stored_features(spark, data_dir)
     return studies.permutation_importance(fit_on_train(Boosting(), games), in_split(games, "test"))
+
+
+def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model in full: what each pitcher statistic and each team does to the odds of a home win."""
+    return studies.linear_weights(_stored_features(spark, data_dir))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On the same test games, whether the linear model's chances come true as often as the market's."""
+    games = _stored_features(spark, data_dir, with_odds=True)
+    scored = {
+        "logistic_regression": predict_test_games(Logistic(), games),
+        "market": market_scores(in_split(games, "test")),
+    }
+    return calibration(stack_predictions(scored), ["model"])
+
+
+def team_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether team offense, bullpen and Elo ratings improve on the starters and team names alone."""
+    games = _stored_features(spark, data_dir)
+    extended = with_bullpen(with_offense(games), Tables(spark, data_dir)["game_logs"])
+    return studies.team_feature_gains(materialize(extended.join(pregame_elo(games), "src_row", "left")))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.functions.odds import is_playable, payout, settle
-from moundcast.games import LEAGUE_SEASON, SIDES, START_SLOT, with_numeric_odds
+from moundcast.games import LEAGUE_SEASON, SIDES, START_SLOT, opening_odds
 from moundcast.models.baselines import market_pick
 from moundcast.operators.joins import lookup
-from moundcast.operators.selection import first_per_key
 
 
 def _played(games: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def pairing_audit(games: DataFrame, positional_quotes: DataFrame) -> DataFrame:
     Paired by start time alone, every game ends up with the first quote of its time slot. So only that
     quote is joined, and the pairs within a slot are never formed.
     """
-    first = with_numeric_odds(first_per_key(positional_quotes, START_SLOT, ["odds_row"]))
+    first = opening_odds(positional_quotes, START_SLOT)
     slots = first.select(*START_SLOT, F.struct("odds_row", "home_ml", "away_ml").alias("slot"))
     own_pick = market_pick(F.col("home_ml"), F.col("away_ml"))
     slot_pick = market_pick(F.col("slot.home_ml"), F.col("slot.away_ml"))

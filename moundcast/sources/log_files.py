@@ -7,30 +7,17 @@ is one row of text that is split by its own header, in the JVM and without a shu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.sources.csv_tables import split_fields, split_records
 from moundcast.sources.outings import HEADERS, header_positions, outing_value, outing_values
 
-_LOG_PATH = r"^starters/([0-9]{4})/([A-Za-z0-9_-]+)\.csv\z"
-
-# A field may open with a quoted part, which can hold commas, doubled quotes and line breaks.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-
-
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+_LOG_PATH = r"^starters/([0-9]{4})/([\w-]+)\.csv\z"
 
 
 def _split_files(files: DataFrame) -> DataFrame:
     """Each file's ``records``, header first, and the ``positions`` of its columns; null for a bad path."""
-    text = F.when(F.col("path").rlike(_LOG_PATH), F.regexp_replace("content", "^\ufeff", ""))
-    split = files.select("path", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-    headed = split.withColumn("headers", _fields(F.get("records", 0)))
+    text = F.when(F.col("path").rlike(_LOG_PATH), F.col("content"))
+    split = files.select("path", split_records(text).alias("records"))
+    headed = split.withColumn("headers", split_fields(F.get("records", 0)))
     return headed.withColumn("positions", header_positions(F.col("headers")))
 
 
@@ -40,7 +27,7 @@ def file_outings(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", _LOG_PATH, 2).alias("pitcher_key"),
         F.regexp_extract("path", _LOG_PATH, 1).try_cast("int").alias("season"),
         "positions",
-        F.transform("records", _fields).alias("records"),
+        F.transform("records", split_fields).alias("records"),
     )
     return (
         records.select("pitcher_key", "season", "positions", F.posexplode_outer("records").alias("record_no", "cells"))
@@ -53,7 +40,7 @@ def file_report(files: DataFrame) -> DataFrame:
     """Per file: whether it is usable, how many of its records are dated and which columns it lacks."""
 
     def is_dated(record: Column, index: Column) -> Column:
-        return (index > 0) & outing_value(_fields(record), F.col("positions"), "game_date").isNotNull()
+        return (index > 0) & outing_value(split_fields(record), F.col("positions"), "game_date").isNotNull()
 
     status = (
         F.when(~F.col("path").rlike(_LOG_PATH), "bad_path")

@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with the file system and the working folder that it implies spelled out."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def escape_glob(location: str) -> str:
     """``location`` as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
@@ -31,11 +38,17 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    location = f"{parent}/{name}"
-    file_system, path = _resolve(spark, location)
-    if file_system.exists(path) or not file_system.mkdirs(path):
-        raise OSError(f"Cannot create a new folder at {location}")
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new folder with a name of its own, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.location = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        if self._file_system.exists(self._path) or not self._file_system.mkdirs(self._path):
+            raise OSError(f"Cannot create a new folder at {self.location}")
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -1,14 +1,18 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundcast.storage.files import make_temporary_folder
+from moundcast.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Also makes sure that Spark's own checkpoints have a home.
@@ -27,8 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """A new, empty shared folder that lasts as long as the application, or as the enclosing ``scratch_scope``."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within the block, so that a job that runs for months leaves no pile."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,3 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the input of a fit, whose partitions and their order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moundcast.storage.keyed_table import KeyedTable
+from moundcast.storage.scratch import scratch_scope
 
 
 class FeedJob(ABC):
@@ -38,7 +39,7 @@ class FeedJob(ABC):
         """Follow ``feed`` from where the last run stopped: at an interval such as ``1 minute``, or just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = feed.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.foreachBatch(scratch_scope()(self.apply)).trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work through everything that has arrived, then stop and return the result."""

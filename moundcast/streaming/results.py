@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundcast.functions.clock import week_of
-from moundcast.games import GAME_KEY, TEAM_SEASON, finished_games, opposing, own, quotes, team_sides, with_opening_odds
+from moundcast.games import GAME_KEY, TEAM_SEASON, finished_games, opening_odds, opposing, own, quotes, team_sides
 from moundcast.models.baselines import market_scores
 from moundcast.operators.joins import lookup, prefilter
 from moundcast.storage.keyed_table import KeyedTable
@@ -84,7 +84,8 @@ class MarketAccuracy(ResultTotals):
 
     def contributions(self, games: DataFrame) -> DataFrame:
         dated = games.where(F.col("date_start").isNotNull())
-        return market_scores(with_opening_odds(dated, prefilter(self.quotes, dated, GAME_KEY))).withColumns(
+        priced = lookup(dated, opening_odds(prefilter(self.quotes, dated, GAME_KEY)), GAME_KEY)
+        return market_scores(priced).withColumns(
             {
                 "week_start": week_of("date_start"),
                 "games": F.lit(1),

@@ -15,17 +15,17 @@ TEAMS = ["Herons", "Herons ", "herons", "Anvils", "Cóndores", "Otters", 'The "O
 CLOCKS = ["7:05 PM", "07:05 PM", "7:05pm", "19:05", " 19:05:00 ", "12:10 AM", "12:10 pm", "0:00", "23:59:59"]
 BAD_CLOCKS = ["TBD", "25:10", "", None, "0:30 AM", "13:05 PM", "7:05  PM", "7:5", "19:05\n", "19:60"]
 PRICES = ["-150", "+130", "130", "-110", "-110.0", " +105 ", "100", "-100", "-240", "+215"]
-BAD_PRICES = ["-", "EVEN", "NaN", "0", "", None, "−120", "1e2", "50", "+.5", "\t110"]
+BAD_PRICES = ["-", "EVEN", "NaN", "0", "", None, "\u2212120", "1e2", "50", "+.5", "\t110"]
 NOTES = [None, None, "", " ", 'rain, "heavy"\\', "two\nlines", "dos\r\nlíneas\r", "#1", "\\N", "null", '"', "x" * 9000]
 
 # Each starter's name, with the key of the log that it leads to.
 STARTERS = {
     "René De Peña": "Rene_De_Pena",
-    "René De Peña": "Rene_De_Pena",
+    "Rene\u0301 De Pen\u0303a": "Rene_De_Pena",
     "Rene De Pena": "Rene_De_Pena",
     "René Peña Jr.": "Rene_Pena_Jr_",
     "Sam O'Dell": "Sam_O_Dell",
-    "Sam O'Dell": "Sam_O_Dell",
+    "Sam\u00a0O'Dell": "Sam_O_Dell",
     "sam o'dell": "sam_o_dell",
     "Samuel O'Dell III": "Samuel_O_Dell_III",
     " Łukasz Strauß": "_Lukasz_Strauss",
@@ -56,7 +56,7 @@ REGISTER = [
 OVERRIDES = {
     "A.B. Stone": "a-b-stone-61",
     "Sam O'Dell": "sam-o-dell-22",
-    "Sam O'Dell": "sam-o-dell-21",
+    "Sam\u00a0O'Dell": "sam-o-dell-21",
     "René De Peña": "rene-de-pena-11",
     "Never Starts": "never-starts-1",
     "Only Errors": "only-errors-2",
@@ -173,7 +173,7 @@ def _log_file(random: Random, path: str) -> dict:
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting).writerows([headers, [], *rows])
-    return {"path": path, "content": random.choice(["", "﻿", "\r\n"]) + text.getvalue()}
+    return {"path": path, "content": random.choice(["", "\ufeff", "\r\n"]) + text.getvalue()}
 
 
 def _page(random: Random) -> dict:
@@ -204,7 +204,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     repeated = games + random.choices(games, k=100) + games[:1] * 250
     keys = sorted({*STARTERS.values(), "Unknown_Pitcher"} - set(_WITHOUT_LOG[:2]))
     paths = [f"starters/2025/{key}.csv" for key in keys] + ["starters/2025/A.csv.bak", "starters/25/A.csv"]
-    hollow = {"Null": None, "Empty": "", "Blank": "﻿\r\n\n", "Header": "Date,IP", "Undated": "Day\n2025-07-24"}
+    hollow = {"Null": None, "Empty": "", "Blank": "\ufeff\r\n\n", "Header": "Date,IP", "Undated": "Day\n2025-07-24"}
     error_page = {"url": page_address("only-errors-2"), "fetched_at": datetime(2025, 10, 1), "html": ""}
     return {
         "game_schedule": _number(random, [game | _result(random) for game in repeated]),
