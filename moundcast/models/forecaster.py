@@ -52,9 +52,9 @@ class Forecaster:
         if home_wins in (0, count):
             return cls(encoder, PipelineModel([]))
         tasks = training_tasks(spark, count, learner.rows_per_task)
-        ordered = games.repartition(tasks, *GAME_KEY).sortWithinPartitions(*GAME_KEY)
+        ordered = encoder.encode(games).repartition(tasks, *GAME_KEY).sortWithinPartitions(*GAME_KEY)
         label = F.col("home_win").cast("double").alias("label", metadata=categories(2))
-        examples = checkpoint(encoder.encode(ordered).select(label, "features"))
+        examples = checkpoint(ordered.select(label, "features"))
         models = concurrently(spark, lambda estimator: estimator.fit(examples), learner.estimators(count))
         for index, model in enumerate(models):
             model.setProbabilityCol(f"_chances_{index}").setPredictionCol("").setRawPredictionCol("")

@@ -27,6 +27,7 @@ from moundcast.identity.starters import starter_seasons
 from moundcast.operators.joins import broadcast_if_small, lookup
 from moundcast.operators.tasks import spread
 from moundcast.plans.games_file import SHEET_ROW_ID, WORKBOOK_GAMES_SCHEMA
+from moundcast.session import default_setting
 from moundcast.sources.csv_tables import publish_csv, read_csv
 from moundcast.sources.log_files import file_outings, file_report, rejected_files
 from moundcast.sources.outings import LOG_KEY
@@ -36,13 +37,15 @@ from moundcast.storage.stages import publish
 
 _GAME_COLUMNS = (*RESULT_COLUMNS, "away_ml", "home_ml", "home_win")
 _FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
+_TYPED_COLUMNS = f"""
+    src_row bigint, workbook_id bigint, sheet_row int, league_id bigint, season int, date_start timestamp_ntz,
+    away_score bigint, home_score bigint, away_ml double, home_ml double, home_win int, {_FEATURE_FIELDS}"""
 _STORED_FEATURES = f"""
     src_row bigint, league_id bigint, season int, date_start timestamp_ntz, away_starter string,
     home_starter string, home_win int, affected boolean, {_FEATURE_FIELDS}"""
 
 
 def _publish_features(games: DataFrame, logs: DataFrame, output: str) -> DataFrame:
-    games = materialize(games)
     missing = without_log(starter_seasons(games), logs).select("name", "season", "pitcher_key")
     publish(missing, output, "starters_without_log")
     return publish_csv(with_starter_features(games, logs), output, "game_features")
@@ -50,7 +53,7 @@ def _publish_features(games: DataFrame, logs: DataFrame, output: str) -> DataFra
 
 def publish_features(game_schedule: DataFrame, betting_odds: DataFrame, game_logs: DataFrame, output: str) -> DataFrame:
     """Publish the feature table as CSV under ``game_features/``, and list the ``starters_without_log/``."""
-    games = priced_games(game_schedule, betting_odds).select("src_row", *_GAME_COLUMNS)
+    games = materialize(priced_games(game_schedule, betting_odds).select("src_row", *_GAME_COLUMNS))
     return _publish_features(games, game_logs, output)
 
 
@@ -70,15 +73,17 @@ def publish_features_from_files(games_csv: str, log_files: DataFrame, output: st
 
     A malformed games file is an error. Unusable logs are listed under ``quarantine/log_files``.
     """
-    games = finished_workbook_games(read_csv(log_files.sparkSession, games_csv, WORKBOOK_GAMES_SCHEMA))
+    spark = log_files.sparkSession
+    # A filter pushed into the reader would let it pass over unfinished games without checking them.
+    with default_setting(spark, "spark.sql.csv.filterPushdown.enabled", "false"):
+        games = materialize(finished_workbook_games(read_csv(spark, games_csv, WORKBOOK_GAMES_SCHEMA)))
     publish(rejected_files(file_report(spread(log_files))), output, "quarantine/log_files")
     return _publish_features(games, materialize(logs_of_files(log_files)), output)
 
 
 def read_features(spark: SparkSession, location: str) -> DataFrame:
     """A published feature table of either kind. Its header says which columns it has; their types are fixed."""
-    fields = StructType.fromDDL(f"{WORKBOOK_GAMES_SCHEMA}, {_STORED_FEATURES}, away_ml double, home_ml double")
-    types = {field.name: field.dataType for field in fields}
+    types = {field.name: field.dataType for field in StructType.fromDDL(_TYPED_COLUMNS)}
     header = spark.read.csv(location, header=True, multiLine=True).columns
     return read_csv(spark, location, StructType([StructField(name, types.get(name, StringType())) for name in header]))
 

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moundcast.operators.tasks import expand_rows
+from moundcast.operators.tasks import expand_rows, spread_by
 from moundcast.storage.files import full_uri
 from moundcast.storage.scratch import materialize
 
@@ -22,56 +21,71 @@ _DRAFT_ENDING = ".unfinished"
 
 
 @dataclass(frozen=True)
-class TextFolder:
-    """A folder that all executors can reach. Paths are relative to it."""
+class Folder:
+    """A task's handle on a folder that all executors can reach. Paths are relative to it."""
 
     file_system: fs.FileSystem
     root: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "TextFolder":
-        """The folder that Spark itself would mean by ``location``."""
-        return cls(*fs.FileSystem.from_uri(full_uri(spark, location).replace("s3a://", "s3://", 1)))
-
     def has(self, path: str) -> bool:
         """Whether there is a file at ``path``."""
         return self.file_system.get_file_info(f"{self.root}/{path}").is_file
 
-    def existing(self, paths: DataFrame) -> DataFrame:
-        """Those of ``paths`` at which there is a file now. Each is looked up, so no folder is listed."""
-        return materialize(expand_rows(paths.select("path"), lambda path: [(path,)] * self.has(path), "path string"))
-
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """The ``path`` of every file, dealt out evenly. One task lists each entry of the top folder."""
-        entries = [info.base_name for info in self.file_system.get_file_info(fs.FileSelector(self.root))]
-        top = spark.range(1).select(F.explode(F.lit(entries).cast("array<string>"))).repartition(len(entries) or 1)
-        return expand_rows(top, self._list, "path string").repartition(4 * spark.sparkContext.defaultParallelism)
-
-    def read(self, paths: DataFrame) -> DataFrame:
-        """The UTF-8 ``content`` at each of ``paths``."""
-        return expand_rows(paths.select("path"), self._read, "path string, content string")
-
-    def write(self, files: DataFrame) -> DataFrame:
-        """Write ``files`` and return their paths. Each appears whole or not at all, so tasks may be retried."""
-        return materialize(expand_rows(files.select("path", "content"), self._write, "path string"))
-
-    def _list(self, entry: str) -> Iterator[tuple[str]]:
+    def files_under(self, entry: str) -> list[str]:
+        """The finished files at or below ``entry``."""
         if self.has(entry):
-            yield (entry,)
-            return
-        for info in self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{entry}", recursive=True)):
-            if info.is_file and not info.path.endswith(_DRAFT_ENDING):
-                yield (posixpath.relpath(info.path, self.root),)
+            return [entry]
+        found = self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{entry}", recursive=True))
+        paths = (posixpath.relpath(info.path, self.root) for info in found if info.is_file)
+        return [path for path in paths if not path.endswith(_DRAFT_ENDING)]
 
-    def _read(self, path: str) -> Iterator[tuple[str, str]]:
+    def read(self, path: str) -> str:
+        """A file's UTF-8 text. Bytes that are not UTF-8 are replaced, so that a bad file stops nothing."""
         with self.file_system.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
-            yield path, stream.read().decode(errors="replace")
+            return stream.read().decode(errors="replace")
 
-    def _write(self, path: str, content: str) -> Iterator[tuple[str]]:
-        folder = posixpath.dirname(f"{self.root}/{path}")
-        draft = f"{folder}/.{uuid.uuid4().hex}{_DRAFT_ENDING}"
-        self.file_system.create_dir(folder)
+    def write(self, path: str, content: str) -> None:
+        """Write a file so that it appears whole or not at all, which makes it safe to retry a task."""
+        parent = posixpath.dirname(f"{self.root}/{path}")
+        draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_ENDING}"
+        self.file_system.create_dir(parent)
         with self.file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(content.encode())
         self.file_system.move(draft, f"{self.root}/{path}")
+
+
+def folder_at(spark: SparkSession, location: str) -> Folder:
+    """The folder that Spark itself would mean by ``location``."""
+    return Folder(*fs.FileSystem.from_uri(full_uri(spark, location).replace("s3a://", "s3://", 1)))
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The ``path`` of every file, dealt out evenly. Tasks share the entries of the top folder between them."""
+    entries = [info.base_name for info in folder.file_system.get_file_info(fs.FileSelector(folder.root))]
+    top = spread_by(spark.createDataFrame(zip(entries), "entry string"), "entry")
+    return spread_by(expand_rows(top, lambda entry: zip(folder.files_under(entry)), "path string"), "path")
+
+
+def existing_files(paths: DataFrame, folder: Folder) -> DataFrame:
+    """Those of ``paths`` at which there is a file now. Each is looked up, so no folder is listed."""
+
+    def probe(path: str) -> Iterator[tuple[str]]:
+        if folder.has(path):
+            yield (path,)
+
+    return materialize(expand_rows(paths.select("path"), probe, "path string"))
+
+
+def read_files(paths: DataFrame, folder: Folder) -> DataFrame:
+    """The ``content`` at each of ``paths``."""
+    return expand_rows(paths.select("path"), lambda path: [(path, folder.read(path))], "path string, content string")
+
+
+def write_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Write ``files`` now, and return their paths."""
+
+    def write(path: str, content: str) -> Iterator[tuple[str]]:
+        folder.write(path, content)
         yield (path,)
+
+    return materialize(expand_rows(files.select("path", "content"), write, "path string"))

@@ -1,9 +1,20 @@
 """Workbooks, log files and pages. All documents here, the damaged ones too, are made up for the tests."""
 
+import os
+from datetime import date, datetime
+
 import pytest
 
+from moundcast.plans import intake
 from moundcast.queries import deliveries
+from moundcast.sources import log_files, pages, workbooks
+from moundcast.sources.html_tables import read_tables
+from moundcast.sources.log_folders import read_delivered_logs
+from moundcast.sources.xlsx import UnreadableWorkbook, read_sheets
+from tests.support import documents
 from tests.support.compare import assert_same_rows
+from tests.support.data import input_frame
+from tests.support.documents import LOG_HEADERS, SCHEDULE_HEADERS, SCHEDULE_TITLE, html_table, log_line
 
 READERS = [
     deliveries.scan_schedule_workbooks,
@@ -22,3 +33,96 @@ def test_reader_agrees_with_a_plain_one(data, query):
     expected = data.read_plainly[query.__name__]
     assert expected
     assert_same_rows(data.run(query), expected)
+
+
+def test_cells_are_placed_with_or_without_references():
+    rows = (
+        '<row><c t="s"><v>0</v></c><c/><c t="str"><f>A1</f><v>x</v></c></row>'
+        '<row r="7"><c r="AB7"><v>1.50</v></c><c t="inlineStr"><is><t> y </t></is></c></row>'
+    )
+    content = documents.package({"Sheet": rows}, ["<r><t>a</t></r><r><t>b</t></r><rPh><t>sound</t></rPh>"])
+    expected = [(1, {1: ("ab", False), 3: ("x", False)}), (7, {28: ("1.50", True), 29: (" y ", False)})]
+    assert read_sheets(content, ["Sheet", "Absent"]) == {"Sheet": expected}
+
+
+def test_no_damage_to_a_workbook_goes_unnoticed_or_stops_the_read():
+    content = documents.workbook({"Sheet": [["a", 1], ["b", 2]]})
+    intact = read_sheets(content, ["Sheet"])
+    for at in range(len(content)):
+        for damaged in (content[:at], content[:at] + bytes([content[at] ^ 0x55]) + content[at + 1 :]):
+            try:
+                assert read_sheets(damaged, ["Sheet"]) == intact
+            except UnreadableWorkbook:
+                pass
+
+
+@pytest.mark.parametrize("rows", ["<row><c>", '<row><c t="s"><v>9</v></c></row>', '<row r="99999999999"/>'])
+def test_a_sound_archive_with_a_broken_sheet_is_unreadable(rows):
+    with pytest.raises(UnreadableWorkbook):
+        read_sheets(documents.package({"Sheet": rows}), ["Sheet"])
+
+
+def test_a_folder_of_workbooks_is_numbered_by_arrival(spark, tmp_path):
+    folder = tmp_path / "7" / "2025"
+    folder.mkdir(parents=True)
+    (folder / "notes.txt").write_text("not a workbook")
+    for arrival, name in enumerate(["z.xlsx", "a.xlsx"], 1):
+        row = [45748, "7:05 PM", "Otters", 3, "Herons", arrival, "Final"]
+        (folder / name).write_bytes(documents.workbook({SCHEDULE_TITLE: [SCHEDULE_HEADERS, row]}))
+        os.utime(folder / name, (arrival, arrival))
+    unpacked = workbooks.unpack(workbooks.read_workbook_folder(spark, str(tmp_path)))
+    games = workbooks.sheet_rows(unpacked, workbooks.SCHEDULE)
+    found = games.select("workbook_id", "league_id", "season", "game_date", "home_score").collect()
+    assert sorted(found) == [(1, 7, 2025, date(2025, 4, 1), 1), (2, 7, 2025, date(2025, 4, 1), 2)]
+
+
+def test_a_folder_of_logs_gives_every_file(spark, awkward, tmp_path):
+    files = [file for file in awkward.rows("log_files") if file["content"] is not None]
+    assert any("/_" in file["path"] for file in files) and any(file["content"] == "" for file in files)
+    for file in files:
+        (tmp_path / "two words" / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "two words" / file["path"]).write_bytes(file["content"].encode())
+    assert_same_rows(read_delivered_logs(spark, str(tmp_path / "two words")), files)
+
+
+def test_stray_quotes_and_huge_fields_do_not_derail_a_log(spark):
+    long_field = '"' + 'a,""\n' * 100_000 + '"'
+    content = f'Opp,Date,ER\n5" rain,2025-04-01,1\n{long_field},2025-04-02,2\n"never closed,2025-04-03,3\n'
+    files = input_frame(spark, "log_files", [{"path": "starters/2025/A.csv", "content": content}])
+    assert sorted(log_files.file_outings(files).select("record_no", "er").collect()) == [(1, 1), (2, 2)]
+
+
+def test_unclosed_cells_and_absurd_spans_are_survived():
+    assert read_tables("<table><tr><th>A<th>B<tr><td>1<td colspan=0>2") == [(["A", "B"], [["1", "2"]])]
+    assert read_tables("<table><tr><td colspan=999999999999>x</table>") == [(None, [["x"] * 1000])]
+
+
+def test_the_first_table_that_looks_like_a_log_is_the_log(spark):
+    days = ["2025-04-01", "April", "4/30/2025", "2025-05-02*"]
+    tables = [
+        html_table(None, [log_line("2025-03-01")]),
+        html_table(LOG_HEADERS[:5], [log_line("2025-03-02")[:5]]),
+        html_table(LOG_HEADERS, [log_line("Career")]),
+        html_table(["", *LOG_HEADERS], [["", *log_line(day, ER=number)] for number, day in enumerate(days)]),
+        html_table(LOG_HEADERS, [log_line("2025-03-03")]),
+    ]
+    page = {"page_id": 1, "url": "u", "fetched_at": datetime(2025, 6, 1), "html": "".join(tables)}
+    logs = pages.page_logs(input_frame(spark, "player_pages", [page]))
+    assert pages.page_report(logs).collect() == [(1, "ok", 3, 2, 2)]
+    outings = pages.page_outings(logs, "row_idx").select("row_idx", "game_date", "er")
+    assert outings.collect() == [(0, date(2025, 4, 1), 0), (3, date(2025, 5, 2), 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "kind", "key"),
+    [
+        (intake.check_workbooks, "workbooks", "workbooks", "workbook_id"),
+        (intake.check_log_files, "log_files", "log_files", "path"),
+        (intake.check_pages, "player_pages", "pages", "page_id"),
+    ],
+)
+def test_inputs_with_nothing_usable_are_quarantined(spark, awkward, tmp_path, job, table, kind, key):
+    report = job(awkward.tables[table], str(tmp_path)).collect()
+    rejected = {row[key] for row in report} - {row[key] for row in report if row.status == "ok"}
+    assert rejected
+    assert sorted(row[key] for row in spark.read.parquet(f"{tmp_path}/quarantine/{kind}").collect()) == sorted(rejected)
