@@ -13,7 +13,7 @@ from moundcast.features.pitchers import Form, outing_history, pitcher_seasons
 from moundcast.functions.clock import day_of
 from moundcast.functions.names import pitcher_key
 from moundcast.functions.pitching import STATS
-from moundcast.games import SIDES, by_side, own
+from moundcast.games import SIDES, by_side, moment, own
 from moundcast.operators.as_of import latest_before
 from moundcast.operators.joins import prefilter
 from moundcast.sources.outings import LOG_KEY
@@ -42,9 +42,13 @@ def form_at_start_of_day(history: DataFrame) -> DataFrame:
     return history.where(first_of_day).select(*PITCHER_DAY, F.struct(*Form.before_outing().features()).alias("form"))
 
 
-def form_at_end_of_day(history: DataFrame) -> DataFrame:
-    """From ``outing_history``, the ``form`` that the last outing of each day left behind."""
-    outings = history.select(*PITCHER_DAY, "position", *Form.after_outing().features())
+def form_at_end_of_day(history: DataFrame, first_game: str | None) -> DataFrame:
+    """From ``outing_history``, the ``form`` that the last outing of each day left behind.
+
+    Nothing before ``first_game`` will be asked about, so all earlier days count as the eve of that game.
+    """
+    day = F.greatest("game_date", F.date_sub(moment(first_game).cast("date"), 1)).alias("game_date")
+    outings = history.select(*LOG_KEY, day, "position", *Form.after_outing().features())
     last = [F.max_by(stat, "position").alias(stat) for stat in STATS]
     return outings.groupBy(*PITCHER_DAY).agg(F.struct(*last).alias("form"))
 
@@ -87,7 +91,8 @@ def with_latest_form(games: DataFrame, closing_form: DataFrame, scope: Sequence[
 def with_upcoming_features(games: DataFrame, logs: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to unplayed games: the values that they will have once played and logged."""
     games = materialize(games)
-    return with_latest_form(games, form_at_end_of_day(starters_history(games, logs)))
+    (first_game,) = games.agg(F.min("date_start").cast("string")).first()
+    return with_latest_form(games, form_at_end_of_day(starters_history(games, logs), first_game))
 
 
 def with_all_features(games: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundcast.functions.clock import start_timestamp
 from moundcast.functions.numbers import finite
 from moundcast.functions.odds import parse_price
-from moundcast.operators.joins import lookup, salted_left_join
+from moundcast.operators.joins import salted_left_join
 from moundcast.operators.ordered import number_rows
 from moundcast.operators.selection import first_per_key, firsts_side_by_side
 
@@ -63,7 +63,7 @@ def pair_with_odds(
     games = with_start(schedule).fillna({"save": "No Save"})
     leading = ["date_start", *LEAGUE_SEASON, *ids]
     details = [name for name in games.columns if name not in leading]
-    paired = salted_left_join(games, odds.select(*keys, "odds_row", *ODDS_COLUMNS), keys, ids)
+    paired = salted_left_join(games, odds.select(*keys, "odds_row", *ODDS_COLUMNS), keys)
     return paired.select(*leading, "odds_row", *details, *ODDS_COLUMNS)
 
 

@@ -32,7 +32,7 @@ class Logistic:
 
     def estimators(self, games: int) -> list[Estimator]:
         # Spark minimises the mean loss, in which a rare team's weight counts for little: hence the tolerance.
-        tolerance = min(1e-7, max(1e-13, 1e-4 / games))
+        tolerance = min(1e-6, max(1e-13, 1e-2 / games))
         penalty = {"regParam": self.penalty / games, "standardization": False}
         return [LogisticRegression(family="binomial", maxIter=self.max_iterations, tol=tolerance, **penalty)]
 

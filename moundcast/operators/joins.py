@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.storage.scratch import materialize
+
 # Up to this many narrow rows, some tens of megabytes, may be sent to every executor.
 BROADCAST_ROWS = 200_000
 
-# A many-to-many join shares a key between tasks once it has about this many rows on the left.
+# A many-to-many join shares a key between tasks once it has about this many rows on either side.
 _ROWS_PER_SALT = 500
 _SAMPLED_SHARE = 0.02
-_MAX_SALTED_KEYS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,28 +48,42 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, F.broadcast(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """A left join for keys that repeat on both sides; ``ids`` identify a row of ``left``.
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that a sample shows to be very common, with the number of shares to cut each side into."""
+    most_shares = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def shares(on_side: Column) -> Column:
+        wanted = F.floor(F.count_if(on_side) / (_SAMPLED_SHARE * _ROWS_PER_SALT))
+        return F.greatest(F.least(wanted, F.lit(most_shares)), F.lit(1))
+
+    seen_left = left.sample(_SAMPLED_SHARE, seed=0).select(*keys, F.lit(True).alias("is_left"))
+    seen = seen_left.union(right.sample(_SAMPLED_SHARE, seed=0).select(*keys, F.lit(False)))
+    on_left, on_right = shares(F.col("is_left")), shares(~F.col("is_left"))
+    counted = seen.groupBy(*keys).agg(on_left.alias("_left_shares"), on_right.alias("_right_shares"))
+    return counted.where(F.greatest("_left_shares", "_right_shares") > 1)
+
+
+def _salt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Deal each row of a crowded key to one of its side's shares, with a copy for every share of the other side."""
+    share = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_shares"))
+    copies = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_shares") - 1))
+    shared = lookup(rows, crowded, keys).fillna(1, ["_left_shares", "_right_shares"])
+    return shared.withColumn(f"_{own}_salt", share).withColumn(f"_{other}_salt", copies)
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of two stored tables whose keys may repeat very often on either side.
 
-    Such a key can have a small input and a huge output, which adaptive execution does not notice. The
-    left rows of the most crowded keys are dealt out over many tasks, each of which gets a copy of that
-    key's right rows. Which keys are salted affects only the balance, never the result.
+    Adaptive execution cannot split the right side of a left join, and it does not notice a small input
+    with a huge output. So a crowded key is spread over a grid of tasks, in which each pair of its rows
+    meets exactly once. Which keys are salted affects only the balance, never the result.
     """
-    key_hash = F.xxhash64(*keys)
-    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted_salts = F.least(F.floor(F.count("*") / (_SAMPLED_SHARE * _ROWS_PER_SALT)), F.lit(most_salts))
-    crowded = (
-        left.sample(_SAMPLED_SHARE, seed=0)
-        .groupBy(key_hash.alias("key"))
-        .agg(wanted_salts.alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .take(_MAX_SALTED_KEYS)
-    )
-    if not crowded:
+    crowded = materialize(_crowded_keys(left, right, keys))
+    if (count := crowded.count()) == 0:
         return lookup(left, right.hint("merge"), keys)
-    salts_of = F.create_map(*[F.lit(value).cast("long") for row in crowded for value in row])
-    salts = F.coalesce(F.try_element_at(salts_of, key_hash), F.lit(1))
-    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*ids), salts))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    crowded, salts = broadcast_if_small(crowded, count), ["_left_salt", "_right_salt"]
+    partners = _salt(right, crowded, keys, "right", "left").select(*right.columns, *salts, F.lit(True).alias("_met"))
+    joined = lookup(_salt(left, crowded, keys, "left", "right"), partners.hint("merge"), [*keys, *salts])
+    # A key with several right shares has partners, even if one of those shares happens to be empty.
+    kept = joined.where(F.col("_met") | (F.col("_right_shares") == 1))
+    return kept.drop("_left_shares", "_right_shares", *salts, "_met")

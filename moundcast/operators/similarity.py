@@ -4,23 +4,30 @@ A known text is cut into segments. Two edits can touch at most two of them, so a
 the others unchanged, shifted by at most one character per edit. Each choice of two segments gives a
 signature of everything else, and only texts that share a signature are compared. A signature covers
 about three quarters of a text, so a common first or last name alone never brings two names together,
-and the number of signatures does not grow with the length of a text.
+and the number of signatures does not grow with the length of a text. If very many texts do share one,
+the same argument is applied again to the quarter in which they differ.
 """
 
 import json
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.operators.joins import broadcast_if_small
 from moundcast.operators.tasks import spread_by
+from moundcast.storage.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 8
 
 
-def _signatures(texts: DataFrame, column: str, growths: tuple[int, ...]) -> DataFrame:
-    """One row per signature of a text: for each two segments, and each way in which they may have grown."""
+def _refine(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
+    """One row for each two segments of ``_rest`` and each way in which they may have grown.
+
+    The other segments go into ``_signature``, and the two that were left out become the new ``_rest``.
+    """
     # Between neighbouring segments there is nothing to shift, so only their joint growth matters.
     choices = {
         (one, two, first if two > one + 1 else 0, first + second)
@@ -29,25 +36,43 @@ def _signatures(texts: DataFrame, column: str, growths: tuple[int, ...]) -> Data
     }
     listed = F.from_json(F.lit(json.dumps(sorted(choices))), "array<array<int>>")
     one, two, shift, growth = (F.col("_choice")[index] for index in range(4))
-    text, length = F.col(column), F.length(column) - growth
+    text, length = F.col("_rest"), F.length("_rest") - growth
 
     def start(segment: Column) -> Column:
         return F.floor(segment * length / _SEGMENTS).cast("int")
 
-    middle = F.substr(text, start(one + 1) + shift + 1, start(two) - start(one + 1))
-    signature = F.xxhash64(length, one, two, F.left(text, start(one)), middle, F.right(text, length - start(two + 1)))
-    variants = spread_by(texts, column).withColumn("_choice", F.explode(listed))
-    return variants.select(*texts.columns, signature.alias("_signature"))
+    def between(begin: Column, end: Column) -> Column:
+        return F.substr(text, begin + 1, end - begin)
+
+    cuts = [F.lit(0), start(one), start(one + 1) + shift, start(two) + shift, start(two + 1) + growth, F.length(text)]
+    head, first, middle, second, tail = (between(begin, end) for begin, end in pairwise(cuts))
+    refined = {"_signature": F.xxhash64("_signature", length, one, two, head, middle, tail)}
+    variants = spread_by(texts, "_signature", "_rest").withColumn("_choice", F.explode(listed))
+    return variants.withColumns(refined | {"_rest": F.concat(first, second)}).drop("_choice")
 
 
-def near_pairs(sought: DataFrame, sought_text: str, known: DataFrame, known_text: str) -> DataFrame:
-    """Rows of both tables joined where their texts are at most two edits apart, with that ``distance``.
+def near_pairs(
+    sought: DataFrame, sought_text: str, known: DataFrame, known_text: str, crowd: int = 1000
+) -> DataFrame:
+    """Rows of two stored tables joined where their texts are at most two edits apart, with that ``distance``.
 
     Texts should be distinct within each table. A pair appears once for every signature that it shares.
+    Where more than ``crowd`` known texts share one, it is not used but refined, until none is crowded.
     """
-    # Size estimates do not see the signatures multiply the rows, so a broadcast must be ruled out.
-    candidates = _signatures(sought, sought_text, (-1, 0, 1)).join(
-        _signatures(known, known_text, (0,)).hint("merge"), "_signature"
-    )
-    measured = candidates.withColumn("distance", F.levenshtein(sought_text, known_text, MAX_EDITS))
-    return measured.where(F.col("distance") >= 0).drop("_signature")
+    sought = sought.withColumns({"_signature": F.lit(0), "_rest": F.col(sought_text)})
+    known = known.withColumns({"_signature": F.lit(0), "_rest": F.col(known_text)})
+    candidates = []
+    while True:
+        sought, known = _refine(sought, (-1, 0, 1)), _refine(known, (0,))
+        sizes = known.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).drop("count"))
+        count = crowded.count()
+        crowded = broadcast_if_small(crowded, count)
+        # Size estimates do not see the signatures multiply the rows, so a broadcast must be ruled out.
+        uncrowded = sought.join(crowded, "_signature", "left_anti").drop("_rest")
+        candidates.append(uncrowded.join(known.drop("_rest").hint("merge"), "_signature").drop("_signature"))
+        if count == 0:
+            break
+        sought, known = (materialize(side.join(crowded, "_signature", "left_semi")) for side in (sought, known))
+    distance = F.levenshtein(sought_text, known_text, MAX_EDITS)
+    return reduce(DataFrame.unionByName, candidates).withColumn("distance", distance).where(F.col("distance") >= 0)

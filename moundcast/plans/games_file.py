@@ -27,7 +27,7 @@ def publish_games_by_position(game_schedule: DataFrame, betting_odds: DataFrame,
 
     Nothing then tells simultaneous games apart, so each of them is listed with the odds of all of them.
     """
-    placed = quotes_by_position(game_schedule, betting_odds)
+    placed = materialize(quotes_by_position(game_schedule, betting_odds))
     return publish_csv(pair_with_odds(game_schedule, placed, START_SLOT), output, "games")
 
 

@@ -1,6 +1,8 @@
 -- Model inputs: 26 values, then the home indicators, then the away indicators.
-WITH homes AS (SELECT home, row_number() OVER (ORDER BY home) AS n FROM final_games WHERE home IS NOT NULL GROUP BY home),
-aways AS (SELECT away, row_number() OVER (ORDER BY away) AS n FROM final_games WHERE away IS NOT NULL GROUP BY away)
+WITH homes AS (
+    SELECT home, row_number() OVER (ORDER BY home) AS n FROM final_games WHERE home IS NOT NULL GROUP BY home),
+aways AS (
+    SELECT away, row_number() OVER (ORDER BY away) AS n FROM final_games WHERE away IS NOT NULL GROUP BY away)
 SELECT src_row, split, g.home_win AS label,
     list_transform([
         home_era_before, home_fip_before, home_whip_before, home_k9_before,

@@ -1,10 +1,12 @@
 """Season figures per team. Sides are summed before the shuffle, so a large league costs no more than its scan."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.games import LEAGUE_SEASON, TEAM_SEASON, opposing, own, team_sides
 from moundcast.operators.joins import lookup
+from moundcast.operators.ordered import number_rows
+from moundcast.storage.scratch import materialize
 
 
 def _won() -> Column:
@@ -59,23 +61,17 @@ def season_strength(scored: DataFrame) -> DataFrame:
 
 
 def rank_against_playoffs(strengths: DataFrame, playoff_teams: DataFrame, merit: Column) -> DataFrame:
-    """Rank each league-season's teams by ``merit``, pick as many as made the playoffs, and count the hits.
-
-    The windows here hold one row per club, however many games the league played.
-    """
+    """Rank each league-season's teams by ``merit``, pick as many as made the playoffs, and count the hits."""
     listed = playoff_teams.dropna(subset=["team"]).select(*TEAM_SEASON).distinct()
     fields = listed.groupBy(*LEAGUE_SEASON).agg(F.count("*").cast("int").alias("field_size"))
-    league = Window.partitionBy(*LEAGUE_SEASON)
-    return (
-        lookup(lookup(strengths, listed.withColumn("actual", F.lit(True)), TEAM_SEASON), fields, LEAGUE_SEASON)
-        .fillna({"field_size": 0, "actual": False})
-        .withColumn("rank", F.row_number().over(league.orderBy(merit.desc(), "team")))
-        .withColumn("picked", F.col("rank") <= F.col("field_size"))
-        .withColumns(
-            {
-                "rank_from_bottom": F.max("rank").over(league) + 1 - F.col("rank"),
-                "hits": F.count_if(F.col("picked") & F.col("actual")).over(league).cast("int"),
-            }
-        )
-        .select(*strengths.columns, "rank", "rank_from_bottom", "field_size", "picked", "actual", "hits")
-    )
+    teams = lookup(lookup(strengths, listed.withColumn("actual", F.lit(True)), TEAM_SEASON), fields, LEAGUE_SEASON)
+    teams = materialize(teams.fillna({"field_size": 0, "actual": False}).withColumn("demerit", -merit))
+
+    rank = F.col("position").cast("int")
+    ranked = number_rows(teams, LEAGUE_SEASON, ["demerit", "team"])
+    ranked = ranked.withColumns({"rank": rank, "picked": rank <= F.col("field_size")})
+    hits = F.count_if(F.col("picked") & F.col("actual")).cast("int")
+    leagues = ranked.groupBy(*LEAGUE_SEASON).agg(F.max("rank").alias("last_rank"), hits.alias("hits"))
+    from_bottom = (F.col("last_rank") + 1 - F.col("rank")).alias("rank_from_bottom")
+    columns = (*strengths.columns, "rank", from_bottom, "field_size", "picked", "actual", "hits")
+    return lookup(ranked, leagues, LEAGUE_SEASON).select(*columns)

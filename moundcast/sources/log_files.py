@@ -27,13 +27,12 @@ def file_outings(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", _LOG_PATH, 2).alias("pitcher_key"),
         F.regexp_extract("path", _LOG_PATH, 1).try_cast("int").alias("season"),
         "positions",
-        F.transform("records", split_fields).alias("records"),
-    )
-    return (
-        records.select("pitcher_key", "season", "positions", F.posexplode_outer("records").alias("record_no", "cells"))
-        .select("pitcher_key", "season", "record_no", *outing_values(F.col("cells"), F.col("positions")))
-        .where((F.col("record_no") > 0) & F.col("game_date").isNotNull())
+        F.posexplode_outer("records").alias("record_no", "record"),
     )
+    # The filter below cannot be pushed through a generator, where it would split every record a second time.
+    cells = records.where(F.col("record_no") > 0).withColumn("cells", F.explode(F.array(split_fields(F.col("record")))))
+    outings = cells.select("pitcher_key", "season", "record_no", *outing_values(F.col("cells"), F.col("positions")))
+    return outings.where(F.col("game_date").isNotNull())
 
 
 def file_report(files: DataFrame) -> DataFrame:

@@ -27,12 +27,14 @@ class KeyedTable:
     An upsert writes only its own rows, to a new folder that counts once Spark has marked it finished.
     A stopped write is therefore invisible, and nothing that was stored is ever altered. Every
     ``compact_every`` versions the whole table is written instead, which bounds the work of a read.
+    Files are sorted by ``time_column``, a key column if given, so that finding recent keys skips old rows.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    time_column: str | None = None
     compact_every: int = 32
 
     def exists(self) -> bool:
@@ -59,7 +61,12 @@ class KeyedTable:
         """The part of ``read`` that has the keys of ``wanted``. A few keys cost a scan, but no shuffle."""
         if not self.exists():
             return self._no_rows()
-        return materialize(having_key_in(self.read(before), wanted, self.key))
+        rows = self.read(before)
+        if self.time_column:
+            time, kind = F.col(self.time_column), rows.schema[self.time_column].dataType
+            span = wanted.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+            rows = rows.where(time.isNull() | time.between(*(F.lit(end).cast(kind) for end in span)))
+        return materialize(having_key_in(rows, wanted, self.key))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows``. A ``version`` that is already stored is skipped, which makes a replay harmless."""
@@ -73,6 +80,8 @@ class KeyedTable:
         if whole:
             untouched = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
             rows = rows.unionByName(untouched)
+        if self.time_column:
+            rows = rows.sortWithinPartitions(self.time_column)
         name = f"{version:012d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex}"
         stamped = rows.withColumn("_version", F.lit(version).cast("long"))
         stamped.write.options(**MARK_SUCCESS).parquet(f"{self.folder}/{name}")

@@ -73,7 +73,7 @@ class GameForecasts(FeedJob):
     ) -> None:
         super().__init__(spark, folder)
         self.forecaster = Forecaster.load(spark, model)
-        self.form = materialize(form_at_end_of_day(outing_history(game_logs)))
+        self.form = materialize(form_at_end_of_day(outing_history(game_logs), cutoff))
         self.cutoff = cutoff
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -31,7 +31,7 @@ class ResultTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, GAME_KEY)
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, GAME_KEY, time_column="date_start")
 
     @abstractmethod
     def contributions(self, games: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ CLOCKS = ["7:05 PM", "07:05 PM", "7:05pm", "19:05", " 19:05:00 ", "12:10 AM", "1
 BAD_CLOCKS = ["TBD", "25:10", "", None, "0:30 AM", "13:05 PM", "7:05  PM", "7:5", "19:05\n", "19:60"]
 PRICES = ["-150", "+130", "130", "-110", "-110.0", " +105 ", "100", "-100", "-240", "+215"]
 BAD_PRICES = ["-", "EVEN", "NaN", "0", "", None, "\u2212120", "1e2", "50", "+.5", "\t110"]
+BAD_COUNTS = ["--", "2.0", "2.5", "-1", ""]
 NOTES = [None, None, "", " ", 'rain, "heavy"\\', "two\nlines", "dos\r\nlíneas\r", "#1", "\\N", "null", '"', "x" * 9000]
 
 # Each starter's name, with the key of the log that it leads to.
@@ -157,13 +158,15 @@ def _workbook(random: Random, games: list[dict]) -> dict:
 
 def _log(random: Random) -> tuple[list[str], list[list[str]]]:
     shuffled = ["Date", *random.sample(LOG_HEADERS[1:], 16)]
-    headers = random.choice([LOG_HEADERS] * 4 + [shuffled, LOG_HEADERS[:-1] + ["ER"], LOG_HEADERS[:9] + LOG_HEADERS[10:]])
+    er_twice, er_missing = LOG_HEADERS[:-1] + ["ER"], [header for header in LOG_HEADERS if header != "ER"]
+    headers = random.choice([LOG_HEADERS] * 4 + [shuffled, er_twice, er_missing])
     rows = []
     for _ in range(random.choice([0, 8, 14, 25, 30])):
         day = str(_day(random, 2025))
         day = _rarely(random, day, f"{day} (2)", "2025-02-30", "7/24/2025", "July", "", "0000-01-01")
-        counts = {name: _rarely(random, random.randrange(5), "--", "2.0", "2.5", "-1", "") for name in ("ER", "SO", "H")}
-        row = log_line(day, headers, IP=_rarely(random, "5.2", "6", ".1", "1e1"), Opp=random.choice(NOTES[2:7]), **counts)
+        cells = {name: _rarely(random, random.randrange(5), *BAD_COUNTS) for name in ("ER", "SO", "H")}
+        cells |= {"IP": _rarely(random, "5.2", "6", ".1", "1e1"), "Opp": random.choice(NOTES[2:7])}
+        row = log_line(day, headers, **cells)
         rows.append(_rarely(random, row, row[:7], row + ["surplus"]))
     return _rarely(random, headers, ["Day", *headers[1:]], ["date", *headers[1:]]), rows
 
@@ -179,14 +182,14 @@ def _log_file(random: Random, path: str) -> dict:
 def _page(random: Random) -> dict:
     headers, rows = _log(random)
     log = html_table(["", *headers, "Unnamed: 18"], [["", *row] for row in rows])
-    extra_rows = "<TR><TD COLSPAN=18 title='a>b'>July &ndash;&nbsp; <a href='#'>total</a></TD></TR><tr><th>Date</th></tr>"
+    month_row = "<TR><TD COLSPAN=18 title='a>b'>July &ndash;&nbsp; <a href='#'>total</a></TD></TR>"
     decoy = html_table(LOG_HEADERS, [log_line("2025-03-01")])
     parts = [
         f"<script>var t = '{decoy}';</script><!-- {decoy} -->",
         html_table(None, [["&lt;b&gt; &amp;amp; &#x27;", "1 < 2"], []]),
         "<table></table>",
         html_table(LOG_HEADERS, [log_line("Career")]),
-        log.replace("<tbody>", f"<tbody>{extra_rows}"),
+        log.replace("<tbody>", f"<tbody>{month_row}<tr><th>Date</th></tr>"),
         _rarely(random, "", decoy),
     ]
     only_slashes = html_table(LOG_HEADERS, [log_line("7/24/2025")]) + decoy

@@ -7,8 +7,9 @@ from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 SCHEDULE_TITLE, ODDS_TITLE = "As-Played Schedule", "Betting Odds"
-SCHEDULE_HEADERS = "Date,Start Time (EDT),Away,Away Score,Home,Home Score,Status,Away Starter,Home Starter,Save".split(",")
-ODDS_HEADERS = "Date,Start Time (EDT),Away,Home,O/U,Over,Under,Away ML,Home ML,Home RL Spread,RL Away,RL Home".split(",")
+_WHEN = ["Date", "Start Time (EDT)"]
+SCHEDULE_HEADERS = _WHEN + "Away,Away Score,Home,Home Score,Status,Away Starter,Home Starter,Save".split(",")
+ODDS_HEADERS = _WHEN + "Away,Home,O/U,Over,Under,Away ML,Home ML,Home RL Spread,RL Away,RL Home".split(",")
 LOG_HEADERS = "Date,Lg,Team,Opp,Dec,IP,GS,H,R,ER,HR,BB,SO,HBP,BF,NP,Str".split(",")
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

@@ -41,10 +41,11 @@ def page_logs_for(data: DataSet, wanted: list[dict]) -> list[dict]:
 def load_deliveries(data: DataSet, folder: Path, all_editions: bool = False) -> DataSet:
     """The workbooks and log files of ``data`` as loaded tables, so that the SQL statements apply to them."""
     read = data.read_plainly
-    current = {key_of(row, "workbook_id", "sheet") for row in read["validate_workbooks"] if row["is_current"]}
+    sheets = [row for row in read["validate_workbooks"] if all_editions or row["is_current"]]
+    wanted = {key_of(row, "workbook_id", "sheet") for row in sheets}
     tables = {name: data.rows(name) for name in ("players", "slug_overrides")}
     for table, sheet in (("game_schedule", "schedule"), ("betting_odds", "odds")):
-        rows = [row for row in read[f"scan_{sheet}_workbooks"] if all_editions or (row["workbook_id"], sheet) in current]
+        rows = [row for row in read[f"scan_{sheet}_workbooks"] if (row["workbook_id"], sheet) in wanted]
         tables[table] = [row | {"src_row": row["workbook_id"] * _SHEET_ROWS + row["sheet_row"]} for row in rows]
     tables["game_logs"] = [row | {"src_row": number} for number, row in enumerate(read["scan_log_files"])]
     return DataSet.write(data.spark, folder, tables)

@@ -48,7 +48,8 @@ def read_log_files(files: list[dict]) -> Results:
         match = re.fullmatch(r"starters/([0-9]{4})/([A-Za-z0-9_-]+)\.csv", file["path"])
         text = (file["content"] or "").removeprefix("\ufeff")
         lines = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-        summary = {"status": "empty" if match else "bad_path", "records": 0, "dated_records": 0, "missing_columns": None}
+        status = "empty" if match else "bad_path"
+        summary = {"status": status, "records": 0, "dated_records": 0, "missing_columns": None}
         if match and lines:
             headers, *records = lines
             origin = {"pitcher_key": match[2], "season": int(match[1])}

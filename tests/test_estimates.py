@@ -18,15 +18,17 @@ from tests.support.statistics import auc_of, pairwise_auc
 
 
 def test_monthly_auc(data):
-    months = {row["src_row"]: row["date_start"] for row in data.defined("final_games")}
-    scored = [(months[row["src_row"]].date().replace(day=1), row) for row in data.defined("market_baseline") if row["split"]]
+    games = [row for row in data.defined("final_games") if row["date_start"]]
+    months = {row["src_row"]: row["date_start"].date().replace(day=1) for row in games}
+    scored = [(months[row["src_row"]], row) for row in data.defined("market_baseline") if row["split"]]
     estimates = data.run(market.approx_roc_auc).collect()
     assert sorted(row.month for row in estimates) == sorted({month for month, _ in scored})
     for row in estimates:
         alone = [game for month, game in scored if month == row.month]
         assert (row.positives, row.positives + row.negatives) == (sum(game["label"] for game in alone), len(alone))
         assert row.auc == pytest.approx(auc_of(alone), abs=0.005)
-        assert row.auc_to_date == pytest.approx(auc_of([game for month, game in scored if month <= row.month]), abs=0.005)
+        so_far = [game for month, game in scored if month <= row.month]
+        assert row.auc_to_date == pytest.approx(auc_of(so_far), abs=0.005)
 
 
 def test_monthly_auc_tells_apart_scores_that_crowd_together(spark):

@@ -15,6 +15,9 @@ from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.data import frame, input_frame
 from tests.support.plain_jobs import key_of
 
+FIGURES = ("ip", "er", "so", "bb", "hr", "h", "gs")
+
+# The day of April, then the figures.
 SEASON = [
     (1, 6.0, 2, 7, 1, 1, 5, 1),
     (7, 5.1, 3, 4, 2, 0, 6, 1),
@@ -30,7 +33,7 @@ RESULTS = """
 def one_season(spark, **second_outing):
     rows = [
         {"src_row": 100 - day, "pitcher_key": "A", "season": 2025, "game_date": date(2025, 4, day)}
-        | dict(zip(("ip", "er", "so", "bb", "hr", "h", "gs"), figures))
+        | dict(zip(FIGURES, figures))
         for day, *figures in SEASON
     ]
     rows[1] |= second_outing
@@ -57,7 +60,7 @@ def test_a_missing_figure_blanks_one_season_rate_and_three_recent_ones(spark):
 def test_no_game_sees_its_own_day_or_a_later_one(awkward):
     logs = awkward.tables["game_logs"]
     later = F.col("game_date") >= "2025-08-29"
-    altered = logs.withColumns({name: F.when(later, 9).otherwise(F.col(name)) for name in ("ip", "er", "so", "h", "gs")})
+    altered = logs.withColumns({name: F.when(later, 9).otherwise(F.col(name)) for name in FIGURES})
     games = finished_games(awkward.tables["game_schedule"]).where("date(date_start) = '2025-08-29'")
     featured = starters.with_starter_features(games, logs)
     assert not featured.where("home_era_before > 0").isEmpty()

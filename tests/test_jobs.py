@@ -126,7 +126,8 @@ def test_a_stopped_harvest_is_completed_and_its_logs_read_like_delivered_ones(sp
     lost, _ = written.popitem()
     lost.rename(lost.with_name(".half.unfinished"))
 
-    assert {row.pitcher_key for row in harvest.harvest_starters(**inputs, output=str(tmp_path)).collect()} == {lost.stem}
+    completed = harvest.harvest_starters(**inputs, output=str(tmp_path))
+    assert {row.pitcher_key for row in completed.collect()} == {lost.stem}
     assert written.items() < csv_files(tmp_path).items()
     assert_same_rows(file_outings(read_delivered_logs(spark, str(tmp_path))).drop("record_no"), outings)
 
@@ -151,8 +152,9 @@ def merged_logs(data):
     day = ("pitcher_key", "season", "game_date")
     incoming = page_logs_for(data, data.defined("starter_page_urls"))
     replaced = {key_of(row, *day) for row in incoming}
-    kept = [merged(row, "stored", row["src_row"], 0) for row in data.rows("game_logs") if key_of(row, *day) not in replaced]
-    return kept + [merged(row, "page", row["page_id"], row["row_idx"]) for row in incoming]
+    kept = [row for row in data.rows("game_logs") if key_of(row, *day) not in replaced]
+    from_pages = [merged(row, "page", row["page_id"], row["row_idx"]) for row in incoming]
+    return from_pages + [merged(row, "stored", row["src_row"], 0) for row in kept]
 
 
 def test_pages_replace_whole_days_of_the_stored_logs(sample):

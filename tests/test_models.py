@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moundcast.features.starters import PITCHER_DAY
 from moundcast.games import finished_games
 from moundcast.models import recurrent, sequence, studies
 from moundcast.models.encoding import PITCHER_INPUTS, Encoder
@@ -164,7 +165,8 @@ def test_models_that_see_the_odds_beat_the_random_control(sample):
 def test_the_strongest_teams_mostly_made_the_playoffs(sample):
     ranked = as_dicts(sample.run(models.postseason_validation))
     listed = ("league_id", "season", "team", "field_size", "actual")
-    assert_same_rows([pick(row, *listed) for row in ranked], [pick(row, *listed) for row in sample.defined("rank_teams")])
+    by_market = sample.defined("rank_teams")
+    assert_same_rows([pick(row, *listed) for row in ranked], [pick(row, *listed) for row in by_market])
     leagues = defaultdict(list)
     for row in sorted(ranked, key=lambda row: (-row["strength"], row["team"])):
         leagues[key_of(row, "league_id", "season")].append(row["rank"])
@@ -179,13 +181,14 @@ def test_the_run_from_raw_files_resumes_where_it_stopped(spark, awkward, tmp_pat
 
     loaded = load_deliveries(awkward, tmp_path / "loaded")
     outings = loaded.rows("game_logs") + page_logs_for(awkward, loaded.defined("pending_log_fetches"))
-    days = {key_of(row, "pitcher_key", "season", "game_date") for row in outings}
-    sides = [s for s in loaded.defined("sides_with_log_counts") if key_of(s, "pitcher_key", "season", "game_date") in days]
+    days = {key_of(row, *PITCHER_DAY) for row in outings}
+    sides = [side for side in loaded.defined("sides_with_log_counts") if key_of(side, *PITCHER_DAY) in days]
     market = next(row for row in report if row["model"] == "market")
     assert market["covered_games"] == list(Counter(side["src_row"] for side in sides).values()).count(2) > 0
     expected = next(row for row in loaded.defined("confusion_matrix") if row["split"] == "test")
     assert pick(market, "tn", "fp", "fn", "tp") == pick(expected, "tn", "fp", "fn", "tp")
-    assert all(spark.read.parquet(f"{output}/quarantine/{kind}").count() for kind in ("workbooks", "log_files", "pages"))
+    for kind in ("workbooks", "log_files", "pages"):
+        assert not spark.read.parquet(f"{output}/quarantine/{kind}").isEmpty()
 
     for stage in ("features", "predictions", "roc_curves", "comparison"):
         (output / stage / "_SUCCESS").unlink()
@@ -242,7 +245,8 @@ def test_value_bets_follow_the_scores_and_are_settled_by_the_runs(spark, games,
     profits = []
     for game in plain.rows:
         prices = {side: game[f"{side}_ml"] or 0 for side in ("home", "away")}
-        if game["split"] == "train" or None in key_of(game, "home_score", "away_score") or min(map(abs, prices.values())) < 100:
+        played = None not in key_of(game, "home_score", "away_score")
+        if game["split"] == "train" or not played or min(map(abs, prices.values())) < 100:
             assert game["src_row"] not in bets
             continue
         bet = bets[game["src_row"]]
