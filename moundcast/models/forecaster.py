@@ -29,8 +29,9 @@ def in_split(games: DataFrame, split: str) -> DataFrame:
 
 def training_tasks(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """How many tasks each of a fit's many passes should have: no more than repay their overhead."""
-    useful = min(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
-    return max(1, useful, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = math.ceil(rows / (cores * _MOST_ROWS_PER_TASK))
+    return max(1, min(math.ceil(rows / rows_per_task), cores * full_waves))
 
 
 @dataclass(frozen=True)

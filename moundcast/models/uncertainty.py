@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.models.learners import SEED
@@ -56,6 +57,30 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 400, level: float =
     return figures.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def lead_intervals(predictions: DataFrame, rival: str = "market", level: float = 0.95) -> DataFrame:
+    """Each model's ``lead`` over ``rival`` in accuracy and AUC, with an interval, from stored stacked predictions.
+
+    Both forecast the same games, so the lead is a mean of differences per game and far more certain than
+    two separate intervals suggest. For the AUC this is the test of DeLong, DeLong and Clarke-Pearson (1988).
+    """
+    correct = (F.col("label") == F.col("prediction")).cast("double")
+    merits = materialize(roc.placements(predictions, ["model"]).withColumn("correct", correct))
+    is_rival = F.col("model") == rival
+    rivals = merits.where(is_rival).select("src_row", F.struct("correct", "placement").alias("rival"))
+    picks, ranks = (F.col(name) - F.col("rival")[name] for name in ("correct", "placement"))
+
+    def figures(metric: str, *samples: Column) -> Column:
+        lead, variance = F.avg(samples[0]), sum(F.var_samp(sample) / F.count(sample) for sample in samples)
+        margin = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(variance)
+        values = {"games": F.count("*"), "lead": lead, "low": lead - margin, "high": lead + margin}
+        return F.struct(F.lit(metric).alias("metric"), *[value.alias(name) for name, value in values.items()])
+
+    by_label = [F.when(F.col("label") == label, ranks) for label in (1, 0)]
+    both = F.array(figures("accuracy", picks), figures("auc", *by_label)).alias("metrics")
+    leads = merits.where(~is_rival).join(rivals, "src_row").groupBy("model").agg(both)
+    return leads.select("model", F.inline("metrics"))
+
+
 def _binned_auc(scored: DataFrame, bins: int) -> DataFrame:
     """Per ``month``, alone and ``to_date``: the AUC of a histogram of the scores, and a bound on its ``error``."""
     score, label = roc.tied_score(F.col("score")), F.col("label")

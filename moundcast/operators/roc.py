@@ -74,6 +74,18 @@ def _steps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(steps, sizes.where("all_tp > 0 AND all_fp > 0"), keys, "inner")
 
 
+def placements(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's ``placement``: the share of its pairs with the other label that are in the right order.
+
+    Its mean over either label is the AUC. Groups that lack a label give no rows.
+    """
+    beaten = 1 - (F.col("fp") - F.col("negatives") / 2) / F.col("all_fp")
+    beaten_by = (F.col("tp") - F.col("positives") / 2) / F.col("all_tp")
+    shares = _steps(score_counts(scored, keys), keys).select(*keys, "score", F.array(beaten_by, beaten).alias("shares"))
+    placed = lookup(scored.withColumn("score", tied_score(F.col("score"))), shares, [*keys, "score"], "inner")
+    return placed.withColumn("placement", F.get("shares", F.col("label"))).drop("shares")
+
+
 def curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC curve of each group of ``score_counts``: the origin, then one point per distinct score."""
     point = F.struct(F.col("position").alias("point_no"), F.col("score").alias("threshold"), "tp", "fp")

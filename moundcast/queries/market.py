@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundcast.functions.clock import month_of
-from moundcast.games import quotes_by_position
+from moundcast.games import finished_games, quotes, quotes_by_position
 from moundcast.models import evaluation, uncertainty
 from moundcast.models.baselines import market_scores
 from moundcast.models.forecaster import in_split
@@ -73,6 +73,12 @@ def flat_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.flat_returns(final_games(spark, data_dir))
 
 
+def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far moneylines moved between a game's first and last quote, and which of the two forecast better."""
+    tables = Tables(spark, data_dir)
+    return betting.line_movement(finished_games(tables["game_schedule"]), quotes(tables["betting_odds"]))
+
+
 def odds_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often pairing by position hands a game another game's odds, and what that does to the picks."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moundcast.features.elo import pregame_elo
 from moundcast.features.teams import with_bullpen, with_offense
 from moundcast.games import TEAM_SEASON, finished_games
-from moundcast.models import sequence, studies, totals
+from moundcast.models import sequence, studies, totals, uncertainty
 from moundcast.models.baselines import market_scores, random_scores
 from moundcast.models.evaluation import calibration, labelled, stack_predictions
 from moundcast.models.forecaster import fit_on_train, in_split, predict_test_games
@@ -124,14 +124,20 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.linear_weights(_stored_features(spark, data_dir))
 
 
+def _linear_and_market_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    games = _stored_features(spark, data_dir, with_odds=True)
+    linear, market = predict_test_games(Logistic(), games), market_scores(in_split(games, "test"))
+    return stack_predictions({"logistic_regression": linear, "market": market}, "src_row")
+
+
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the same test games, whether the linear model's chances come true as often as the market's."""
-    games = _stored_features(spark, data_dir, with_odds=True)
-    scored = {
-        "logistic_regression": predict_test_games(Logistic(), games),
-        "market": market_scores(in_split(games, "test")),
-    }
-    return calibration(stack_predictions(scored), ["model"])
+    return calibration(_linear_and_market_predictions(spark, data_dir), ["model"])
+
+
+def model_lead_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model's lead over the market in test accuracy and AUC, with paired 95% intervals."""
+    return uncertainty.lead_intervals(materialize(_linear_and_market_predictions(spark, data_dir)))
 
 
 def team_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:

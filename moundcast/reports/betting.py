@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.functions.odds import is_playable, payout, settle
-from moundcast.games import LEAGUE_SEASON, SIDES, START_SLOT, opening_odds
-from moundcast.models.baselines import market_pick
+from moundcast.games import GAME_KEY, LEAGUE_SEASON, SIDES, START_SLOT, opening_odds, with_numeric_odds
+from moundcast.models.baselines import market_pick, market_scores
 from moundcast.operators.joins import lookup
 
 
@@ -52,6 +52,25 @@ def flat_returns(games: DataFrame) -> DataFrame:
     )
 
 
+def line_movement(games: DataFrame, game_quotes: DataFrame) -> DataFrame:
+    """Per season, how far the home team's chance moved from a game's first full quote to its last.
+
+    Only games with two or more full quotes count. The two Brier scores say whether the market learned anything.
+    """
+    priced = market_scores(with_numeric_odds(game_quotes).dropna(subset=["home_ml", "away_ml"]))
+    ends = [F.min_by("score", "odds_row").alias("opening"), F.max_by("score", "odds_row").alias("closing")]
+    requoted = priced.groupBy(*GAME_KEY).agg(*ends, F.count("*").alias("quotes")).where(F.col("quotes") > 1)
+    opening, closing, result = F.col("opening"), F.col("closing"), F.col("home_win")
+    seasons = lookup(games, requoted, GAME_KEY, "inner").groupBy("season")
+    return seasons.agg(
+        F.count("*").alias("games"),
+        F.avg(F.abs(closing - opening)).alias("mean_move"),
+        F.count_if((opening > 0.5) != (closing > 0.5)).alias("picks_changed"),
+        F.avg((opening - result) ** 2).alias("opening_brier"),
+        F.avg((closing - result) ** 2).alias("closing_brier"),
+    )
+
+
 def value_bets(scored: DataFrame) -> DataFrame:
     """Back the side on which a forecaster's ``score`` expects the higher profit, if any, and settle the bet."""
     chances = {"home": F.col("score"), "away": 1 - F.col("score")}

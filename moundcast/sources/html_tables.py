@@ -2,6 +2,7 @@
 
 import html
 import re
+from contextlib import suppress
 
 _ATTRIBUTES = r"""(?=[\s/>])(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _NOT_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
@@ -18,7 +19,10 @@ _WIDEST_CELL = 1000
 def _cell_text(markup: str) -> str:
     if "<" in markup:
         markup = _TAG.sub("", markup)
-    return " ".join(html.unescape(markup).split())
+    # A character number with thousands of digits cannot be converted, and stays as it is written.
+    with suppress(ValueError):
+        markup = html.unescape(markup)
+    return " ".join(markup.split())
 
 
 def _row_texts(cells: list[tuple[str, str, str]]) -> list[str]:

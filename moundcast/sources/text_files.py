@@ -60,10 +60,10 @@ def folder_at(spark: SparkSession, location: str) -> Folder:
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The ``path`` of every file, dealt out evenly. Tasks share the entries of the top folder between them."""
+    """The ``path`` of every file. Tasks share the entries of the top folder between them."""
     entries = [info.base_name for info in folder.file_system.get_file_info(fs.FileSelector(folder.root))]
     top = spread_by(spark.createDataFrame(zip(entries), "entry string"), "entry")
-    return spread_by(expand_rows(top, lambda entry: zip(folder.files_under(entry)), "path string"), "path")
+    return expand_rows(top, lambda entry: zip(folder.files_under(entry)), "path string")
 
 
 def existing_files(paths: DataFrame, folder: Folder) -> DataFrame:
@@ -73,12 +73,13 @@ def existing_files(paths: DataFrame, folder: Folder) -> DataFrame:
         if folder.has(path):
             yield (path,)
 
-    return materialize(expand_rows(paths.select("path"), probe, "path string"))
+    return materialize(expand_rows(spread_by(paths.select("path"), "path"), probe, "path string"))
 
 
 def read_files(paths: DataFrame, folder: Folder) -> DataFrame:
     """The ``content`` at each of ``paths``."""
-    return expand_rows(paths.select("path"), lambda path: [(path, folder.read(path))], "path string, content string")
+    dealt = spread_by(paths.select("path"), "path")
+    return expand_rows(dealt, lambda path: [(path, folder.read(path))], "path string, content string", batch_rows=128)
 
 
 def write_files(files: DataFrame, folder: Folder) -> DataFrame:

@@ -95,6 +95,7 @@ def test_stray_quotes_and_huge_fields_do_not_derail_a_log(spark):
 def test_unclosed_cells_and_absurd_spans_are_survived():
     assert read_tables("<table><tr><th>A<th>B<tr><td>1<td colspan=0>2") == [(["A", "B"], [["1", "2"]])]
     assert read_tables("<table><tr><td colspan=999999999999>x</table>") == [(None, [["x"] * 1000])]
+    assert read_tables(f"<table><tr><td>&#{'9' * 5000};") == [(None, [[f"&#{'9' * 5000};"]])]
 
 
 def test_the_first_table_that_looks_like_a_log_is_the_log(spark):

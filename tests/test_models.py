@@ -232,6 +232,19 @@ def test_calibration_covers_every_test_game_of_both_forecasters(sample, plain):
     assert games == dict.fromkeys(["logistic_regression", "market"], (~plain.train).sum())
 
 
+def test_lead_intervals_match_paired_resampling(sample, plain):
+    test = ~plain.train
+    labels, linear = plain.labels[test], chances(plain.weights, plain.inputs[test])
+    market = np.array([row["score"] for row in plain.rows])[test]
+    metrics = {"accuracy": lambda scores, truth: np.mean((scores > 0.5) == truth), "auc": pairwise_auc}
+    draws = [np.arange(test.sum()), *np.random.default_rng(0).integers(test.sum(), size=(1000, test.sum()))]
+    intervals = {row.metric: row for row in sample.run(models.model_lead_intervals).collect()}
+    for name, metric in metrics.items():
+        exact, *leads = (metric(linear[draw], labels[draw]) - metric(market[draw], labels[draw]) for draw in draws)
+        expected = exact, *np.percentile(leads, [2.5, 97.5])
+        assert intervals[name][3:] == pytest.approx(expected, abs=0.3 * np.std(leads))
+
+
 def test_total_runs_are_predicted_better_than_by_their_mean(sample, plain):
     rows = sample.run(models.total_runs_model).collect()
     assert len(rows) == (~plain.train).sum()
