@@ -64,7 +64,8 @@ def _replay(games: DataFrame, openings: DataFrame | None) -> DataFrame:
     """Replay every block. Its opening ratings travel as rows without an opponent that sort before its games."""
     rows = games.withColumn("opening", F.lit(None).cast("double"))
     if openings is not None:
-        rows = rows.unionByName(openings.select(*_BLOCK, F.col("team").alias("home"), "opening"), True)
+        known = openings.select(*_BLOCK, F.col("team").alias("home"), "opening")
+        rows = rows.unionByName(known, allowMissingColumns=True)
     ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, *_ORDER)
     schema = f"{rows.schema.toDDL()}, home_rating double, away_rating double, home_expected double"
     return map_batches(ordered, _replay_batches, schema).where(F.col("away").isNotNull())

@@ -90,6 +90,9 @@ class Encoder:
     def encode(self, games: DataFrame) -> DataFrame:
         """Add the input vector as the Spark ML column ``features``."""
         inputs = {f"_input_{name}": F.coalesce(name, F.lit(0.0)) for name in self.values}
+        if self.width == 0:
+            # Spark ML has no empty vectors. A constant tells a model just as little.
+            inputs = {"_input_nothing": F.lit(0.0)}
         rows, names = self._with_team_numbers(games).withColumns(inputs), list(inputs)
         for side in filter(self.team_counts.get, SIDES):
             # Unknown teams get an extra last category, which the encoder drops.

@@ -124,7 +124,8 @@ def tune_forest(
 
     def score_with(choice: dict[str, int]) -> DataFrame:
         forecaster = Forecaster.fit(replace(forest, **choice), encoder, train.where(F.col("part") == "fit"))
-        return labelled(forecaster.score(train), "part").withColumns({name: F.lit(choice[name]) for name in settings})
+        scored = labelled(forecaster.forecast(train), "part")
+        return scored.withColumns({name: F.lit(choice[name]) for name in settings})
 
     predictions = reduce(DataFrame.unionByName, concurrently(games.sparkSession, score_with, grid))
     areas = [F.max(F.when(F.col("part") == name, F.col("auc"))).alias(f"{name}_auc") for name in parts]

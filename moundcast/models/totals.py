@@ -4,6 +4,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.features.starters import feature_name
+from moundcast.games import SIDES
 from moundcast.models.encoding import PITCHER_INPUTS, Encoder
 from moundcast.models.forecaster import in_split
 
@@ -13,16 +15,17 @@ _KEPT_RANGE = (0.02, 0.98)
 # The ridge penalty is this divided by the number of games, so it fades as evidence grows.
 _PENALTY = 1000
 
+# These are 0 only for a starter without a season so far, or without three outings.
+_UNKNOWN_FLAGS = {f"{side}_no_{stat}": feature_name(side, stat) for side in SIDES for stat in ("fip", "ip_last3")}
+
 
 def _tame(games: DataFrame, bounds: dict[str, list[float] | None]) -> DataFrame:
-    """Clip the pitcher values, and flag the zeros, which mostly mean that nothing is known."""
-    columns = {}
+    """Flag the starters of whom nothing is known, and clip the pitcher values."""
+    columns = {flag: (F.col(name) == 0).cast("double") for flag, name in _UNKNOWN_FLAGS.items()}
     for name in PITCHER_INPUTS:
         low, high = bounds[name] or (0.0, 0.0)
-        value = F.coalesce(name, F.lit(0.0))
-        columns[name] = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-        columns[f"{name}_unknown"] = (value == 0).cast("double")
-    return games.withColumns(columns)
+        columns[name] = F.least(F.greatest(name, F.lit(low)), F.lit(high))
+    return games.fillna(0.0, list(PITCHER_INPUTS)).withColumns(columns)
 
 
 def predict_total_runs(games: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def predict_total_runs(games: DataFrame) -> DataFrame:
 
     Adds ``total_runs``, ``predicted_runs`` and ``own_line``, the prediction to the nearest half run.
     """
-    encoder = Encoder.for_teams_of(games, (*PITCHER_INPUTS, *[f"{name}_unknown" for name in PITCHER_INPUTS]))
+    encoder = Encoder.for_teams_of(games, (*PITCHER_INPUTS, *_UNKNOWN_FLAGS))
     games = games.withColumn("total_runs", F.col("home_score") + F.col("away_score"))
     train, test = in_split(games, "train").dropna(subset=["total_runs"]), in_split(games, "test")
     ranges = [F.percentile_approx(F.nullif(name, F.lit(0.0)), _KEPT_RANGE, 1000).alias(name) for name in PITCHER_INPUTS]

@@ -5,6 +5,7 @@ consecutive rows. The window runs within each block, and a table with one row pe
 block what came before it. The result is exactly that of the plain window.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -58,7 +59,7 @@ class OrderedGroups:
         so they also serve for a subset of ``rows``.
         """
         total = rows.count()
-        size = max(rows_per_block or block_rows(rows.sparkSession), -(-total // _MAX_BLOCKS))
+        size = max(rows_per_block or block_rows(rows.sparkSession), math.ceil(total / _MAX_BLOCKS))
         if total <= size:
             return cls(keys, order)
         stride = min(size, _SAMPLES_PER_BLOCK)

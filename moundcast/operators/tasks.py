@@ -51,7 +51,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into a fixed number of tasks, ahead of a step that multiplies the rows.
+    """Shuffle by ``keys`` into a fixed number of tasks, ahead of a step that multiplies rows or is slow on each.
 
     Adaptive execution would judge such rows by their present size and give them too few tasks.
     """

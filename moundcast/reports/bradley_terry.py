@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moundcast.games import LEAGUE_SEASON, TEAM_SEASON, opposing, own, team_sides
 from moundcast.operators.joins import having_key_in, lookup
 from moundcast.operators.ordered import block_rows
+from moundcast.operators.tasks import spread_by
 from moundcast.storage.scratch import materialize
 
 _TOLERANCE = 1e-10
@@ -48,7 +49,7 @@ def _newton_step(
     return step
 
 
-def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
+def _solve_league(pairings: pd.DataFrame) -> pd.DataFrame:
     """Newton's method on the log strengths of one league-season."""
     team, names = pd.factorize(pairings["team"], sort=True)
     opponent, games = names.get_indexer(pairings["opponent"]), pairings["games"].to_numpy()
@@ -67,6 +68,10 @@ def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({**league, "team": names, **totals, "strength": np.exp(skill)})
 
 
+def _solve_in_tasks(pairings: DataFrame) -> DataFrame:
+    return spread_by(pairings, *LEAGUE_SEASON).groupBy(*LEAGUE_SEASON).applyInPandas(_solve_league, _STRENGTHS)
+
+
 def _solve_by_joins(pairings: DataFrame) -> DataFrame:
     """A fixed-point iteration over stored pairings in which no task sees a whole league.
 
@@ -99,7 +104,6 @@ def adjusted_strengths(games: DataFrame, most_pairings: int | None = None) -> Da
     sizes = pairings.groupBy(*LEAGUE_SEASON).count()
     oversized = sizes.where(F.col("count") > (most_pairings or 20 * block_rows(games.sparkSession)))
     if oversized.isEmpty():
-        return pairings.groupBy(*LEAGUE_SEASON).applyInPandas(_solve_in_task, _STRENGTHS)
-    ordinary = lookup(pairings, oversized, LEAGUE_SEASON, "left_anti").groupBy(*LEAGUE_SEASON)
-    large = _solve_by_joins(materialize(having_key_in(pairings, oversized, LEAGUE_SEASON)))
-    return ordinary.applyInPandas(_solve_in_task, _STRENGTHS).unionByName(large)
+        return _solve_in_tasks(pairings)
+    large = materialize(having_key_in(pairings, oversized, LEAGUE_SEASON))
+    return _solve_in_tasks(lookup(pairings, oversized, LEAGUE_SEASON, "left_anti")).unionByName(_solve_by_joins(large))

@@ -152,7 +152,7 @@ def unusable_workbooks(unpacked: DataFrame) -> DataFrame:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``workbooks`` table for files laid out as ``LEAGUE/SEASON/NAME.xlsx``, numbered as they arrived."""
+    """The ``workbooks`` table for the non-empty files ``LEAGUE/SEASON/NAME.xlsx``, numbered as they arrived."""
     layout = r"/([0-9]{1,18})/([0-9]{4})/([^/]+\.xlsx)\z"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(folder).where(F.col("path").rlike(layout))

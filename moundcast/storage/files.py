@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and any folders above it."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """``location`` with the file system and the working folder that it implies spelled out."""
     file_system, path = _resolve(spark, location)

@@ -1,15 +1,31 @@
 """Named Parquet outputs of a job."""
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundcast.storage.files import MARK_SUCCESS, SUCCESS_MARKER, exists
+from moundcast.storage.files import MARK_SUCCESS, SUCCESS_MARKER, create_marker, exists
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The location of the output ``name`` under ``folder``. Only an earlier output of that name may be there.
+
+    A hidden marker beside the output records the claim, so a mistyped folder never costs anyone their data.
+    """
+    location = f"{folder}/{name}"
+    parent, leaf = posixpath.split(location)
+    marker = f"{parent}/.{leaf}.moundcast"
+    if not exists(spark, marker):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} exists, and is not an output of this library")
+        create_marker(spark, marker)
+    return location
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the output ``name`` under ``folder``, in place of the last one, and read it back."""
-    location = f"{folder}/{name}"
+    location = claim(rows.sparkSession, folder, name)
     rows.write.options(**MARK_SUCCESS).parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

@@ -1,6 +1,7 @@
 """Fitted models, against the exact optimum where there is one and by held-out accuracy otherwise."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,6 +19,7 @@ from moundcast.queries import models, streams
 from moundcast.queries.features import featured_games
 from moundcast.storage.scratch import materialize
 from tests.support.compare import as_dicts, assert_same_rows
+from tests.support.data import DataSet
 from tests.support.plain_jobs import key_of, load_deliveries, page_logs_for, pick
 from tests.support.statistics import auc_of, chances, dense_inputs, exact_logistic, pairwise_auc
 
@@ -132,6 +134,17 @@ def test_training_games_with_one_outcome_give_no_forecast(games):
     assert predict_test_games(Logistic(), games.withColumn("home_win", F.lit(1))).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [models.random_forest, models.total_runs_model, models.pitcher_sequence_model, models.feature_group_ablation],
+)
+def test_models_cope_with_three_games_of_which_nothing_is_known(spark, tmp_path, query):
+    game = {"league_id": 1, "season": 2025, "start_time": "19:05", "status": "Final", "away_score": 1}
+    days = {date(2025, 4, 1): 0, date(2025, 4, 2): 2, date(2025, 9, 1): 2}
+    rows = [game | {"src_row": day.toordinal(), "game_date": day, "home_score": runs} for day, runs in days.items()]
+    assert DataSet.write(spark, tmp_path, {"game_schedule": rows}).run(query).collect()
+
+
 def test_the_forest_has_all_its_trees_and_no_two_groves_alike():
     groves = Forest().estimators(1000)
     assert sum(grove.getNumTrees() for grove in groves) == 400

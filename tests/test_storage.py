@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moundcast.sources.csv_tables import format_record, parse_record, publish_csv, read_csv, split_records
 from moundcast.storage.keyed_table import KeyedTable
 from moundcast.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from moundcast.storage.stages import resume
+from moundcast.storage.stages import publish, resume
 from tests.support.compare import assert_same_rows
 from tests.support.data import frame
 
@@ -54,6 +54,15 @@ def test_a_stage_is_built_again_only_if_it_was_not_finished(spark, tmp_path):
     assert resume(spark, str(tmp_path), "stage", lambda: spark.range(3)).count() == 3
 
 
+@pytest.mark.parametrize("write", [publish, publish_csv])
+def test_a_folder_that_is_not_an_earlier_output_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "games").mkdir()
+    (tmp_path / "games" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path), "games")
+    assert (tmp_path / "games" / "notes.txt").read_text() == "keep"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(5)).inputFiles())
 
