@@ -13,12 +13,19 @@ from moundcast.sources.outings import HEADERS, header_positions, outing_value, o
 _LOG_PATH = r"^starters/([0-9]{4})/([\w-]+)\.csv\z"
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generator of one row. Spark copies a plain expression into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def _split_files(files: DataFrame) -> DataFrame:
     """Each file's ``records``, header first, and the ``positions`` of its columns; null for a bad path."""
     text = F.when(F.col("path").rlike(_LOG_PATH), F.col("content"))
-    split = files.select("path", split_records(text).alias("records"))
-    headed = split.withColumn("headers", split_fields(F.get("records", 0)))
-    return headed.withColumn("positions", header_positions(F.col("headers")))
+    return (
+        files.select("path", _once(split_records(text)).alias("records"))
+        .withColumn("headers", _once(split_fields(F.get("records", 0))))
+        .withColumn("positions", _once(header_positions(F.col("headers"))))
+    )
 
 
 def file_outings(files: DataFrame) -> DataFrame:
@@ -29,8 +36,7 @@ def file_outings(files: DataFrame) -> DataFrame:
         "positions",
         F.posexplode_outer("records").alias("record_no", "record"),
     )
-    # The filter below cannot be pushed through a generator, where it would split every record a second time.
-    cells = records.where(F.col("record_no") > 0).withColumn("cells", F.explode(F.array(split_fields(F.col("record")))))
+    cells = records.where(F.col("record_no") > 0).withColumn("cells", _once(split_fields(F.col("record"))))
     outings = cells.select("pitcher_key", "season", "record_no", *outing_values(F.col("cells"), F.col("positions")))
     return outings.where(F.col("game_date").isNotNull())
 

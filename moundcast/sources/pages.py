@@ -107,5 +107,6 @@ def rejected_pages(logs: DataFrame) -> DataFrame:
 
 def page_outings(logs: DataFrame, *keep: str) -> DataFrame:
     """The typed outings of ``page_logs``, after the columns ``keep``, which may include ``row_idx``."""
-    rows = logs.select("*", F.inline("outings"))
+    # For a plain ``inline`` Spark would infer a filter that works out the outings a second time.
+    rows = logs.select("*", F.inline_outer("outings")).where(F.col("row_idx").isNotNull())
     return rows.select(*keep, *outing_values(F.col("cells"), F.col("positions")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moundcast.operators.joins import lookup
 from moundcast.queries import deliveries, features, games, logs, market, names, teams
 from moundcast.session import default_setting
+from moundcast.sources.log_files import file_outings, file_report, rejected_files
 
 
 def plan_of(rows):
@@ -59,6 +60,12 @@ def test_scans_read_only_what_is_needed_and_repeats_are_dropped_before_the_shuff
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_log_file_is_split_only_once_whatever_is_filtered(sample):
+    files = sample.tables["log_files"]
+    for rows in (file_outings(files), rejected_files(file_report(files))):
+        assert plan_of(rows).count("THEN content") == 1
+
+
 def test_a_lookup_splits_a_dominant_key_even_against_an_aggregate(spark):
     rows = spark.range(0, 200_000, 1, 16).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id") % 999))
     settings = {
