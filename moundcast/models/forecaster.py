@@ -31,7 +31,7 @@ def training_tasks(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """How many tasks each of a fit's many passes should have: no more than repay their overhead."""
     cores = spark.sparkContext.defaultParallelism
     full_waves = math.ceil(rows / (cores * _MOST_ROWS_PER_TASK))
-    return max(1, min(math.ceil(rows / rows_per_task), cores * full_waves))
+    return max(2, min(math.ceil(rows / rows_per_task), cores * full_waves))
 
 
 @dataclass(frozen=True)
