@@ -55,6 +55,7 @@ _OPTIONS = {
     "cutoff": (str, "models learn only from games before this date"),
     "since": (str, "log rows loaded from this moment on are new"),
     "season": (int, "year of the season"),
+    "url_template": (str, "address of a player's page, with {slug} and {season} to be filled in"),
 }
 _RAW_FOLDERS = {
     "workbooks": (read_workbook_folder, "folder of LEAGUE/SEASON/NAME.xlsx files"),

@@ -26,7 +26,7 @@ RESULT_COLUMNS = (*START_SLOT, "away", "away_score", "home", "home_score", "away
 TEST_FROM = "2025-09-01"
 
 
-def moment(text: str) -> Column:
+def moment(text: str | None) -> Column:
     """A date or a date and time, as a timestamp without zone."""
     return F.lit(text).cast("timestamp_ntz")
 

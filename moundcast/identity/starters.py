@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moundcast.functions.names import lookup_words, pitcher_key, slug
 from moundcast.operators.joins import lookup
 
-PAGE_URL = "https://stats.example/player/%s?stats=gamelogs&season=%d"
+PAGE_URL = "https://stats.example/player/{slug}?stats=gamelogs&season={season}"
 
 # What a starter's name and a register entry must agree on.
 MATCH_KEY = ("match_first", "match_last")
@@ -66,7 +66,8 @@ def with_player_ids(names: DataFrame, players: DataFrame) -> DataFrame:
 
 def page_url(page_slug: Column, season: Column, template: str = PAGE_URL) -> Column:
     """The address of a player's log page, or null without a slug."""
-    return F.when(page_slug.isNotNull(), F.format_string(template, page_slug, season))
+    with_season = F.replace(F.lit(template), F.lit("{season}"), season.cast("string"))
+    return F.replace(with_season, F.lit("{slug}"), page_slug)
 
 
 def slug_with_id() -> Column:

@@ -72,7 +72,7 @@ def _salt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, ot
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of two stored tables whose keys may repeat very often on either side.
+    """A left join of two stored tables of distinct rows, whose keys may repeat very often on either side.
 
     Adaptive execution cannot split the right side of a left join, and it does not notice a small input
     with a huge output. So a crowded key is spread over a grid of tasks, in which each pair of its rows

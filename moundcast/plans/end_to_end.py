@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moundcast.features.starters import with_starter_features
 from moundcast.games import TEST_FROM, time_split
 from moundcast.identity.fetches import choose_logs, read_wanted_pages, without_log
-from moundcast.identity.starters import starter_pages
+from moundcast.identity.starters import PAGE_URL, starter_pages
 from moundcast.models.encoding import Encoder
 from moundcast.models.evaluation import comparison, even_curves
 from moundcast.models.learners import STANDARD_LEARNERS, Learner
@@ -33,6 +33,7 @@ def report_from_raw_files(
     output: str,
     cutoff: str = TEST_FROM,
     learners: Mapping[str, Learner] = STANDARD_LEARNERS,
+    url_template: str = PAGE_URL,
 ) -> DataFrame:
     """Build games, logs and features from raw deliveries, fit the models and compare them with the market.
 
@@ -48,7 +49,8 @@ def report_from_raw_files(
     file_logs = stage("logs/from_files", lambda: logs_of_files(log_files))
     stage("quarantine/log_files", lambda: rejected_files(file_report(spread(log_files))))
 
-    pending = stage("pending", lambda: without_log(starter_pages(games, players, slug_overrides), file_logs))
+    starters = starter_pages(games, players, slug_overrides, url_template)
+    pending = stage("pending", lambda: without_log(starters, file_logs))
     pages = stage("pages", lambda: read_wanted_pages(pending, player_pages))
     stage("quarantine/pages", lambda: rejected_pages(pages))
     page_logs = stage("logs/from_pages", lambda: page_outings(choose_logs(pending, pages), *LOG_KEY, "row_idx"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.identity.fetches import choose_logs, newest_usable, read_wanted_pages, without_log
-from moundcast.identity.starters import override_pages, starter_pages
+from moundcast.identity.starters import PAGE_URL, override_pages, starter_pages
 from moundcast.operators.joins import lookup
 from moundcast.operators.selection import first_per_key
 from moundcast.sources.log_folders import not_saved, write_page_logs
@@ -31,10 +31,15 @@ def _with_reason(names: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def harvest_overrides(
-    slug_overrides: DataFrame, player_pages: DataFrame, game_logs: DataFrame, output: str, season: int = CURRENT_SEASON
+    slug_overrides: DataFrame,
+    player_pages: DataFrame,
+    game_logs: DataFrame,
+    output: str,
+    season: int = CURRENT_SEASON,
+    url_template: str = PAGE_URL,
 ) -> DataFrame:
     """Save one season's logs of the hand-listed pitchers, and return the ``outcome`` for each name."""
-    listed = override_pages(slug_overrides, season)
+    listed = override_pages(slug_overrides, season, url_template)
     pending = _pending(listed, game_logs, output)
     logs = read_wanted_pages(pending, player_pages, season)
     saved = materialize(first_per_key(lookup(pending, newest_usable(logs), ["url"], "inner"), LOG_KEY, ["name"]))
@@ -56,12 +61,13 @@ def harvest_starters(
     player_pages: DataFrame,
     game_logs: DataFrame,
     output: str,
+    url_template: str = PAGE_URL,
 ) -> DataFrame:
     """Save a log for every scheduled starter who lacks one, and return the outings saved in this run.
 
     The starters who are still without a log are listed with their reasons under ``starters_without_log/``.
     """
-    pending = _pending(starter_pages(game_schedule, players, slug_overrides), game_logs, output)
+    pending = _pending(starter_pages(game_schedule, players, slug_overrides, url_template), game_logs, output)
     logs = read_wanted_pages(pending, player_pages)
     chosen = materialize(choose_logs(pending, logs))
     write_page_logs(chosen, f"{output}/starters")

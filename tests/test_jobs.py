@@ -118,6 +118,15 @@ def test_starter_harvest_takes_the_newest_usable_page_of_any_spelling(data):
     assert_same_rows(data.run(logs.harvest_starter_logs), expected)
 
 
+def test_pages_may_come_from_another_site(awkward, tmp_path):
+    inputs = awkward.tables.named(*HARVEST_INPUTS)
+    moved = F.regexp_replace("url", r".*/(.*)\?.*=(\d+)", "https://logs.example/$2/$1%20")
+    inputs["player_pages"] = inputs["player_pages"].withColumn("url", moved)
+    template = "https://logs.example/{season}/{slug}%20"
+    saved = harvest.harvest_starters(**inputs, output=str(tmp_path), url_template=template)
+    assert_same_rows(saved, page_logs_for(awkward, awkward.defined("pending_log_fetches")))
+
+
 def test_a_stopped_harvest_is_completed_and_its_logs_read_like_delivered_ones(spark, awkward, tmp_path):
     inputs = awkward.tables.named(*HARVEST_INPUTS)
     outings = harvest.harvest_starters(**inputs, output=str(tmp_path)).drop("page_id", "row_idx")

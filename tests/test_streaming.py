@@ -112,6 +112,22 @@ def test_a_late_first_row_takes_a_counted_result_back(spark, tmp_path):
     assert job.read().isEmpty()
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    rows, feed = awkward.rows("game_logs"), tmp_path / "game_logs.parquet"
+    feed.mkdir()
+    job = PitcherForm(spark, str(tmp_path))
+    query = job.start(Tables(spark, str(tmp_path)).feed("game_logs", files_per_batch=1), every="100 milliseconds")
+    try:
+        for number in range(2):
+            pq.write_table(arrow_table("game_logs", rows[number::2]), tmp_path / "draft")
+            (tmp_path / "draft").rename(feed / f"{number}.parquet")
+        while len([batch for batch in query.recentProgress if batch.numInputRows]) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), awkward.defined("stream_pitcher_form"))
+
+
 def test_batches_leave_no_scratch_behind(spark, awkward, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
