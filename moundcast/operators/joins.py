@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.session import shuffle_tasks
 from moundcast.storage.scratch import materialize
 
 # Up to this many narrow rows, some tens of megabytes, may be sent to every executor.
@@ -27,6 +28,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, matches, how).drop(*[f"_other_{key}" for key in keys])
 
 
+def balanced_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, how: str = "left") -> DataFrame:
+    """A left or inner ``lookup`` in a stored table whose column ``load`` counts the rows that ask for each key.
+
+    A key with more rows than one task's fair share is salted over as many tasks as it needs. There are
+    fewer such keys than tasks, so the list of them is always small enough to broadcast.
+    """
+    total = table.agg(F.sum(load)).first()[0] or 0
+    shares = F.ceil(F.col(load) / (total // shuffle_tasks(rows.sparkSession) + 1))
+    crowded = table.where(shares > 1).select(*keys, shares.alias("_shares"))
+    plain = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double", "string")]
+    salt = F.pmod(F.xxhash64(*keys, *plain), F.coalesce("_shares", F.lit(1)))
+    salted = lookup(rows, F.broadcast(crowded), keys).withColumn("_salt", salt).drop("_shares")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast a narrow table that was counted to have at most ``row_bound`` rows, if that is few enough."""
     return F.broadcast(table) if row_bound <= BROADCAST_ROWS else table

@@ -28,9 +28,8 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _binary_search(ascending: Column, length: int, value: Column) -> list[Column]:
-    """Steps that take ``_block`` from 0 to the number of elements of a sorted array that are at most ``value``."""
-    found = F.col("_block")
+def binary_search(ascending: Column, length: int, value: Column, found: Column) -> list[Column]:
+    """Steps that take ``found`` from 0 to the number of elements of a sorted array that are at most ``value``."""
     strides = [1 << power for power in reversed(range(length.bit_length()))]
     return [found + F.when(F.get(ascending, found + stride - 1) <= value, stride).otherwise(0) for stride in strides]
 
@@ -77,7 +76,7 @@ class OrderedGroups:
         large = {boundary["_group"] for boundary in boundaries}
         listed = F.lit(f"[{','.join(boundary.json for boundary in boundaries)}]")
         places = F.from_json(listed, ArrayType(sample.schema["place"].dataType))
-        steps = [F.when(group.isin(large), 0), *_binary_search(places, len(boundaries), place)]
+        steps = [F.when(group.isin(large), 0), *binary_search(places, len(boundaries), place, F.col("_block"))]
         return cls(keys, order, steps, len(boundaries) + len(large))
 
     @property

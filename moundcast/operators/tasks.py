@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import moundcast
+from moundcast.session import shuffle_tasks
 
 # Helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(moundcast)
@@ -18,6 +20,21 @@ cloudpickle.register_pickle_by_value(moundcast)
 MAX_CONCURRENT_JOBS = 8
 
 
+class _WithItsCode:
+    """Stands in for a value while it is pickled, and is that value when it is read back."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of known size, which may be of a class of this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def map_batches(
     rows: DataFrame, helper: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -25,6 +42,15 @@ def map_batches(
     return rows.mapInArrow(helper, schema)
 
 
+def map_column(values: Column, helper: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """What ``helper`` makes of a column, one Arrow batch at a time. The other columns stay in the JVM."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return helper(batch)
+
+    return F.arrow_udf(apply, result_type)(values)
+
+
 def expand_rows(
     rows: DataFrame, helper: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 4096
 ) -> DataFrame:
@@ -55,9 +81,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would judge such rows by their present size and give them too few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:

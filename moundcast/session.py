@@ -21,6 +21,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a large shuffle should have: as many as the session asks for, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a SQL setting a value within the block, unless the session's owner has chosen one."""

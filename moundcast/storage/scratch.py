@@ -1,15 +1,17 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundcast.session import default_setting
 from moundcast.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,15 +48,28 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and return that table.
 
     Unlike a cache it survives lost executors, and later plans see its true size and read only the
     columns that they need.
     """
-    location = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``steps`` returns, and give back the disk that it took to get there.
+
+    Shuffle files go as soon as the table that they led to is written, and scratch tables go at the end.
+    """
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(), default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return _store(steps(), folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -27,9 +27,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(spark):
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_dir):
     """Two seasons of some ten leagues."""
-    return DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return DataSet(spark, data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
