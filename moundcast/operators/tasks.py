@@ -84,9 +84,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """``work(item)`` for every item, in order, with their Spark jobs sharing the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call needs its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

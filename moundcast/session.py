@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +37,8 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.unset(key)
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tasks share the folders that a reader has to list, instead of taking one each."""
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_tasks(spark)))

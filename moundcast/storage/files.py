@@ -2,8 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark leaves this file in an output folder once every task of the write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
@@ -27,10 +30,43 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """``location`` with the file system and the working folder that it implies spelled out."""
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file so that it appears whole or not at all."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} was written by someone else")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, even to another file system."""
+    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def path_within(spark: SparkSession, folder: str, location: str) -> Column:
+    """The column ``location``, which names files under ``folder`` in full, relative to that folder."""
+    file_system, path = _resolve(spark, folder)
+    root = file_system.makeQualified(path).toUri().getPath()
+    return F.substr(F.regexp_replace(location, "^[^/]*(//[^/]*)?", ""), F.lit(len(root) + 2))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in the index that Spark made for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    addresses = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
 
 
 def escape_glob(location: str) -> str:
@@ -38,10 +74,10 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the folders directly under ``folder`` that Spark finished writing."""
-    file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The locations of the files and folders that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return (found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
 class TemporaryFolder:

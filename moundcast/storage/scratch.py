@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="moundcast-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "moundcast").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,9 +70,3 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
     folder = scratch_folder(spark, "rows")
     with scratch_scope(), default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         return _store(steps(), folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the input of a fit, whose partitions and their order must stay as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from moundcast.storage.files import MARK_SUCCESS, SUCCESS_MARKER, create_marker, exists
+from moundcast.storage.journal import Journal
 
 
 def claim(spark: SparkSession, folder: str, name: str) -> str:
@@ -30,6 +31,15 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def require_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings of a run in ``folder``, or refuse them if the run there began with others."""
+    journal, given = Journal(spark, f"{folder}/settings"), {name: repr(value) for name, value in settings.items()}
+    if (recorded := journal.last()) is None:
+        journal.append(given)
+    elif changed := [f"{name} was {recorded.get(name)}" for name in given if given[name] != recorded.get(name)]:
+        raise ValueError(f"The run in {folder} cannot go on with other settings: {', '.join(changed)}")
+
+
 def resume(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The output ``name`` if an earlier run finished it; otherwise build and publish it now."""
     if exists(spark, f"{folder}/{name}/{SUCCESS_MARKER}"):
