@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from moundcast.operators.tasks import spread
 from moundcast.sources.log_files import file_report, rejected_files
-from moundcast.sources.pages import CURRENT_SEASON, page_logs, page_report, rejected_pages
+from moundcast.sources.pages import CURRENT_SEASON, page_logs, page_report, rejected_pages, table_rows
 from moundcast.sources.workbooks import sheet_report, unpack, unusable_workbooks
 from moundcast.storage.scratch import materialize
 from moundcast.storage.stages import publish
@@ -29,3 +29,10 @@ def check_pages(player_pages: DataFrame, output: str, season: int = CURRENT_SEAS
     pages = materialize(page_logs(spread(player_pages), season).drop("headers", "positions", "outings"))
     publish(rejected_pages(pages), output, "quarantine/pages")
     return page_report(pages)
+
+
+def extract_tables(player_pages: DataFrame, output: str) -> DataFrame:
+    """Give every table row of every page as headers and cells, and quarantine rows too large to be spelled out."""
+    rows = materialize(table_rows(spread(player_pages)))
+    publish(rows.where("too_large").select("page_id", "table_idx", "row_idx"), output, "quarantine/table_rows")
+    return rows.drop("too_large")

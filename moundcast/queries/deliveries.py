@@ -40,7 +40,7 @@ def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table on every stored page, as headers and cells."""
-    return pages.table_rows(spread(Tables(spark, data_dir)["player_pages"]))
+    return intake.extract_tables(Tables(spark, data_dir)["player_pages"], scratch_folder(spark, "intake"))
 
 
 def validate_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:

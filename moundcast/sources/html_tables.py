@@ -1,48 +1,82 @@
-"""The tables of one HTML page, as text cells."""
+"""The tables of one HTML page, as cells that know how many columns they span."""
 
-import html
 import re
-from contextlib import suppress
+from bisect import bisect_right
+from collections.abc import Sequence
+from decimal import Decimal
+from html.parser import HTMLParser
+from itertools import accumulate
 
-_ATTRIBUTES = r"""(?=[\s/>])(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_NOT_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TABLE = re.compile(rf"<table{_ATTRIBUTES}>((?:[^<]++|<(?!/?table[\s>]))*+)", re.I)
-_ROW_START = re.compile(rf"<tr{_ATTRIBUTES}>", re.I)
-_CELL = re.compile(rf"<t([dh])({_ATTRIBUTES})>((?:[^<]++|<(?!/?t[dhr][\s>]))*+)", re.I)
-_TAG = re.compile(rf"</?[a-z][^\s/<>]*+{_ATTRIBUTES}>", re.I)
-_COLSPAN = re.compile(r"""\scolspan\s*=\s*["']?\s*0*([1-9][0-9]{0,8})""", re.I)
+# A cell is its text and its span. Spans are never spelled out here, so even an absurd one costs nothing.
+Row = list[tuple[str, int]]
 
-# The HTML standard reads any larger colspan as this one.
-_WIDEST_CELL = 1000
+_SPAN = re.compile(r"\s*\+?([0-9]+)")
 
+# A character number with thousands of digits cannot be converted, and stays as it is written.
+_ENDLESS_REFERENCE = re.compile(r"&(?=#[0-9]{4000})")
 
-def _cell_text(markup: str) -> str:
-    if "<" in markup:
-        markup = _TAG.sub("", markup)
-    # A character number with thousands of digits cannot be converted, and stays as it is written.
-    with suppress(ValueError):
-        markup = html.unescape(markup)
-    return " ".join(markup.split())
 
+def _span(attributes: list[tuple[str, str | None]]) -> int:
+    for name, value in attributes:
+        if name == "colspan":
+            return max(int(Decimal(digits[1])), 1) if (digits := _SPAN.match(value or "")) else 1
+    return 1
 
-def _row_texts(cells: list[tuple[str, str, str]]) -> list[str]:
-    texts = []
-    for _, attributes, markup in cells:
-        texts.append(markup if markup.isalnum() else _cell_text(markup))
-        if attributes and (span := _COLSPAN.search(attributes)):
-            texts += texts[-1:] * (min(int(span[1]), _WIDEST_CELL) - 1)
-    return texts
 
+class _TableReader(HTMLParser):
+    """Collects for every table its rows, and for every cell its tag, its span and the pieces of its text."""
 
-def read_tables(page: str) -> list[tuple[list[str] | None, list[list[str]]]]:
+    def __init__(self) -> None:
+        super().__init__()
+        self.tables, self._open_tables, self._pieces, self._hidden = [], [], None, False
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._hidden = tag in ("script", "style")
+        if tag in ("td", "th") and self._open_tables and self._open_tables[-1]:
+            self._pieces = []
+            self._open_tables[-1][-1].append((tag, _span(attrs), self._pieces))
+        elif tag == "tr" and self._open_tables:
+            self._pieces = None
+            self._open_tables[-1].append([])
+        elif tag == "table":
+            self._pieces = None
+            self.tables.append([])
+            self._open_tables.append(self.tables[-1])
+
+    def handle_endtag(self, tag: str) -> None:
+        self._hidden = False
+        if tag in ("td", "th", "tr", "table"):
+            self._pieces = None
+        if tag == "table" and self._open_tables:
+            self._open_tables.pop()
+
+    def handle_data(self, data: str) -> None:
+        if self._pieces is not None and not self._hidden:
+            self._pieces.append(data)
+
+
+def read_tables(page: str) -> list[tuple[Row | None, list[Row]]]:
     """Each table's headers, if its first row has only ``th`` cells, and its other rows.
 
-    Markup within comments, scripts and styles is ignored. A cell that spans columns is repeated.
+    Markup within comments, scripts, styles and attribute values is no part of a table.
     """
+    reader = _TableReader()
+    reader.feed(_ENDLESS_REFERENCE.sub("&amp;", page))
+    reader.close()
     tables = []
-    for table in _TABLE.findall(_NOT_MARKUP.sub("", page)):
-        rows = [_CELL.findall(row) for row in _ROW_START.split(table)[1:]]
-        texts = [_row_texts(cells) for cells in rows]
-        headed = rows and rows[0] and all(kind in "hH" for kind, _, _ in rows[0])
-        tables.append((texts[0], texts[1:]) if headed else (None, texts))
+    for table in reader.tables:
+        rows = [[(" ".join("".join(pieces).split()), span) for _, span, pieces in row] for row in table]
+        headed = table and table[0] and all(tag == "th" for tag, _, _ in table[0])
+        tables.append((rows[0], rows[1:]) if headed else (None, rows))
     return tables
+
+
+def column_ends(row: Row) -> list[int]:
+    """For each cell, the first column beyond it."""
+    return list(accumulate(span for _, span in row))
+
+
+def texts_at(row: Row, columns: Sequence[int]) -> list[str | None]:
+    """The texts of the cells that cover the given columns; null where the row is too short."""
+    ends, texts = column_ends(row), [text for text, _ in row] + [None]
+    return [texts[bisect_right(ends, column)] for column in columns]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.operators.tasks import expand_rows
-from moundcast.sources.html_tables import read_tables
+from moundcast.sources.html_tables import Row, column_ends, read_tables, texts_at
 from moundcast.sources.outings import header_positions, outing_value, outing_values
 
 LOG_WIDTH = 17
@@ -20,30 +20,54 @@ CURRENT_SEASON = 2025
 FETCH_ORDER = ("fetched_at", "page_id")
 
 _DATE_LIKE = "[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+_CELLS = "array<struct<text: string, span: bigint>>"
+_TABLE_ROWS = f"page_id bigint, table_idx int, row_idx int, headers {_CELLS}, cells {_CELLS}"
 _PAGE_TABLES = """
     page_id bigint, url string, fetched_at timestamp_ntz,
-    tables array<struct<headers: array<string>, rows: array<array<string>>>>"""
+    tables array<struct<table_idx: int, headers: array<string>, rows: array<array<string>>>>"""
 
+# A row that would take more memory than this once its spans are spelled out is reported instead.
+LARGEST_ROW_BYTES = 256 << 20
+_BYTES_PER_CELL = 16
+_LARGEST_BIGINT = (1 << 63) - 1
 
-def _cut_page(page_id: int, url: str, fetched_at: object, html: str | None) -> Iterator[tuple]:
-    yield page_id, url, fetched_at, None if html is None else read_tables(html)
 
+def _spanned_rows(page_id: int, html: str | None) -> Iterator[tuple]:
+    def typed(row: Row | None) -> Row | None:
+        return row and [(text, min(span, _LARGEST_BIGINT)) for text, span in row]
 
-def _page_tables(pages: DataFrame) -> DataFrame:
-    return expand_rows(pages.select("page_id", "url", "fetched_at", "html"), _cut_page, _PAGE_TABLES, 256)
+    for table_idx, (headers, rows) in enumerate(read_tables(html or "")):
+        headers = typed(headers)
+        yield from ((page_id, table_idx, row_idx, headers, typed(row)) for row_idx, row in enumerate(rows))
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
-    """Every row of every table of every page, with that table's headers."""
-    tables = _page_tables(pages).select("page_id", F.posexplode("tables").alias("table_idx", "table"))
-    rows = tables.select("page_id", "table_idx", "table.headers", F.posexplode("table.rows"))
-    return rows.select("page_id", "table_idx", F.col("pos").alias("row_idx"), "headers", F.col("col").alias("cells"))
+    """Every row of every table of every page, with that table's headers; a cell once for each column that it spans.
 
+    Nothing is ever shortened. Cells or headers that no memory could hold are null, and their row is ``too_large``.
+    """
+
+    def fits(name: str) -> Column:
+        sizes = F.transform(name, lambda cell: cell["span"] * (F.octet_length(cell["text"]) + float(_BYTES_PER_CELL)))
+        return F.isnull(name) | (F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size) <= LARGEST_ROW_BYTES)
+
+    def spelled_out(name: str) -> Column:
+        repeated = F.transform(name, lambda cell: F.array_repeat(cell["text"], cell["span"].cast("int")))
+        return F.when(fits(name), F.flatten(repeated))
 
-def _named_columns(headers: Column) -> Column:
-    """Positions of the columns that have a real header."""
-    places = F.transform(headers, lambda header, at: F.when((header != "") & ~header.contains("Unnamed"), at))
-    return F.array_compact(places)
+    rows = expand_rows(pages.select("page_id", "html"), _spanned_rows, _TABLE_ROWS)
+    too_large = ~(fits("headers") & fits("cells"))
+    return rows.withColumns({"headers": spelled_out("headers"), "cells": spelled_out("cells"), "too_large": too_large})
+
+
+def _tables_of_width(html: str, width: int) -> Iterator[tuple]:
+    """The tables in which exactly ``width`` columns have a real header, cut down to those columns."""
+    for table_idx, (headers, rows) in enumerate(read_tables(html)):
+        placed = zip(headers or [], column_ends(headers or []))
+        named = [(end - span, end) for (text, span), end in placed if text and "Unnamed" not in text]
+        if sum(end - start for start, end in named) == width:
+            columns = [column for start, end in named for column in range(start, end)]
+            yield table_idx, texts_at(headers, columns), [texts_at(row, columns) for row in rows]
 
 
 def page_logs(pages: DataFrame, season: int = CURRENT_SEASON, width: int = LOG_WIDTH) -> DataFrame:
@@ -52,24 +76,19 @@ def page_logs(pages: DataFrame, season: int = CURRENT_SEASON, width: int = LOG_W
     The log is the first table with ``width`` named columns whose first column mentions a date or ``season``.
     """
 
-    def describe(table: Column, index: Column) -> Column:
-        return table.withField("table_idx", index).withField("named", _named_columns(table["headers"]))
+    def cut(page_id: int, url: str, fetched_at: object, html: str | None) -> Iterator[tuple]:
+        yield page_id, url, fetched_at, None if html is None else list(_tables_of_width(html, width))
 
     def is_log(table: Column) -> Column:
-        first = F.get(table["named"], 0)
-        mentions_date = F.exists(table["rows"], lambda row: F.get(row, first).rlike(f"{_DATE_LIKE}|{season}"))
-        return (F.array_size(table["named"]) == width) & mentions_date
-
-    def named_cells(row: Column) -> Column:
-        return F.transform("named", lambda at: F.get(row, at))
+        return F.exists(table["rows"], lambda row: row[0].rlike(f"{_DATE_LIKE}|{season}"))
 
     def numbered(row: Column, index: Column) -> Column:
-        return F.struct(index.alias("row_idx"), named_cells(row).alias("cells"))
+        return F.struct(index.alias("row_idx"), row.alias("cells"))
 
     def is_dated(row: Column) -> Column:
         return outing_value(row["cells"], F.col("positions"), "game_date").isNotNull()
 
-    first_log = F.slice(F.filter(F.transform("tables", describe), is_log), 1, 1)
+    first_log = F.slice(F.filter("tables", is_log), 1, 1)
     status = (
         F.when(F.col("failed"), "fetch_failed")
         .when(F.col("table_idx").isNull(), "no_log_table")
@@ -78,15 +97,14 @@ def page_logs(pages: DataFrame, season: int = CURRENT_SEASON, width: int = LOG_W
         .otherwise("ok")
     )
     return (
-        _page_tables(pages)
+        expand_rows(pages.select("page_id", "url", "fetched_at", "html"), cut, _PAGE_TABLES, 256)
         .select("page_id", "url", "fetched_at", F.isnull("tables").alias("failed"), F.inline_outer(first_log))
-        .withColumn("headers", named_cells(F.col("headers")))
         .withColumn("positions", header_positions(F.col("headers")))
         .withColumn("outings", F.filter(F.transform("rows", numbered), is_dated))
         .withColumn("dated_rows", F.coalesce(F.array_size("outings"), F.lit(0)).cast("long"))
         .withColumn("other_rows", F.coalesce(F.array_size("rows"), F.lit(0)) - F.col("dated_rows"))
         .withColumn("status", status)
-        .drop("failed", "rows", "named")
+        .drop("failed", "rows")
     )
 
 
