@@ -4,6 +4,7 @@ import io
 import posixpath
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Collection, Iterator
 from xml.etree import ElementTree
 
@@ -21,7 +22,10 @@ class UnreadableWorkbook(Exception):
 
 
 def read_sheets(content: bytes | None, titles: Collection[str]) -> dict[str, Rows]:
-    """The rows that have any value, for each of the named sheets that the file has."""
+    """The rows that have any value, for each of the named sheets that the file has.
+
+    Every sheet is read, so whether a file is readable does not depend on which sheets were asked for.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
             if package.testzip() is not None:
@@ -34,9 +38,11 @@ def read_sheets(content: bytes | None, titles: Collection[str]) -> dict[str, Row
             sheets = {}
             for sheet in _elements(package, workbook, "sheet"):
                 attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-                part = package.getinfo(links[attributes["id"]][1]).filename
+                rows = _rows(package, links[attributes["id"]][1], shared)
                 if attributes["name"] in titles:
-                    sheets[attributes["name"]] = list(_rows(package, part, shared))
+                    sheets[attributes["name"]] = list(rows)
+                else:
+                    deque(rows, maxlen=0)
             return sheets
     except _DAMAGE + _UNSUPPORTED as error:
         raise UnreadableWorkbook(str(error)) from error

@@ -6,14 +6,14 @@ from datetime import date, datetime
 import pytest
 
 from moundcast.plans import intake
-from moundcast.queries import deliveries
+from moundcast.queries import deliveries, games
 from moundcast.sources import log_files, pages, workbooks
 from moundcast.sources.html_tables import read_tables
 from moundcast.sources.log_folders import read_delivered_logs
 from moundcast.sources.xlsx import UnreadableWorkbook, read_sheets
 from tests.support import documents
 from tests.support.compare import assert_same_rows
-from tests.support.data import input_frame
+from tests.support.data import DataSet, input_frame
 from tests.support.documents import LOG_HEADERS, SCHEDULE_HEADERS, SCHEDULE_TITLE, html_table, log_line
 
 READERS = [
@@ -92,10 +92,43 @@ def test_stray_quotes_and_huge_fields_do_not_derail_a_log(spark):
     assert sorted(log_files.file_outings(files).select("record_no", "er").collect()) == [(1, 1), (2, 2)]
 
 
-def test_unclosed_cells_and_absurd_spans_are_survived():
-    assert read_tables("<table><tr><th>A<th>B<tr><td>1<td colspan=0>2") == [(["A", "B"], [["1", "2"]])]
-    assert read_tables("<table><tr><td colspan=999999999999>x</table>") == [(None, [["x"] * 1000])]
-    assert read_tables(f"<table><tr><td>&#{'9' * 5000};") == [(None, [[f"&#{'9' * 5000};"]])]
+def test_a_workbook_with_one_broken_sheet_is_unreadable_for_every_reader(spark, tmp_path):
+    headers = "".join(f'<c t="str"><v>{header}</v></c>' for header in SCHEDULE_HEADERS)
+    sheets = {SCHEDULE_TITLE: f"<row>{headers}</row><row><c><v>45748</v></c></row>", documents.ODDS_TITLE: "<row>"}
+    book = {"workbook_id": 1, "league_id": 1, "season": 2025, "file_name": "a", "content": documents.package(sheets)}
+    tables = DataSet.write(spark, tmp_path, {"workbooks": [book]})
+    assert [(row.status, row.data_rows) for row in tables.run(READERS[2]).collect()] == [("unreadable", 0)] * 2
+    assert all(tables.run(query).isEmpty() for query in (*READERS[:2], games.merge_schedule_updates))
+
+
+def test_unclosed_cells_and_endless_references_are_survived():
+    expected = [([("A", 1), ("B", 1)], [[("1", 1), ("2", 1)]])]
+    assert read_tables("<table><tr><th>A<th>B<tr><td>1<td colspan=0>2") == expected
+    assert read_tables(f"<table><tr><td>&#{'9' * 5000};") == [(None, [[(f"&#{'9' * 5000};", 1)]])]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<a title="<!--"></a><table><tr><td>x</td></tr></table><!-- -->',
+        '<a title="<table>"></a><table><tr><td>x</td></tr></table>',
+        "<table><tr><td><a title='<table><tr><td>tip</td></tr></table>'>x</a></td></tr></table>",
+        '<table><tr><td title="a colspan=3">x<script>"<td>y"</script></td></tr></table>',
+    ],
+)
+def test_markup_inside_attributes_is_only_text(page):
+    assert read_tables(page) == [(None, [[("x", 1)]])]
+
+
+def test_spans_are_never_cut_and_an_absurd_one_is_reported_without_costing_the_log(spark, tmp_path):
+    layout = f"<table><tr><td colspan=1500>x<td>y<tr><td colspan={'9' * 5000}>z</table>"
+    log = html_table(["", *LOG_HEADERS], [["", *log_line("2025-04-01", ER=7)]])
+    log = log.replace("<th></th>", f"<th colspan={10**30}></th>").replace("<td></td>", f"<td colspan={10**30}></td>")
+    stored = input_frame(spark, "player_pages", [{"page_id": 1, "html": layout + log}])
+    rows = sorted(intake.extract_tables(stored, str(tmp_path)).collect())
+    assert [row.cells for row in rows] == [["x"] * 1500 + ["y"], None, None]
+    assert sorted(spark.read.parquet(f"{tmp_path}/quarantine/table_rows").collect()) == [(1, 0, 1), (1, 1, 0)]
+    assert [row.er for row in pages.page_outings(pages.page_logs(stored)).collect()] == [7]
 
 
 def test_the_first_table_that_looks_like_a_log_is_the_log(spark):
