@@ -16,10 +16,16 @@ def without_log(wanted: DataFrame, logs: DataFrame) -> DataFrame:
     return lookup(wanted, logs.select(*LOG_KEY).distinct(), LOG_KEY, "left_anti")
 
 
+def by_address(wanted: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the ``facts`` about each name's ``url``. The many names that have none are spread by name."""
+    keyed = wanted.withColumn("_address", F.coalesce("url", F.concat(F.lit("unresolved:"), "name")))
+    return lookup(keyed, facts.withColumnRenamed("url", "_address"), ["_address"]).drop("_address")
+
+
 def with_fetch_history(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     """Add how often each ``url`` was fetched, failures included, and when it last was."""
     history = pages.groupBy("url").agg(F.count("*").alias("fetches"), F.max("fetched_at").alias("last_fetched_at"))
-    return lookup(wanted, history, ["url"]).fillna({"fetches": 0})
+    return by_address(wanted, history).fillna({"fetches": 0})
 
 
 def read_wanted_pages(wanted: DataFrame, pages: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:

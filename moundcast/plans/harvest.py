@@ -1,4 +1,4 @@
-"""Saving missing game logs from stored pages, as ``starters/SEASON/KEY.csv`` like delivered log files.
+"""Saving missing game logs from stored pages, as CSV logs under ``starters/`` that read like delivered ones.
 
 A log that is stored or already saved is never written again, so a stopped run is completed by running
 it once more.
@@ -7,7 +7,7 @@ it once more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundcast.identity.fetches import choose_logs, newest_usable, read_wanted_pages, without_log
+from moundcast.identity.fetches import by_address, choose_logs, newest_usable, read_wanted_pages, without_log
 from moundcast.identity.starters import PAGE_URL, override_pages, starter_pages
 from moundcast.operators.joins import lookup
 from moundcast.operators.selection import first_per_key
@@ -27,7 +27,7 @@ def _with_reason(names: DataFrame, logs: DataFrame) -> DataFrame:
     pages = logs.groupBy("url").agg(F.bool_or(F.col("status") == "ok").alias("usable"))
     usable = F.col("usable")
     reason = F.when(F.col("url").isNull(), "unresolved").when(usable.isNull(), "no_page").when(~usable, "no_log")
-    return lookup(names, pages, ["url"]).withColumn("reason", reason).drop("usable")
+    return by_address(names, pages).withColumn("reason", reason).drop("usable")
 
 
 def harvest_overrides(
@@ -62,13 +62,15 @@ def harvest_starters(
     game_logs: DataFrame,
     output: str,
     url_template: str = PAGE_URL,
+    season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Save a log for every scheduled starter who lacks one, and return the outings saved in this run.
 
     The starters who are still without a log are listed with their reasons under ``starters_without_log/``.
+    Starters of all seasons are wanted; ``season`` is only the year that can mark a page's log table.
     """
     pending = _pending(starter_pages(game_schedule, players, slug_overrides, url_template), game_logs, output)
-    logs = read_wanted_pages(pending, player_pages)
+    logs = read_wanted_pages(pending, player_pages, season)
     chosen = materialize(choose_logs(pending, logs))
     write_page_logs(chosen, f"{output}/starters")
     left_over = _with_reason(without_log(pending, chosen), logs)
