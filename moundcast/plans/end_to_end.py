@@ -14,14 +14,14 @@ from moundcast.models.encoding import Encoder
 from moundcast.models.evaluation import comparison, even_curves
 from moundcast.models.learners import STANDARD_LEARNERS, Learner
 from moundcast.operators.tasks import spread
-from moundcast.plans.feature_table import finished_workbook_games, logs_of_files
-from moundcast.plans.games_file import games_of_workbooks
+from moundcast.plans.feature_table import finished_sheet_games, logs_of_files
+from moundcast.plans.games_file import current_sheets
 from moundcast.plans.modelling import MARKET, contest
 from moundcast.sources.log_files import file_report, rejected_files
 from moundcast.sources.outings import LOG_KEY
-from moundcast.sources.pages import page_outings, rejected_pages
+from moundcast.sources.pages import CURRENT_SEASON, page_outings, rejected_pages
 from moundcast.sources.workbooks import unpack, unusable_workbooks
-from moundcast.storage.stages import resume
+from moundcast.storage.stages import require_settings, resume
 
 
 def report_from_raw_files(
@@ -34,24 +34,27 @@ def report_from_raw_files(
     cutoff: str = TEST_FROM,
     learners: Mapping[str, Learner] = STANDARD_LEARNERS,
     url_template: str = PAGE_URL,
+    season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Build games, logs and features from raw deliveries, fit the models and compare them with the market.
 
     Every stage is stored under ``output``. Running again with the same folder skips the finished stages
-    and redoes a half-written one, so new inputs or settings call for a new folder.
+    and redoes a half-written one, so new inputs call for a new folder. Other settings are refused.
     """
+    settings = {"cutoff": cutoff, "learners": dict(learners), "url_template": url_template, "season": season}
+    require_settings(workbooks.sparkSession, output, **settings)
     stage = partial(resume, workbooks.sparkSession, output)
 
     sheets = stage("sheets", lambda: unpack(workbooks))
     stage("quarantine/workbooks", lambda: unusable_workbooks(sheets))
-    games = stage("games", lambda: finished_workbook_games(games_of_workbooks(sheets)))
+    games = stage("games", lambda: finished_sheet_games(*current_sheets(sheets)))
 
     file_logs = stage("logs/from_files", lambda: logs_of_files(log_files))
     stage("quarantine/log_files", lambda: rejected_files(file_report(spread(log_files))))
 
     starters = starter_pages(games, players, slug_overrides, url_template)
     pending = stage("pending", lambda: without_log(starters, file_logs))
-    pages = stage("pages", lambda: read_wanted_pages(pending, player_pages))
+    pages = stage("pages", lambda: read_wanted_pages(pending, player_pages, season))
     stage("quarantine/pages", lambda: rejected_pages(pages))
     page_logs = stage("logs/from_pages", lambda: page_outings(choose_logs(pending, pages), *LOG_KEY, "row_idx"))
 

@@ -14,13 +14,16 @@ from moundcast.features.starters import (
 from moundcast.functions.clock import day_of
 from moundcast.functions.names import pitcher_key
 from moundcast.games import (
+    GAME_KEY,
     RESULT_COLUMNS,
     SIDES,
     finished_games,
     first_final_rows,
     moment,
+    opening_odds,
     priced_games,
     with_numeric_odds,
+    with_start,
 )
 from moundcast.identity.fetches import without_log
 from moundcast.identity.starters import starter_seasons
@@ -35,7 +38,7 @@ from moundcast.storage.keyed_table import KeyedTable
 from moundcast.storage.scratch import materialize
 from moundcast.storage.stages import publish
 
-_GAME_COLUMNS = (*RESULT_COLUMNS, "away_ml", "home_ml", "home_win")
+GAME_COLUMNS = (*RESULT_COLUMNS, "away_ml", "home_ml", "home_win")
 _FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
 _TYPED_COLUMNS = f"""
     src_row bigint, workbook_id bigint, sheet_row int, league_id bigint, season int, date_start timestamp_ntz,
@@ -53,14 +56,20 @@ def _publish_features(games: DataFrame, logs: DataFrame, output: str) -> DataFra
 
 def publish_features(game_schedule: DataFrame, betting_odds: DataFrame, game_logs: DataFrame, output: str) -> DataFrame:
     """Publish the feature table as CSV under ``game_features/``, and list the ``starters_without_log/``."""
-    games = materialize(priced_games(game_schedule, betting_odds).select("src_row", *_GAME_COLUMNS))
+    games = materialize(priced_games(game_schedule, betting_odds).select("src_row", *GAME_COLUMNS))
     return _publish_features(games, game_logs, output)
 
 
 def finished_workbook_games(games_file: DataFrame) -> DataFrame:
     """Each finished game of a games file made from workbooks, once, labelled and with numeric moneylines."""
     games = first_final_rows(games_file, ["sheet_row", "odds_sheet_row"])
-    return with_numeric_odds(games.select(*SHEET_ROW_ID, *_GAME_COLUMNS))
+    return with_numeric_odds(games.select(*SHEET_ROW_ID, *GAME_COLUMNS))
+
+
+def finished_sheet_games(schedule: DataFrame, game_quotes: DataFrame) -> DataFrame:
+    """``finished_workbook_games`` straight from the sheets. Repeats go first, so no game meets all its quotes."""
+    games = lookup(first_final_rows(with_start(schedule), ["sheet_row"]), opening_odds(game_quotes), GAME_KEY)
+    return games.select(*SHEET_ROW_ID, *GAME_COLUMNS)
 
 
 def logs_of_files(log_files: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def read_features(spark: SparkSession, location: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``store_features`` fills and ``refresh_features`` keeps current."""
-    return KeyedTable(spark, f"{output}/stored_features", _STORED_FEATURES, ["src_row"])
+    return KeyedTable(spark, f"{output}/stored_features", _STORED_FEATURES, ["season", "src_row"], "season")
 
 
 def store_features(game_schedule: DataFrame, game_logs: DataFrame, output: str) -> DataFrame:
@@ -109,8 +118,9 @@ def refresh_features(game_logs: DataFrame, since: str, output: str) -> DataFrame
     table = stored_features(game_logs.sparkSession, output)
     arrived = game_logs.where(F.col("loaded_at") >= moment(since))
     changes = materialize(arrived.groupBy(*LOG_KEY).agg(F.min("game_date").alias("changed")))
-    changes = broadcast_if_small(changes, changes.count())
-    stored = games = table.read().drop(*FEATURES)
+    logs_by_season = dict(changes.groupBy("season").count().collect())
+    changes = broadcast_if_small(changes, sum(logs_by_season.values()))
+    stored = games = table.read(periods=logs_by_season).drop(*FEATURES)
     for side in SIDES:
         keyed = games.withColumn("pitcher_key", pitcher_key(F.col(f"{side}_starter")))
         games = lookup(keyed, changes.withColumnRenamed("changed", f"{side}_changed"), LOG_KEY)

@@ -31,17 +31,16 @@ def publish_games_by_position(game_schedule: DataFrame, betting_odds: DataFrame,
     return publish_csv(pair_with_odds(game_schedule, placed, START_SLOT), output, "games")
 
 
-def games_of_workbooks(unpacked: DataFrame) -> DataFrame:
-    """The games in stored, unpacked workbooks, from each league-season's latest usable sheet of either kind."""
+def current_sheets(unpacked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The schedule rows and the ``quotes`` of each league-season's latest usable sheets in stored workbooks."""
     current = materialize(sheet_report(unpacked).where(F.col("is_current")).select("workbook_id", "sheet"))
     rows = unpacked.join(current, ["workbook_id", "sheet"], "left_semi")
-    odds = quotes(sheet_rows(rows, ODDS).withColumnRenamed("sheet_row", "src_row"))
-    games = pair_with_odds(sheet_rows(rows, SCHEDULE), odds, ids=SHEET_ROW_ID)
-    return games.withColumnRenamed("odds_row", "odds_sheet_row")
+    return sheet_rows(rows, SCHEDULE), quotes(sheet_rows(rows, ODDS).withColumnRenamed("sheet_row", "src_row"))
 
 
 def publish_games_from_workbooks(workbooks: DataFrame, output: str) -> DataFrame:
     """Turn delivered workbooks into the games file; unusable ones go to ``quarantine/workbooks``."""
     unpacked = materialize(unpack(workbooks))
     publish(unusable_workbooks(unpacked), output, "quarantine/workbooks")
-    return publish_csv(games_of_workbooks(unpacked), output, "games")
+    games = pair_with_odds(*current_sheets(unpacked), ids=SHEET_ROW_ID)
+    return publish_csv(games.withColumnRenamed("odds_row", "odds_sheet_row"), output, "games")

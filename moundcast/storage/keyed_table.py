@@ -1,111 +1,132 @@
 """Upserts on plain Parquet, for clusters without a table format that offers MERGE."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundcast.operators.joins import having_key_in, lookup
-from moundcast.storage.files import MARK_SUCCESS, finished_subfolders
+from moundcast.session import listing_in_few_tasks
+from moundcast.storage.files import escape_glob, matching
+from moundcast.storage.journal import Journal
 from moundcast.storage.scratch import materialize
 
+BUCKETS_SETTING = "spark.moundcast.tableBuckets"
+DEFAULT_BUCKETS = 4
 
-class _Commit(NamedTuple):
-    version: int
-    whole: bool
-    location: str
+# For each partition, the writes that it consists of, oldest first.
+_Layers = Mapping[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one writer, in which an upsert replaces all rows of the keys that it brings.
 
-    An upsert writes only its own rows, to a new folder that counts once Spark has marked it finished.
-    A stopped write is therefore invisible, and nothing that was stored is ever altered. Every
-    ``compact_every`` versions the whole table is written instead, which bounds the work of a read.
-    Files are sorted by ``time_column``, a key column if given, so that finding recent keys skips old rows.
+    The table is partitioned by ``period``, a SQL expression over key columns, and by a hash of the key into as
+    many buckets as ``spark.moundcast.tableBuckets`` said when it was made. An upsert adds a layer to the
+    partitions of its own rows, and compacts those of them that then have more than ``most_layers``. It counts
+    once the journal records it, so a stopped write is invisible and nothing that was stored is ever altered.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
-    time_column: str | None = None
-    compact_every: int = 32
-
-    def exists(self) -> bool:
-        """Whether anything, even an empty set of rows, has been stored."""
-        return bool(self._commits())
-
-    def has_version(self, version: int) -> bool:
-        """Whether the table has reached ``version``."""
-        return any(commit.version >= version for commit in self._commits())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before`` was written."""
-        live = self._live([c for c in self._commits() if before is None or c.version < before])
-        if not live:
-            return self._no_rows()
-        rows = self._scan(live)
-        if len(live) > 1:
-            changed = self._scan(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
-            rows = lookup(rows, changed, self.key).where(current)
-        return rows.drop("_version", "_newest")
+    period: str = "'all'"
+    most_layers: int = 8
+
+    def periods(self) -> set[str]:
+        """The periods that have rows."""
+        return {partition.rpartition("_")[0] for partition in self._state()["layers"]}
+
+    def read(self, before: int | None = None, periods: Collection[object] | None = None) -> DataFrame:
+        """The current rows, or those before version ``before`` was written; of all periods or of some."""
+        layers = self._state(before)["layers"]
+        if periods is not None:
+            wanted = set(map(str, periods))
+            layers = {partition: names for partition, names in layers.items() if partition.rpartition("_")[0] in wanted}
+        return self._current(layers).drop("_version")
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The part of ``read`` that has the keys of ``wanted``. A few keys cost a scan, but no shuffle."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self.read(before)
-        if self.time_column:
-            time, kind = F.col(self.time_column), rows.schema[self.time_column].dataType
-            span = wanted.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-            rows = rows.where(time.isNull() | time.between(*(F.lit(end).cast(kind) for end in span)))
-        return materialize(having_key_in(rows, wanted, self.key))
+        """The part of ``read`` that has the keys of ``wanted``. Only the partitions of those keys are read."""
+        state, keys = self._state(before), self._typed(wanted, self.key)
+        if not state["layers"]:
+            return self._scan({}).drop("_version")
+        touched = [partition for (partition,) in keys.select(self._partition(state)).distinct().collect()]
+        layers = {partition: state["layers"][partition] for partition in touched if partition in state["layers"]}
+        versions = materialize(having_key_in(self._scan(layers), keys, self.key))
+        return self._newest(versions, versions).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows``. A ``version`` that is already stored is skipped, which makes a replay harmless."""
-        commits = self._commits()
-        following = commits[-1].version + 1 if commits else 0
-        version = following if version is None else version
-        if version < following:
+        state = self._state()
+        if version is not None and version <= state["version"]:
             return
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
-        whole = len(self._live(commits)) >= self.compact_every
-        if whole:
-            untouched = lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
-            rows = rows.unionByName(untouched)
-        if self.time_column:
-            rows = rows.sortWithinPartitions(self.time_column)
-        name = f"{version:012d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex}"
-        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
-        stamped.write.options(**MARK_SUCCESS).parquet(f"{self.folder}/{name}")
+        state["version"], layers = state["version"] + 1 if version is None else version, state["layers"]
+        name = self._write(self._typed(rows).withColumn("_version", F.lit(state["version"]).cast("long")), state)
+        written = matching(self.spark, f"{escape_glob(self.folder)}/data/{name}/part=*")
+        for partition in (location.rpartition("=")[2] for location in written):
+            layers.setdefault(partition, []).append(name)
+        if deep := {partition: names for partition, names in layers.items() if len(names) > self.most_layers}:
+            layers |= dict.fromkeys(deep, [self._write(self._current(deep), state)])
+        self._journal.append(state)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a replay of the last version needs, for a retention job."""
-        earlier = self._commits()[:-1]
-        return [commit.location for commit in earlier[: len(earlier) - len(self._live(earlier))]]
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in finished_subfolders(self.spark, self.folder):
-            version, kind, _ = name.split("-")
-            commits.append(_Commit(int(version), kind == "whole", f"{self.folder}/{name}"))
-        return commits
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((i for i, commit in enumerate(commits) if commit.whole), default=0) :]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*[commit.location for commit in commits])
-
-    def _no_rows(self) -> DataFrame:
-        """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        last = self._state()
+        states = (last, self._state(last["version"]))
+        needed = {location for state in states for location in self._locations(state["layers"])}
+        found = (path.split("/")[-2:] for path in matching(self.spark, f"{escape_glob(self.folder)}/data/*/part=*"))
+        older = (f"{self.folder}/data/{name}/{part}" for name, part in found if int(name[:12]) <= last["version"])
+        return sorted(set(older) - needed)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/commits")
+
+    def _state(self, before: int | None = None) -> dict:
+        for state in reversed(self._journal):
+            if before is None or state["version"] < before:
+                return state
+        return {"version": -1, "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "layers": {}}
+
+    def _typed(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*[F.col(name).cast(fields[name].dataType) for name in names or fields.names])
+
+    def _partition(self, state: dict) -> Column:
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"]))
+        return F.concat_ws("_", F.coalesce(F.expr(self.period).cast("string"), F.lit("none")), bucket)
+
+    def _write(self, rows: DataFrame, state: dict) -> str:
+        name = f"{state['version']:012d}-{uuid.uuid4().hex}"
+        placed = rows.withColumn("part", self._partition(state)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.folder}/data/{name}")
+        return name
+
+    def _locations(self, layers: _Layers) -> list[str]:
+        return [f"{self.folder}/data/{name}/part={partition}" for partition, names in layers.items() for name in names]
+
+    def _scan(self, layers: _Layers) -> DataFrame:
+        schema = f"{self.schema}, _version bigint"
+        if not layers:
+            # The optimizer knows this table to be empty, so joins with it cost nothing.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        with listing_in_few_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(*map(escape_glob, self._locations(layers)))
+
+    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        return lookup(rows, newest, self.key).where("_version = coalesce(_newest, _version)").drop("_newest")
+
+    def _current(self, layers: _Layers) -> DataFrame:
+        """Only partitions of several layers can hold replaced rows, so only those need a join."""
+        layered = {partition: names for partition, names in layers.items() if len(names) > 1}
+        flat = self._scan({partition: names for partition, names in layers.items() if partition not in layered})
+        if not layered:
+            return flat
+        changes = self._scan({partition: names[1:] for partition, names in layered.items()})
+        return flat.unionByName(self._newest(self._scan(layered), changes))

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from moundcast.features.pitchers import outing_history
 from moundcast.features.starters import form_at_end_of_day, starts, with_latest_form
 from moundcast.games import GAME_KEY, TEST_FROM, moment, quotes, with_numeric_odds, with_start
 from moundcast.models.forecaster import Forecaster
-from moundcast.operators.joins import prefilter
 from moundcast.session import default_setting
 from moundcast.sources.outings import LOG_KEY
-from moundcast.storage.scratch import materialize
-from moundcast.streaming.feed_job import FeedJob
+from moundcast.storage.files import exists
+from moundcast.storage.keyed_table import KeyedTable
+from moundcast.storage.scratch import materialize, scratch_folder
+from moundcast.storage.stages import resume
+from moundcast.streaming.feed_job import FeedJob, UpsertJob
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,7 +39,7 @@ def board_updates(schedule_feed: DataFrame, odds_feed: DataFrame) -> DataFrame:
     return board.where(F.col("src_row").isNotNull())
 
 
-class OddsBoard(FeedJob):
+class OddsBoard(UpsertJob):
     """Stores the games that change in a stream of ``board_updates``."""
 
     schema = """
@@ -51,33 +54,42 @@ class OddsBoard(FeedJob):
             return super().start(feed, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_version(batch_id):
-            # Spark commits its state only as a batch is computed, so a replayed one must be computed too.
-            batch.write.save(format="noop", mode="append")
-        self.table.upsert(batch, batch_id)
+        # Spark commits its state only as a batch is computed, so a replayed one must be computed too.
+        self.table.upsert(materialize(batch), batch_id)
 
 
 class GameForecasts(FeedJob):
     """Scores every row of a ``game_schedule`` feed that starts from ``cutoff`` on, with a saved model.
 
-    ``game_logs`` is at rest, so the pitchers' form is worked out once and each batch only looks it up.
+    ``game_logs`` is at rest, so the pitchers' form is stored once and each batch only looks up its starters'.
+    Forecasts never change, so each batch just appends a folder of its own.
     """
 
     schema = """
         src_row bigint, date_start timestamp_ntz, home_era_before double, away_era_before double,
         score double, prediction int"""
-    key = ("src_row",)
 
     def __init__(
         self, spark: SparkSession, folder: str, model: str, game_logs: DataFrame, cutoff: str = TEST_FROM
     ) -> None:
         super().__init__(spark, folder)
         self.forecaster = Forecaster.load(spark, model)
-        self.form = materialize(form_at_end_of_day(outing_history(game_logs), cutoff))
         self.cutoff = cutoff
+        form = form_at_end_of_day(outing_history(game_logs), cutoff)
+        columns = form.schema.toNullable().toDDL()
+        self.form = KeyedTable(spark, scratch_folder(spark, "form"), columns, LOG_KEY, "season")
+        self.form.upsert(form)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        due = with_start(batch).where(F.col("date_start") >= moment(self.cutoff))
-        games = materialize(due.select("src_row", *GAME_KEY, "away_starter", "home_starter"))
-        featured = with_latest_form(games, prefilter(self.form, starts(games), LOG_KEY))
-        self.table.upsert(self.forecaster.forecast(featured), batch_id)
+        def forecasts() -> DataFrame:
+            due = with_start(batch).where(F.col("date_start") >= moment(self.cutoff))
+            games = materialize(due.select("src_row", *GAME_KEY, "away_starter", "home_starter"))
+            scored = self.forecaster.forecast(with_latest_form(games, self.form.rows_for(starts(games))))
+            return scored.select(*StructType.fromDDL(self.schema).names)
+
+        resume(self.spark, f"{self.folder}/table", f"batch={batch_id}", forecasts)
+
+    def read(self) -> DataFrame:
+        if not exists(self.spark, f"{self.folder}/table"):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table").drop("batch")

@@ -19,21 +19,17 @@ class FeedJob(ABC):
     There is no watermark: a row counts however late it comes.
     """
 
-    schema: ClassVar[str]
-    key: ClassVar[Sequence[str]]
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch into the stored tables."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
-        return self.table.read()
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``feed`` from where the last run stopped: at an interval such as ``1 minute``, or just once."""
@@ -45,3 +41,18 @@ class FeedJob(ABC):
         """Work through everything that has arrived, then stop and return the result."""
         self.start(feed).awaitTermination()
         return self.read()
+
+
+class UpsertJob(FeedJob):
+    """A job whose batches replace rows of a ``KeyedTable``, and read only the partitions of their own keys."""
+
+    schema: ClassVar[str]
+    key: ClassVar[Sequence[str]]
+    period: ClassVar[str] = "season"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.period)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

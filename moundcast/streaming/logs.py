@@ -9,27 +9,31 @@ from moundcast.operators.joins import lookup
 from moundcast.operators.selection import last_per_key
 from moundcast.operators.tasks import spread
 from moundcast.sources.outings import LOG_KEY, OUTING_SCHEMA
-from moundcast.sources.pages import FETCH_ORDER, page_logs, page_outings, rejected_pages
+from moundcast.sources.pages import CURRENT_SEASON, FETCH_ORDER, page_logs, page_outings, rejected_pages
 from moundcast.storage.keyed_table import KeyedTable
 from moundcast.storage.scratch import materialize
-from moundcast.streaming.feed_job import FeedJob
+from moundcast.streaming.feed_job import UpsertJob
 
 _COUNTS = ", ".join(f"{name} bigint" for name in MEASURES)
 
 
-class PageHarvest(FeedJob):
+class PageHarvest(UpsertJob):
     """The outings on the newest usable page of every address, from a feed of ``player_pages``."""
 
     schema = f"url string, row_idx int, page_id bigint, fetched_at timestamp_ntz, {OUTING_SCHEMA}"
     key = ("url",)
+    # An address names its season, and the last year in it will do to keep the seasons apart.
+    period = r"regexp_extract(url, r'.*\b((?:19|20)[0-9]{2})\b')"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, season: int = CURRENT_SEASON) -> None:
         super().__init__(spark, folder)
+        self.season = season
         rejects = "page_id bigint, url string, fetched_at timestamp_ntz, reason string"
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", rejects, ["page_id"])
+        by_month = "trunc(fetched_at, 'month')"
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", rejects, ["page_id", "fetched_at"], by_month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pages = materialize(page_logs(spread(batch)))
+        pages = materialize(page_logs(spread(batch), self.season))
         self.quarantine.upsert(rejected_pages(pages), batch_id)
         stored = self.table.rows_for(pages, batch_id).select("url", F.struct(*FETCH_ORDER).alias("stored")).distinct()
         is_newer = F.col("stored").isNull() | (F.struct(*FETCH_ORDER) > F.col("stored"))
@@ -37,7 +41,7 @@ class PageHarvest(FeedJob):
         self.table.upsert(page_outings(newer, "url", "row_idx", *FETCH_ORDER), batch_id)
 
 
-class PitcherForm(FeedJob):
+class PitcherForm(UpsertJob):
     """The 13 statistics that each pitcher would bring into a next outing, from a feed of ``game_logs``.
 
     Only a season's totals and its last three outings are kept. Both merge in any order, so a late outing

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from moundcast.functions.clock import week_of
 from moundcast.games import GAME_KEY, TEAM_SEASON, finished_games, opening_odds, opposing, own, quotes, team_sides
 from moundcast.models.baselines import market_scores
-from moundcast.operators.joins import lookup, prefilter
+from moundcast.operators.joins import lookup
 from moundcast.storage.keyed_table import KeyedTable
-from moundcast.storage.scratch import materialize
-from moundcast.streaming.feed_job import FeedJob
+from moundcast.storage.scratch import materialize, scratch_folder
+from moundcast.streaming.feed_job import UpsertJob
 
 _RESULT = ("src_row", "away_score", "home_score", "home_win")
-_LEDGER = """
-    league_id bigint, season int, date_start timestamp_ntz, away string, home string,
-    src_row bigint, away_score bigint, home_score bigint, home_win int"""
+_GAME = "league_id bigint, season int, date_start timestamp_ntz, away string, home string"
+_LEDGER = f"{_GAME}, src_row bigint, away_score bigint, home_score bigint, home_win int"
+_OPENING_ODDS = f"{_GAME}, away_ml double, home_ml double"
+_BY_MONTH = "trunc(date_start, 'month')"
 
 
-class ResultTotals(FeedJob):
+class ResultTotals(UpsertJob):
     """Sums over finished games from a feed of ``game_schedule``, each game counted by its first row.
 
     A ledger remembers which row was counted. When an earlier row of a game arrives late, the counted one
@@ -31,7 +32,7 @@ class ResultTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, GAME_KEY, time_column="date_start")
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, GAME_KEY, _BY_MONTH)
 
     @abstractmethod
     def contributions(self, games: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class ResultTotals(FeedJob):
         arrived = materialize(finished_games(batch).select(*GAME_KEY, *_RESULT))
         counted = self.ledger.rows_for(arrived, batch_id).select(*GAME_KEY, F.struct(*_RESULT).alias("counted"))
         is_first = F.col("counted").isNull() | (F.col("src_row") < F.col("counted.src_row"))
-        firsts = lookup(arrived, counted, GAME_KEY).where(is_first)
+        firsts = materialize(lookup(arrived, counted, GAME_KEY).where(is_first))
         entries = F.array(F.struct(*_RESULT, F.lit(1).alias("sign")), F.col("counted").withField("sign", F.lit(-1)))
         signed = self.contributions(firsts.select(*GAME_KEY, F.inline(entries)).where(F.col("sign").isNotNull()))
         net = [F.sum(F.col("sign") * F.col(name)).alias(name) for name in self.measures]
@@ -71,20 +72,25 @@ class Standings(ResultTotals):
 
 
 class MarketAccuracy(ResultTotals):
-    """The market's accuracy and Brier score per week, with ``betting_odds`` at rest."""
+    """The market's accuracy and Brier score per week, with ``betting_odds`` at rest.
+
+    The opening odds are stored by month when the job is made, and a batch reads only those of its own months.
+    """
 
     key = ("week_start",)
+    period = "year(week_start)"
     measures = ("games", "correct", "squared_error")
     # Decimals add up exactly, so the order in which results arrive leaves no trace in the last digits.
     schema = "week_start date, games bigint, correct bigint, squared_error decimal(38, 16)"
 
     def __init__(self, spark: SparkSession, folder: str, betting_odds: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.quotes = quotes(betting_odds)
+        self.odds = KeyedTable(spark, scratch_folder(spark, "odds"), _OPENING_ODDS, GAME_KEY, _BY_MONTH)
+        self.odds.upsert(opening_odds(quotes(betting_odds)))
 
     def contributions(self, games: DataFrame) -> DataFrame:
         dated = games.where(F.col("date_start").isNotNull())
-        priced = lookup(dated, opening_odds(prefilter(self.quotes, dated, GAME_KEY)), GAME_KEY)
+        priced = lookup(dated, self.odds.rows_for(dated), GAME_KEY)
         return market_scores(priced).withColumns(
             {
                 "week_start": week_of("date_start"),

@@ -5,15 +5,20 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from moundcast.sources.csv_tables import format_record, parse_record, publish_csv, read_csv, split_records
+from moundcast.sources.csv_tables import publish_csv, read_csv
+from moundcast.sources.log_folders import read_logs, write_logs
+from moundcast.storage import journal
+from moundcast.storage.journal import Journal
 from moundcast.storage.keyed_table import KeyedTable
-from moundcast.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from moundcast.storage.scratch import materialize, materialize_outcome, scratch_folder, scratch_scope, shared_folder
 from moundcast.storage.stages import publish, resume
 from tests.support.compare import assert_same_rows
 from tests.support.data import frame
+from tests.support.stops import stopped_before_its_record
 
 PAIRS = "key string, value int"
 
@@ -30,21 +35,44 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
 def test_unfinished_and_replayed_writes_leave_no_trace(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), version=0)
-    table.upsert(frame(spark, PAIRS, [("a", 2), ("b", 2)]), version=1)
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    with stopped_before_its_record():
+        table.upsert(frame(spark, PAIRS, [("a", 2), ("b", 2)]), version=1)
     assert table.read().collect() == [("a", 1)]
     table.upsert(frame(spark, PAIRS, [("a", 3)]), version=1)
     table.upsert(frame(spark, PAIRS, [("a", 4)]), version=1)
     assert table.read().collect() == [("a", 3)]
 
 
-def test_compaction_keeps_the_rows_and_frees_old_folders(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
-    for value, key in enumerate("abcab"):
-        table.upsert(frame(spark, PAIRS, [(key, value)]))
-    assert sorted(table.read().collect()) == [("a", 3), ("b", 4), ("c", 2)]
-    needed = " ".join(table.read().inputFiles() + table.read(before=4).inputFiles())
-    assert [folder in needed for folder in table.superseded_folders()] == [False, False]
+def test_a_batch_of_one_key_reads_and_compacts_only_its_own_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], period="length(key)", most_layers=2)
+    table.upsert(frame(spark, PAIRS, [(str(number), 0) for number in range(100)]))
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    others = [path for path in files if "42" not in pq.ParquetFile(path).read()["key"].to_pylist()]
+    assert len(others) == len(files) - 1 > 4
+    for path in others:
+        path.write_text("made unreadable for the test")
+    for value in (1, 2, 3):
+        batch = frame(spark, PAIRS, [("42", value)])
+        assert table.rows_for(batch).collect() == [("42", value - 1)]
+        table.upsert(batch)
+    for path in others:
+        path.write_bytes(files[path])
+
+    assert dict(table.read().collect()) == {str(number): 0 for number in range(100)} | {"42": 3}
+    assert table.read(periods=[1]).count() == 10
+    needed = " ".join(table.read().inputFiles() + table.read(before=3).inputFiles())
+    assert [folder in needed for folder in table.superseded_folders()] == [False] * 3
+
+
+def test_the_last_record_of_a_long_journal_is_found_in_a_few_looks(spark, tmp_path, monkeypatch):
+    records, looks = Journal(spark, str(tmp_path)), []
+    monkeypatch.setattr(journal, "exists", lambda spark, location: looks.append(location) or Path(location).exists())
+    for number in range(300):
+        looks.clear()
+        assert len(records) == number
+        assert len(looks) <= 2 * number.bit_length() + 1
+        (tmp_path / f"{number:012d}.json").write_text(f'{{"number": {number}}}')
+    assert records.last() == {"number": 299}
 
 
 def test_a_stage_is_built_again_only_if_it_was_not_finished(spark, tmp_path):
@@ -81,6 +109,13 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     assert [Path(folder).exists() for folder in (before, within, after)] == [True, False, True]
 
 
+def test_of_several_steps_only_the_outcome_is_kept(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    outcome = materialize_outcome(spark, lambda: materialize(materialize(spark.range(9)).distinct()).where("id > 4"))
+    assert (outcome.count(), len(set(shared.iterdir()) - before)) == (4, 1)
+
+
 @pytest.fixture
 def troublesome(spark):
     random = Random(4)
@@ -99,10 +134,12 @@ def test_csv_files_read_back_to_the_rows_written(troublesome, tmp_path):
     assert_same_rows(publish_csv(troublesome, str(tmp_path), "rows"), troublesome)
 
 
-def test_csv_records_read_back_to_the_rows_written(troublesome):
-    records = F.explode(split_records(F.concat(format_record(troublesome.columns), F.lit("\n"))))
-    parsed = troublesome.select(records).select(parse_record(F.col("col"), troublesome.schema).alias("row"))
-    assert_same_rows(parsed.select("row.*"), troublesome)
+def test_logs_read_back_to_the_rows_written_whatever_their_keys(spark, troublesome, tmp_path):
+    keys = F.lit(["", "007", "7", "_a", "A", "a", "a/b=%c", "~", "é" * 100, "__HIVE_DEFAULT_PARTITION__"])
+    named = {"pitcher_key": keys[F.col("n") % 10], "season": F.col("n") % 4 - 1, "src_row": F.col("n")}
+    logs = troublesome.withColumns(named | {"game_date": F.to_date("at")})
+    write_logs(logs, str(tmp_path))
+    assert_same_rows(read_logs(spark, str(tmp_path), logs.schema), logs)
 
 
 def test_a_csv_with_other_columns_is_refused(spark, tmp_path):

@@ -14,6 +14,7 @@ from moundcast.plans.modelling import train_model
 from moundcast.queries import streams
 from moundcast.queries.features import featured_games
 from moundcast.sources.tables import Tables
+from moundcast.storage import stages
 from moundcast.storage.keyed_table import KeyedTable
 from moundcast.streaming.board import GameForecasts, OddsBoard, board_updates
 from moundcast.streaming.logs import PageHarvest, PitcherForm
@@ -26,7 +27,7 @@ from tests.support.plain_jobs import OUTING, key_of, newest_page_rows, pick
 @pytest.fixture
 def rough_ride(spark, awkward, tmp_path, monkeypatch):
     """Feed a job shuffled rows in three deliveries. During the second, it fails just after its first write."""
-    feeds, upsert = Tables(spark, str(tmp_path / "feeds")), KeyedTable.upsert
+    feeds = Tables(spark, str(tmp_path / "feeds"))
 
     def deliver(names, number):
         for name in names:
@@ -36,16 +37,20 @@ def rough_ride(spark, awkward, tmp_path, monkeypatch):
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(name, rows[number::3]), folder / f"{number}.parquet")
 
-    def upsert_and_fail(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("made-up failure")
+    def then_fail(write):
+        def write_and_fail(*arguments):
+            write(*arguments)
+            raise RuntimeError("made-up failure")
+
+        return write_and_fail
 
     def ride(job, *names, combine=lambda feed: feed):
         deliver(names, 0)
         job.catch_up(combine(*map(feeds.feed, names)))
         deliver(names, 1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-            patch.setattr(KeyedTable, "upsert", upsert_and_fail)
+            patch.setattr(KeyedTable, "upsert", then_fail(KeyedTable.upsert))
+            patch.setattr(stages, "publish", then_fail(stages.publish))
             job.catch_up(combine(*map(feeds.feed, names)))
         deliver(names, 2)
         return job.catch_up(combine(*map(feeds.feed, names)))
