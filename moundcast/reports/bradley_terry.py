@@ -4,23 +4,34 @@ In the Bradley-Terry model a team of strength a beats one of strength b with pro
 Every team is also credited with one win and one loss against an imaginary opponent of strength 1, which
 keeps the solution finite for unbeaten teams and unique for groups that never meet.
 
-Games are first counted per pairing. A league-season's pairings nearly always fit one task, however many
-games lie behind them; one with too many is solved by joins across the cluster instead.
+Games are first counted per pairing, and the log strengths found by Newton's method with conjugate gradients. A
+league-season's pairings nearly always fit one task, however many games lie behind them. For one with too many,
+the same method runs across the cluster, with the matrix product as a join.
 """
 
+import math
+from functools import partial, reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moundcast.games import LEAGUE_SEASON, TEAM_SEASON, opposing, own, team_sides
-from moundcast.operators.joins import having_key_in, lookup
+from moundcast.operators.joins import broadcast_if_small, lookup
 from moundcast.operators.ordered import block_rows
-from moundcast.operators.tasks import spread_by
-from moundcast.storage.scratch import materialize
+from moundcast.operators.tasks import concurrently, spread_by
+from moundcast.storage.scratch import materialize, materialize_outcome
+
+_MOST_STEPS = 500
+
+# The solution is reached when a step, or every team's surplus of wins relative to the most wins, is this small.
+_SMALLEST_STEP = 1e-10
+_SMALLEST_SURPLUS = 1e-13
+
+# Conjugate gradients stop when the squared residual has shrunk by this factor.
+_RESIDUAL_SHARE = 1e-12
 
-_TOLERANCE = 1e-10
-_MOST_PASSES = 10_000
 _STRENGTHS = "league_id bigint, season int, team string, games bigint, wins bigint, strength double"
 
 
@@ -39,7 +50,7 @@ def _newton_step(
     step, residual, direction = np.zeros_like(surplus), surplus, surplus / diagonal
     progress = start = residual @ direction
     for _ in range(2 * len(surplus)):
-        if progress <= 1e-12 * start:
+        if progress <= _RESIDUAL_SHARE * start:
             break
         response = diagonal * direction - np.bincount(team, links * direction[opponent])
         length = progress / (direction @ response)
@@ -54,15 +65,17 @@ def _solve_league(pairings: pd.DataFrame) -> pd.DataFrame:
     team, names = pd.factorize(pairings["team"], sort=True)
     opponent, games = names.get_indexer(pairings["opponent"]), pairings["games"].to_numpy()
     wins, skill = np.bincount(team, pairings["wins"]), np.zeros(len(names))
-    for _ in range(_MOST_PASSES):
+    for _ in range(_MOST_STEPS):
         chance, imaginary = (0.5 + 0.5 * np.tanh(lead / 2) for lead in (skill[team] - skill[opponent], skill))
         surplus = wins + 1 - np.bincount(team, games * chance) - 2 * imaginary
         step = _newton_step(team, opponent, games * chance * (1 - chance), 2 * imaginary * (1 - imaginary), surplus)
         reach = max(np.abs(step).max(), np.abs(step[team] - step[opponent]).max())
-        if reach < _TOLERANCE or np.abs(surplus).max() < 1e-14 * (wins.max() + 1):
+        if reach < _SMALLEST_STEP or np.abs(surplus).max() < _SMALLEST_SURPLUS * (wins.max() + 1):
             break
         # Shortened like this, a step always raises the likelihood, and near the solution it is a full step.
         skill += step * np.log1p(reach) / reach
+    else:
+        raise ArithmeticError(f"Strengths did not settle in {_MOST_STEPS} steps")
     league = {name: pairings[name].iloc[0] for name in LEAGUE_SEASON}
     totals = {"games": np.bincount(team, games).astype("int64"), "wins": wins.astype("int64")}
     return pd.DataFrame({**league, "team": names, **totals, "strength": np.exp(skill)})
@@ -72,30 +85,63 @@ def _solve_in_tasks(pairings: DataFrame) -> DataFrame:
     return spread_by(pairings, *LEAGUE_SEASON).groupBy(*LEAGUE_SEASON).applyInPandas(_solve_league, _STRENGTHS)
 
 
-def _solve_by_joins(pairings: DataFrame) -> DataFrame:
-    """A fixed-point iteration over stored pairings in which no task sees a whole league.
+def _chance(lead: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(lead / 2)
 
-    Each pass moves every team halfway to the strength that would explain its record against its
-    opponents' present strengths (Newman, "Efficient Computation of Rankings from Pairwise Comparisons",
-    2023). It also rescales the league as a whole, which only the imaginary games hold in place.
+
+def _newton_step_by_joins(pairings: DataFrame, teams: DataFrame, size: int) -> DataFrame:
+    """Add ``surplus`` and ``step`` to the ``size`` teams of one league, as ``_newton_step`` would.
+
+    The iteration is arranged as by Chronopoulos and Gear (1989), so that each pass stores only one table.
     """
-    strength, rival, wins = F.col("strength"), F.col("rival"), F.col("wins")
-    imaginary = 1 / (strength + 1)
-    credit = imaginary + F.sum(wins * rival / (strength + rival))
-    debit = imaginary + F.sum((F.col("games") - wins) / (strength + rival))
-    halfway = F.sqrt(strength * credit / debit)
-    teams = pairings.select(*TEAM_SEASON).distinct().withColumn("strength", F.lit(1.0))
-    for _ in range(_MOST_PASSES):
-        current = teams.select(*TEAM_SEASON, "strength")
-        rivals = current.toDF(*LEAGUE_SEASON, "opponent", "rival")
-        meetings = lookup(lookup(pairings, rivals, [*LEAGUE_SEASON, "opponent"]), current, TEAM_SEASON)
-        moved = meetings.groupBy(*TEAM_SEASON, "strength").agg(F.sum("games"), F.sum(wins), halfway)
-        moved = materialize(moved.toDF(*TEAM_SEASON, "previous", "games", "wins", "strength"))
-        scales = moved.groupBy(*LEAGUE_SEASON).agg((F.sum(imaginary) / F.sum(1 - imaginary)).alias("scale"))
-        teams = lookup(moved, scales, LEAGUE_SEASON).withColumn("strength", strength * F.col("scale"))
-        if teams.where(F.abs(F.log(strength / F.col("previous"))) > _TOLERANCE).isEmpty():
-            return teams.select(*TEAM_SEASON, "games", "wins", "strength")
-    raise ArithmeticError(f"Strengths did not settle in {_MOST_PASSES} passes")
+
+    def beside(rows: DataFrame, values: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.join(broadcast_if_small(values.toDF(key, name), size), key)
+
+    skill, games, diagonal, residual = map(F.col, ("skill", "games", "diagonal", "residual"))
+    skills, chance, imaginary = teams.select("team", "skill"), _chance(skill - F.col("rival")), _chance(skill)
+    meetings = beside(beside(pairings, skills, "opponent", "rival"), skills, "team", "skill")
+    meetings = materialize(meetings.withColumns({"expected": games * chance, "link": games * chance * (1 - chance)}))
+    surplus = F.col("wins") + 1 - F.col("expected") - 2 * imaginary
+    sums = meetings.groupBy("team").agg(F.sum("expected").alias("expected"), F.sum("link").alias("links"))
+    state = teams.join(sums, "team").withColumns(
+        {"surplus": surplus, "residual": surplus, "diagonal": F.col("links") + 2 * imaginary * (1 - imaginary)}
+        | dict.fromkeys(("step", "direction", "response"), F.lit(0.0))
+    )
+    scaled, product = residual / diagonal, residual - F.col("pull")
+    state, start, previous, length = materialize(state), None, math.inf, 1.0
+    for _ in range(2 * size):
+        pulled = beside(meetings, state.select("team", scaled), "opponent", "scaled")
+        pulls = pulled.groupBy("team").agg(F.sum(F.col("link") * F.col("scaled")))
+        state = materialize(beside(state.drop("pull"), pulls, "team", "pull"))
+        progress, curvature = state.agg(F.sum(scaled * residual), F.sum(scaled * product)).first()
+        start = start or progress
+        if progress <= _RESIDUAL_SHARE * start:
+            break
+        kept = progress / previous
+        previous, length = progress, progress / (curvature - kept * progress / length)
+        direction, response = scaled + kept * F.col("direction"), product + kept * F.col("response")
+        moved = {"step": F.col("step") + length * direction, "residual": residual - length * response}
+        state = state.withColumns({"direction": direction, "response": response} | moved)
+    return state.select(*teams.columns, "surplus", "step")
+
+
+def _solve_by_joins(all_pairings: DataFrame, league: Row) -> DataFrame:
+    """``_solve_league`` for a league-season of which no task sees all pairings."""
+    pairings = materialize(all_pairings.where((F.col("league_id") == league[0]) & (F.col("season") == league[1])))
+    totals = pairings.groupBy(*TEAM_SEASON).agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+    teams = materialize(totals.withColumn("skill", F.lit(0.0)))
+    newton_step = partial(_newton_step_by_joins, pairings.select("team", "opponent", "games"), size=teams.count())
+    for _ in range(_MOST_STEPS):
+        stepped = materialize_outcome(pairings.sparkSession, partial(newton_step, teams))
+        extremes = F.min("step"), F.max("step"), F.max(F.abs("surplus")) / (F.max("wins") + 1)
+        lowest, highest, surplus = stepped.agg(*extremes).first()
+        reach = max(highest, 0) - min(lowest, 0)
+        if reach < _SMALLEST_STEP or surplus < _SMALLEST_SURPLUS:
+            return teams.select(*TEAM_SEASON, "games", "wins", F.exp("skill").alias("strength"))
+        skill = F.col("skill") + F.col("step") * (math.log1p(reach) / reach)
+        teams = stepped.withColumn("skill", skill).drop("surplus", "step")
+    raise ArithmeticError(f"Strengths did not settle in {_MOST_STEPS} steps")
 
 
 def adjusted_strengths(games: DataFrame, most_pairings: int | None = None) -> DataFrame:
@@ -103,7 +149,8 @@ def adjusted_strengths(games: DataFrame, most_pairings: int | None = None) -> Da
     pairings = materialize(_pairings(games))
     sizes = pairings.groupBy(*LEAGUE_SEASON).count()
     oversized = sizes.where(F.col("count") > (most_pairings or 20 * block_rows(games.sparkSession)))
-    if oversized.isEmpty():
+    if not (leagues := oversized.collect()):
         return _solve_in_tasks(pairings)
-    large = materialize(having_key_in(pairings, oversized, LEAGUE_SEASON))
-    return _solve_in_tasks(lookup(pairings, oversized, LEAGUE_SEASON, "left_anti")).unionByName(_solve_by_joins(large))
+    large = concurrently(games.sparkSession, partial(_solve_by_joins, pairings), leagues)
+    small = _solve_in_tasks(lookup(pairings, oversized, LEAGUE_SEASON, "left_anti"))
+    return reduce(DataFrame.unionByName, large, small)

@@ -134,9 +134,15 @@ def test_unbeaten_teams_and_separate_groups_get_finite_strengths(spark):
     assert_most_likely(adjusted_strengths(games), as_dicts(games))
 
 
-def test_a_league_with_too_many_pairings_for_one_task_is_solved_by_joins(spark):
-    random = Random(6)
-    pairs = [(1, *random.sample("ABCDEFGH", 2)) for _ in range(200)] + [(2, "A", "B")]
-    rows = [(n, league, 2025, None, home, away, 1, 0) for n, (league, home, away) in enumerate(pairs)]
+def test_joins_solve_a_large_league_with_an_unbeaten_team_and_separate_groups(spark):
+    wins = [("A", "B")] * 4000 + [("B", "C")] * 2500 + [("C", "B")] * 1500 + [("X", "Y")] * 3000 + [("Y", "X")] * 1000
+    rows = [(n, 1, 2025, None, *pair, 1, 0) for n, pair in enumerate(wins)] + [(-1, 2, 2025, None, "A", "B", 1, 0)]
     games = frame(spark, RESULTS, rows)
-    assert_most_likely(adjusted_strengths(games, most_pairings=10), as_dicts(games))
+    assert_most_likely(adjusted_strengths(games, most_pairings=2), as_dicts(games))
+
+
+@pytest.mark.parametrize("most_pairings", [1, 100])
+def test_strengths_that_have_not_settled_are_an_error(spark, monkeypatch, most_pairings):
+    monkeypatch.setattr("moundcast.reports.bradley_terry._MOST_STEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        adjusted_strengths(frame(spark, RESULTS, [(1, 1, 2025, None, "A", "B", 1, 0)]), most_pairings).collect()
