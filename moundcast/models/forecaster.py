@@ -1,6 +1,9 @@
 """Fitting, applying and storing a model of home wins."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -8,13 +11,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundcast.games import GAME_KEY
+from moundcast.games import GAME_KEY, moment
 from moundcast.models.encoding import Encoder, categories
 from moundcast.models.learners import Learner
 from moundcast.operators.tasks import concurrently
-from moundcast.storage.scratch import checkpoint
+from moundcast.storage.journal import Journal
 
+# A training pass over fewer rows than this takes less time than scheduling its task.
+_FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 500_000
+_USUAL_TASKS = 32
+
+# Each estimator that is being fitted keeps a binned copy of all rows on the executors.
+_ESTIMATORS_AT_ONCE = 2
 
 
 def pick(score: Column) -> Column:
@@ -27,11 +36,10 @@ def in_split(games: DataFrame, split: str) -> DataFrame:
     return games.where(F.col("split") == split)
 
 
-def training_tasks(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """How many tasks each of a fit's many passes should have: no more than repay their overhead."""
-    cores = spark.sparkContext.defaultParallelism
-    full_waves = math.ceil(rows / (cores * _MOST_ROWS_PER_TASK))
-    return max(2, min(math.ceil(rows / rows_per_task), cores * full_waves))
+def training_tasks(rows: int) -> int:
+    """How many tasks each of a fit's many passes has. Trees draw their samples by task, so no cluster has a say."""
+    worthwhile = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), _USUAL_TASKS)
+    return max(2, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -48,18 +56,8 @@ class Forecaster:
     @classmethod
     def fit(cls, learner: Learner, encoder: Encoder, games: DataFrame) -> "Forecaster":
         """Fit on a stored table of games labelled ``home_win``. The order of its rows plays no role."""
-        spark = games.sparkSession
-        count, home_wins = games.agg(F.count("*"), F.count_if(F.col("home_win") == 1)).first()
-        if home_wins in (0, count):
-            return cls(encoder, PipelineModel([]))
-        tasks = training_tasks(spark, count, learner.rows_per_task)
-        ordered = encoder.encode(games).repartition(tasks, *GAME_KEY).sortWithinPartitions(*GAME_KEY)
-        label = F.col("home_win").cast("double").alias("label", metadata=categories(2))
-        examples = checkpoint(ordered.select(label, "features"))
-        models = concurrently(spark, lambda estimator: estimator.fit(examples), learner.estimators(count))
-        for index, model in enumerate(models):
-            model.setProbabilityCol(f"_chances_{index}").setPredictionCol("").setRawPredictionCol("")
-        return cls(encoder, PipelineModel(models))
+        with training_set(encoder, games) as examples:
+            return examples.fit(learner)
 
     @property
     def is_fitted(self) -> bool:
@@ -79,14 +77,54 @@ class Forecaster:
         return self.score(games).where(F.lit(self.is_fitted))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the models, the team lists and the input order. A saved model is never overwritten."""
-        self.models.save(f"{folder}/models")
-        self.encoder.save(spark, f"{folder}/encoder")
+        """Store the models, the team lists and the input order. A saved model is never overwritten.
+
+        It counts only once all of it is written, so a save that was stopped can be made again.
+        """
+        record, attempt = Journal(spark, f"{folder}/saved"), f"attempt-{uuid.uuid4().hex}"
+        if record.last():
+            raise FileExistsError(f"{folder} already holds a model")
+        self.models.save(f"{folder}/{attempt}/models")
+        self.encoder.save(spark, f"{folder}/{attempt}/encoder")
+        record.append({"attempt": attempt})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """The forecaster that ``save`` stored, ready to score without fitting."""
-        return cls(Encoder.load(spark, f"{folder}/encoder"), PipelineModel.load(f"{folder}/models"))
+        if (record := Journal(spark, f"{folder}/saved").last()) is None:
+            raise FileNotFoundError(f"{folder} holds no finished model")
+        saved = f"{folder}/{record['attempt']}"
+        return cls(Encoder.load(spark, f"{saved}/encoder"), PipelineModel.load(f"{saved}/models"))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoded games in a fixed order, which any number of fits can share."""
+
+    encoder: Encoder
+    examples: DataFrame
+
+    def fit(self, learner: Learner, before: str | None = None) -> Forecaster:
+        """Fit on all games, or on those that start before a date."""
+        examples = self.examples.where(F.col("date_start") < moment(before)) if before else self.examples
+        count, home_wins = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        estimators = [] if home_wins in (0, count) else learner.estimators(count)
+        models = concurrently(examples.sparkSession, lambda one: one.fit(examples), estimators, _ESTIMATORS_AT_ONCE)
+        for index, model in enumerate(models):
+            model.setProbabilityCol(f"_chances_{index}").setPredictionCol("").setRawPredictionCol("")
+        return Forecaster(self.encoder, PipelineModel(models))
+
+
+@contextmanager
+def training_set(encoder: Encoder, games: DataFrame) -> Iterator[TrainingSet]:
+    """Encode a stored table of games once, for the fits within the block. Lost parts are made again from it."""
+    ordered = encoder.encode(games).repartition(training_tasks(games.count()), *GAME_KEY)
+    label = F.col("home_win").cast("double").alias("label", metadata=categories(2))
+    examples = ordered.sortWithinPartitions(*GAME_KEY).select(label, "features", "date_start").persist()
+    try:
+        yield TrainingSet(encoder, examples)
+    finally:
+        examples.unpersist()
 
 
 def fit_on_train(learner: Learner, games: DataFrame) -> Forecaster:

@@ -1,6 +1,6 @@
 """The three classifiers, as settings that become Spark ML estimators."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator
@@ -15,8 +15,7 @@ _FEWEST_TREES_PER_GROVE = 25
 class Learner(Protocol):
     """Settings for one kind of model."""
 
-    # A training pass over fewer rows than this takes less time than scheduling its task.
-    rows_per_task: ClassVar[int]
+    name: ClassVar[str]
 
     def estimators(self, games: int) -> list[Estimator]:
         """What to fit on ``games`` training rows. The model's score is the mean of their probabilities."""
@@ -26,7 +25,7 @@ class Learner(Protocol):
 class Logistic:
     """Minimises the summed log loss plus ``penalty`` times half the sum of the squared, unscaled weights."""
 
-    rows_per_task: ClassVar[int] = 25_000
+    name: ClassVar[str] = "logistic_regression"
     penalty: float = 1.0
     max_iterations: int = 2000
 
@@ -41,11 +40,11 @@ class Logistic:
 class Forest:
     """Trees grown on bootstrap samples, which never split a node of fewer than ``min_split`` rows.
 
-    The trees are independent, so they are grown as several equal groves side by side. One large Spark
+    The trees are independent, so they are grown as equal groves, a few at a time. One large Spark
     forest would leave the cluster idle while a single thread keeps the books on all its nodes.
     """
 
-    rows_per_task: ClassVar[int] = 30_000
+    name: ClassVar[str] = "random_forest"
     trees: int = 400
     max_depth: int = 12
     min_split: int = 20
@@ -73,7 +72,7 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees under log loss, each on a share of the rows and of the inputs."""
 
-    rows_per_task: ClassVar[int] = 15_000
+    name: ClassVar[str] = "gradient_boosting"
     rounds: int = 300
     max_depth: int = 5
     learning_rate: float = 0.05
@@ -94,4 +93,19 @@ class Boosting:
         ]
 
 
-STANDARD_LEARNERS = {"logistic_regression": Logistic(), "random_forest": Forest(), "gradient_boosting": Boosting()}
+STANDARD_LEARNERS = {learner.name: learner for learner in (Logistic(), Forest(), Boosting())}
+
+# The settings that a user usually changes, and what each learner calls them.
+_SETTINGS = {
+    Logistic.name: {"iterations": "max_iterations"},
+    Forest.name: {"trees": "trees", "depth": "max_depth"},
+    Boosting.name: {"iterations": "rounds", "trees": "rounds", "depth": "max_depth", "rate": "learning_rate"},
+}
+
+
+def configured(name: str, **settings: float | None) -> Learner:
+    """The standard learner ``name``, with any of ``iterations``, ``trees``, ``depth`` and ``rate`` changed."""
+    given = {setting: value for setting, value in settings.items() if value is not None}
+    if foreign := sorted(given.keys() - _SETTINGS[name].keys()):
+        raise ValueError(f"{name} has no setting {', '.join(foreign)}")
+    return replace(STANDARD_LEARNERS[name], **{_SETTINGS[name][setting]: value for setting, value in given.items()})

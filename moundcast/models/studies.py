@@ -6,8 +6,7 @@ windows without a partition run over finished figures: a row per month, setting
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +20,7 @@ from moundcast.games import GAME_KEY, SIDES, moment
 from moundcast.models.baselines import market_scores
 from moundcast.models.encoding import PITCHER_INPUTS, RECENT_INPUTS, SEASON_INPUTS, Encoder
 from moundcast.models.evaluation import labelled, model_scorecard, scorecard, split_sizes, stack_predictions
-from moundcast.models.forecaster import Forecaster, fit_on_train, in_split
+from moundcast.models.forecaster import Forecaster, fit_on_train, in_split, training_set
 from moundcast.models.learners import SEED, Forest, Learner, Logistic
 from moundcast.operators import roc
 from moundcast.operators.joins import lookup
@@ -31,6 +30,8 @@ from moundcast.storage.scratch import materialize
 
 VALIDATE_FROM = "2025-08-01"
 
+_FORESTS_AT_ONCE = 2
+
 
 def walk_forward(games: DataFrame, learner: Learner = Logistic()) -> DataFrame:
     """Score every month with a model fitted on all earlier games, and set the market's figures beside it."""
@@ -45,12 +46,13 @@ def walk_forward(games: DataFrame, learner: Learner = Logistic()) -> DataFrame:
         .select("month", "train_games", "test_games")
     )
 
-    def score_month(month: date) -> DataFrame:
-        start = moment(month.isoformat())
-        forecaster = Forecaster.fit(learner, encoder, games.where(F.col("date_start") < start))
-        return stack_predictions({"model": forecaster.score(games.where(F.col("month") == start))}, "month")
-
-    scored = concurrently(games.sparkSession, score_month, [row.month for row in months.collect()])
+    starts = [row.month.isoformat() for row in months.collect()]
+    with training_set(encoder, games) as examples:
+        fitted = concurrently(games.sparkSession, partial(examples.fit, learner), starts)
+    scored = [
+        stack_predictions({"model": forecaster.score(games.where(F.col("month") == moment(start)))}, "month")
+        for forecaster, start in zip(fitted, starts)
+    ]
     market = stack_predictions({"market": market_scores(games)}, "month")
     figures = scorecard(materialize(reduce(DataFrame.unionByName, scored, market)), ["month", "model"])
     side_by_side = [
@@ -122,12 +124,14 @@ def tune_forest(
     settings, parts = ["max_depth", "min_split"], ["fit", "validation"]
     grid = [dict(zip(settings, values)) for values in product(depths, min_splits)]
 
-    def score_with(choice: dict[str, int]) -> DataFrame:
-        forecaster = Forecaster.fit(replace(forest, **choice), encoder, train.where(F.col("part") == "fit"))
-        scored = labelled(forecaster.forecast(train), "part")
-        return scored.withColumns({name: F.lit(choice[name]) for name in settings})
-
-    predictions = reduce(DataFrame.unionByName, concurrently(games.sparkSession, score_with, grid))
+    with training_set(encoder, train.where(F.col("part") == "fit")) as examples:
+        forests = [replace(forest, **choice) for choice in grid]
+        fitted = concurrently(games.sparkSession, examples.fit, forests, _FORESTS_AT_ONCE)
+    scored = [
+        labelled(forecaster.forecast(train), "part").withColumns({name: F.lit(choice[name]) for name in settings})
+        for forecaster, choice in zip(fitted, grid)
+    ]
+    predictions = reduce(DataFrame.unionByName, scored)
     areas = [F.max(F.when(F.col("part") == name, F.col("auc"))).alias(f"{name}_auc") for name in parts]
     figures = roc.auc_by(predictions, [*settings, "part"]).groupBy(*settings).agg(*areas)
     choices = F.array(*[F.struct(*[F.lit(choice[name]).alias(name) for name in settings]) for choice in grid])

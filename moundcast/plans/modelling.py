@@ -1,7 +1,6 @@
 """Training, comparing and using models. ``features`` is a labelled feature table, as ``publish_features`` gives."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from moundcast.games import GAME_KEY, TEST_FROM, time_split, upcoming_games
 from moundcast.models.baselines import market_scores, random_scores
 from moundcast.models.encoding import PITCHER_INPUTS, Encoder
 from moundcast.models.evaluation import comparison, even_curves, stack_predictions
-from moundcast.models.forecaster import Forecaster, in_split, predict_test_games
+from moundcast.models.forecaster import Forecaster, in_split, predict_test_games, training_set
 from moundcast.models.learners import STANDARD_LEARNERS, Forest, Learner, Logistic
 from moundcast.operators.tasks import concurrently
 from moundcast.reports.betting import betting_summary, value_bets
@@ -36,7 +35,8 @@ def contest(
 ) -> DataFrame:
     """Fit ``learners`` side by side, and stack their test predictions with those of the ``baselines``."""
     train, test = in_split(games, "train"), in_split(games, "test")
-    fitted = concurrently(games.sparkSession, partial(Forecaster.fit, encoder=encoder, games=train), learners.values())
+    with training_set(encoder, train) as examples:
+        fitted = concurrently(games.sparkSession, examples.fit, learners.values())
     scorers = {name: forecaster.score for name, forecaster in zip(learners, fitted)} | dict(baselines)
     ids = [name for name in _ROW_IDS if name in games.columns]
     return stack_predictions({name: score(test) for name, score in scorers.items()}, *ids, *GAME_KEY)
