@@ -17,6 +17,10 @@ TARGETS = 6
 STATE = 12
 _SHAPES = ((INPUTS + 1, STATE), (INPUTS + 1, STATE), (STATE + 1, TARGETS))
 
+# What one block of a career hands to the next: the state, then its derivatives by the gate's and the proposal's
+# weights. Each unit of the state depends only on its own column of those, so this is all that the past contributes.
+EDGE = (1 + 2 * (INPUTS + 1), STATE)
+
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the gate, proposal and readout matrices, each with its bias as the last row."""
@@ -38,39 +42,85 @@ def _with_bias(values: np.ndarray) -> np.ndarray:
     return np.column_stack([values, np.ones(len(values))])
 
 
+def _recur(factors: np.ndarray, addends: np.ndarray, longest: int) -> np.ndarray:
+    """``value = factor * previous value + addend`` down the rows, by doubling. A factor of 0 starts afresh."""
+    factors, values, reach = factors.copy(), addends.copy(), 1
+    while reach < longest:
+        values[reach:] += factors[reach:] * values[:-reach]
+        factors[reach:] = factors[reach:] * factors[:-reach]
+        reach *= 2
+    return values
+
+
 class Pass:
-    """The cell run over many careers at once. ``outings`` holds them end to end, ``lengths`` their sizes."""
+    """The cell run over many blocks at once. ``outings`` holds them end to end, with NaN for what is unknown.
 
-    def __init__(self, weights: np.ndarray, outings: np.ndarray, lengths: np.ndarray) -> None:
+    ``lengths`` are the blocks' sizes and ``edges`` what each starts from, all 0 at the beginning of a career.
+    """
+
+    def __init__(self, weights: np.ndarray, outings: np.ndarray, lengths: np.ndarray, edges: np.ndarray) -> None:
         gate, proposal, self.readout = _layers(weights)
-        starts = np.cumsum(lengths) - lengths
-        self.outings = outings
-        self.later_steps = [starts[lengths > step] + step for step in range(1, lengths.max(initial=0))]
-        self.inputs = _with_bias((outings - _TYPICAL) / _SPREAD)
+        self.outings, self.edges, self.longest = outings, edges, lengths.max()
+        self.starts, self.ends = np.cumsum(lengths) - lengths, np.cumsum(lengths) - 1
+        self.inputs = _with_bias(np.nan_to_num((outings - _TYPICAL) / _SPREAD))
         self.gates = 0.5 + 0.5 * np.tanh(self.inputs @ gate / 2)
         self.proposals = np.tanh(self.inputs @ proposal)
-        self.before = np.zeros_like(self.gates)
-        self.states = self.gates * self.proposals
-        for rows in self.later_steps:
-            self.before[rows] = self.states[rows - 1]
-            self.states[rows] += (1 - self.gates[rows]) * self.before[rows]
+        self.retained, added = 1 - self.gates, self.gates * self.proposals
+        added[self.starts] += self.retained[self.starts] * edges[:, 0]
+        self.retained[self.starts] = 0
+        self.states = _recur(self.retained, added, self.longest)
+        self.before = np.roll(self.states, 1, axis=0)
+        self.before[self.starts] = edges[:, 0]
 
     def outlook(self) -> np.ndarray:
         """After each outing, the log of the expected next figures relative to those of an unknown pitcher."""
         return self.states @ self.readout[:-1]
 
+    def _backward(self, direct: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From a value's direct derivatives by the states, its whole ones by states, gates and proposals."""
+        by_state = _recur(np.roll(self.retained, -1, axis=0)[::-1], direct[::-1], self.longest)[::-1]
+        by_gate = by_state * (self.proposals - self.before) * self.gates * (1 - self.gates)
+        return by_state, by_gate, by_state * self.gates * (1 - self.proposals**2)
+
+    def final_edges(self) -> np.ndarray:
+        """Each block's last state, and its derivatives by the weights as they act within the block."""
+        direct = np.zeros_like(self.states)
+        direct[self.ends] = 1
+        _, by_gate, by_proposal = self._backward(direct)
+        blocks = map(slice, self.starts, self.ends + 1)
+        derivatives = [np.vstack([self.inputs[at].T @ by[at] for by in (by_gate, by_proposal)]) for at in blocks]
+        return np.concatenate([self.states[self.ends, None], derivatives], axis=1)
+
     def loss_and_gradient(self) -> tuple[float, np.ndarray]:
-        """The mean Poisson loss of predicting each outing from the state before it, by backpropagation."""
-        counts = np.maximum(self.outings[:, :TARGETS], 0)
-        exposure = np.column_stack([np.ones(len(counts)), np.tile(counts[:, :1] + 1, TARGETS - 1)])
-        known = _with_bias(self.before)
-        log_rates = known @ self.readout
+        """The summed Poisson loss of predicting each known figure from the state before it, by backpropagation."""
+        figures = self.outings[:, :TARGETS]
+        is_known = ~np.isnan(figures + figures[:, :1])
+        counts = np.where(is_known, np.maximum(figures, 0), 0)
+        exposure = is_known * np.column_stack([np.ones(len(counts)), np.tile(counts[:, :1] + 1, TARGETS - 1)])
+        memory = _with_bias(self.before)
+        log_rates = memory @ self.readout
         expected = exposure * np.exp(log_rates)
-        errors = (expected - counts) / len(counts)
-        by_before, by_state = errors @ self.readout[:-1].T, np.zeros_like(self.states)
-        for rows in reversed(self.later_steps):
-            by_state[rows - 1] = by_before[rows] + (1 - self.gates[rows]) * by_state[rows]
-        by_gate = by_state * (self.proposals - self.before) * self.gates * (1 - self.gates)
-        by_proposal = by_state * self.gates * (1 - self.proposals**2)
-        parts = (self.inputs.T @ by_gate, self.inputs.T @ by_proposal, known.T @ errors)
-        return (expected - counts * log_rates).sum() / len(counts), np.concatenate([part.ravel() for part in parts])
+        by_before = (expected - counts) @ self.readout[:-1].T
+        direct = np.roll(by_before, -1, axis=0)
+        direct[self.ends] = 0
+        by_state, by_gate, by_proposal = self._backward(direct)
+        by_first_state = (by_before + (1 - self.gates) * by_state)[self.starts]
+        cell = np.vstack([self.inputs.T @ by_gate, self.inputs.T @ by_proposal])
+        cell += (self.edges[:, 1:] * by_first_state[:, None]).sum(axis=0)
+        return (expected - counts * log_rates).sum(), np.append(cell, memory.T @ (expected - counts))
+
+
+def transfers(weights: np.ndarray, outings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each block, the edge that it hands on from the state 0, and what each unit of first state adds to that."""
+    starts = (np.full((len(lengths), *EDGE), state) for state in (0.0, 1.0))
+    from_zero, from_one = (Pass(weights, outings, lengths, edges).final_edges() for edges in starts)
+    return np.stack([from_zero, from_one - from_zero], axis=1)
+
+
+def chain_edges(through: np.ndarray) -> np.ndarray:
+    """The edge that each block of a career starts from, given the ``transfers`` of its blocks in order."""
+    edges = np.zeros((len(through), *EDGE))
+    for (constant, slope), entering, leaving in zip(through, edges, edges[1:]):
+        leaving[:] = constant + slope * entering[0]
+        leaving[1:] += slope[0] * entering[1:]
+    return edges

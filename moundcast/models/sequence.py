@@ -3,9 +3,9 @@
 A small recurrent cell learns to predict every outing from the ones before it, across seasons. What it
 expects of the two starters then feeds a logistic regression.
 
-Training is data-parallel: in each epoch every task improves the weights on its own careers, and Spark
-averages the results. A day's outings are merged into one step, so even the log that collects all
-unattributed outings is no longer than the calendar.
+Every outing is a step. A career too long for one task is cut into blocks, which are joined exactly because the
+cell is linear in its state. A hash of the pitcher fixes the mini-batches, the tasks' gradients are summed, and all
+take one shared step, so the model does not depend on the number of tasks.
 """
 
 from collections.abc import Iterator
@@ -13,85 +13,134 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundcast.features.pitchers import MEASURES, with_outs
+from moundcast.features.pitchers import MEASURES, OUTING_ORDER
 from moundcast.features.starters import feature_name, with_latest_form
+from moundcast.functions.numbers import finite
+from moundcast.functions.pitching import innings_to_outs
 from moundcast.games import SIDES, TEST_FROM, moment
 from moundcast.models.encoding import Encoder
-from moundcast.models.forecaster import Forecaster, in_split, training_tasks
+from moundcast.models.forecaster import Forecaster, in_split
 from moundcast.models.learners import SEED, Logistic
-from moundcast.models.recurrent import INPUTS, TARGETS, Pass, initial_weights
-from moundcast.operators.tasks import map_batches
-from moundcast.storage.scratch import checkpoint, materialize
+from moundcast.models.recurrent import EDGE, INPUTS, TARGETS, Pass, chain_edges, initial_weights, transfers
+from moundcast.operators.joins import broadcast_if_small, lookup
+from moundcast.operators.ordered import OrderedGroups, block_rows
+from moundcast.operators.tasks import map_batches, spread_by
+from moundcast.storage.scratch import materialize, scratch_scope
 
 OUTLOOK = tuple(f"{measure}_outlook" for measure in MEASURES[:TARGETS])
 
-_CAREERS_PER_UPDATE = 64
-_STEPS_PER_TASK = 30_000
-_LEARNING_RATE = 0.02
+_BLOCK = ["pitcher_key", "block"]
+_MINI_BATCHES = 4
+_LEARNING_RATE = 0.04
 
+# Sums differ in their last bits with their order. Rounding the weights keeps that out of the scores.
+_WEIGHT_DECIMALS = 7
 
-def daily_steps(logs: DataFrame) -> DataFrame:
-    """One ``step`` per pitcher and day: the mean figures of that day's outings, and the rest before them."""
-    means = [F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in MEASURES]
-    days = with_outs(logs).groupBy("pitcher_key", "game_date").agg(*means)
-    rest = F.datediff("game_date", F.lag("game_date").over(Window.partitionBy("pitcher_key").orderBy("game_date")))
-    step = F.array(*MEASURES, F.log1p(F.coalesce(rest, F.lit(0))))
-    return days.select("pitcher_key", "game_date", step.alias("step"))
 
+def career_blocks(logs: DataFrame) -> DataFrame:
+    """One row per ``block`` of a pitcher's consecutive outings, with the ``game_date`` and the ``step`` of each."""
+    outs = F.when(finite(F.col("ip")).isNotNull(), innings_to_outs(F.col("ip")))
+    outings = logs.withColumn("outs", outs).select("pitcher_key", *OUTING_ORDER, *MEASURES)
+    careers = OrderedGroups.balanced(logs, ["pitcher_key"], OUTING_ORDER)
+    numbered = careers.accumulate(outings, recall=F.struct("game_date"), depth=1)
+    rest = F.log1p(F.coalesce(F.datediff("game_date", "previous_1.game_date"), F.lit(0)))
+    step = F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in MEASURES], rest).alias("step")
+    blocked = numbered.withColumn("block", F.floor((F.col("position") - 1) / block_rows(logs.sparkSession)))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "game_date", step))).alias("outings")
+    blocks = spread_by(blocked, *_BLOCK).groupBy(*_BLOCK).agg(in_order)
+    return blocks.select(*_BLOCK, "outings.game_date", "outings.step")
 
-def _careers(steps: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("game_date", "step")))
-    return steps.groupBy("pitcher_key").agg(in_order.alias("days")).select("pitcher_key", "days.game_date", "days.step")
 
+def _outings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch["step"].flatten().flatten().to_numpy().reshape(-1, INPUTS), batch["step"].value_lengths().to_numpy()
 
-def _run(weights: np.ndarray, careers: pa.ListArray) -> Pass:
-    return Pass(weights, careers.flatten().flatten().to_numpy().reshape(-1, INPUTS), careers.value_lengths().to_numpy())
 
+def _as_lists(values: np.ndarray) -> pa.Array:
+    return pa.array(list(values.reshape(len(values), -1)), pa.list_(pa.float64()))
+
+
+def _with_edges(blocks: DataFrame, long_careers: DataFrame | None, weights: np.ndarray) -> DataFrame:
+    """Add the ``edge`` that each block of ``long_careers`` starts from. It is null for a career of one block."""
+    if long_careers is None:
+        return blocks.withColumn("edge", F.lit(None).cast("array<double>"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(_BLOCK).append_column("transfer", _as_lists(transfers(weights, *_outings(batch))))
+
+    def chain(career: pa.Table) -> pa.Table:
+        career = career.sort_by("block")
+        through = career["transfer"].combine_chunks().flatten().to_numpy().reshape(-1, 2, *EDGE)
+        return career.select(_BLOCK).append_column("edge", _as_lists(chain_edges(through)))
+
+    summaries = map_batches(long_careers, summarise, "pitcher_key string, block bigint, transfer array<double>")
+    edges = summaries.groupBy("pitcher_key").applyInArrow(chain, "pitcher_key string, block bigint, edge array<double>")
+    return lookup(blocks, broadcast_if_small(edges, long_careers.count() * EDGE[0]), _BLOCK)
 
-def _improve(weights: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One epoch of Adam over a task's careers; yields the weights with the number of updates behind them."""
-    weights, mean, square, updates = weights.copy(), 0.0, 0.0, 0
-    for batch in batches:
-        for start in range(0, len(batch), _CAREERS_PER_UPDATE):
-            _, gradient = _run(weights, batch["step"].slice(start, _CAREERS_PER_UPDATE)).loss_and_gradient()
-            updates += 1
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-            weights -= rate * mean / (1 - 0.9**updates) / (np.sqrt(square / (1 - 0.99**updates)) + 1e-8)
-    yield pa.record_batch({"index": np.arange(len(weights)), "weight": weights, "updates": [updates] * len(weights)})
 
+def _long_careers(blocks: DataFrame) -> DataFrame | None:
+    """The stored blocks of the careers that have several, if there are any."""
+    pitchers = blocks.where("block = 1").select("pitcher_key")
+    return None if pitchers.isEmpty() else materialize(blocks.join(pitchers, "pitcher_key", "left_semi"))
 
-def learn_cell(steps: DataFrame, epochs: int, seed: int = SEED) -> np.ndarray:
-    """Train the cell on a stored table of ``daily_steps``. Only its few hundred weights leave the executors."""
-    weights, count = initial_weights(seed), steps.count()
-    if count == 0:
+
+def _run(weights: np.ndarray, batch: pa.RecordBatch) -> Pass:
+    edges = np.zeros((len(batch), *EDGE))
+    edges[batch["edge"].is_valid().to_numpy(False)] = batch["edge"].flatten().to_numpy().reshape(-1, *EDGE)
+    return Pass(weights, *_outings(batch), edges)
+
+
+def _mean_gradient(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weights) + 1)
+        for run in map(partial(_run, weights), batches):
+            total += np.append(run.loss_and_gradient()[1], len(run.states))
+        yield pa.record_batch({"index": np.arange(len(total)), "total": total})
+
+    by_task = map_batches(blocks.select("step", "edge"), add_up, "index bigint, total double")
+    *gradient, outings = [total for _, total in sorted(by_task.groupBy("index").sum("total").collect())] or [0.0, 0.0]
+    return np.array(gradient) / max(outings, 1)
+
+
+def learn_cell(logs: DataFrame, epochs: int, seed: int = SEED) -> np.ndarray:
+    """Train the cell by Adam on stored logs. Only its few hundred gradients leave the executors."""
+    weights, mean, square, updates = initial_weights(seed), 0.0, 0.0, epochs * _MINI_BATCHES
+    if logs.isEmpty():
         return weights
-    dealt = steps.repartition(training_tasks(steps.sparkSession, count, _STEPS_PER_TASK), "pitcher_key")
-    careers = checkpoint(_careers(dealt).sortWithinPartitions(F.xxhash64("pitcher_key")).select("step"))
-    average = F.sum(F.col("weight") * F.col("updates")) / F.sum("updates")
-    for epoch in range(epochs):
-        improve = partial(_improve, weights, _LEARNING_RATE * (1 - epoch / epochs))
-        improved = map_batches(careers, improve, "index bigint, weight double, updates bigint")
-        weights = np.array([weight for _, weight in sorted(improved.groupBy("index").agg(average).collect())])
-    return weights
+    with scratch_scope():
+        blocks = materialize(career_blocks(logs).drop("game_date"))
+        long_careers = _long_careers(blocks)
+        for update in range(updates):
+            in_batch = F.pmod(F.xxhash64("pitcher_key"), F.lit(_MINI_BATCHES)) == update % _MINI_BATCHES
+            batch = _with_edges(blocks.where(in_batch), long_careers and long_careers.where(in_batch), weights)
+            gradient = _mean_gradient(batch, weights)
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+            direction = mean / (1 - 0.9 ** (update + 1)) / (np.sqrt(square / (1 - 0.99 ** (update + 1))) + 1e-8)
+            weights = weights - _LEARNING_RATE * (1 - update / updates) * direction
+    return weights.round(_WEIGHT_DECIMALS)
 
 
 def _look_ahead(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outlook after the last outing of each day of each block."""
     for batch in batches:
-        keys = batch["pitcher_key"].take(batch["game_date"].value_parent_indices())
-        outlook = dict(zip(OUTLOOK, _run(weights, batch["step"]).outlook().T))
-        yield pa.record_batch({"pitcher_key": keys, "game_date": batch["game_date"].flatten(), **outlook})
+        rows, days = batch["game_date"].value_parent_indices().to_numpy(), batch["game_date"].flatten()
+        last = np.append((np.diff(rows) != 0) | (np.diff(days.cast(pa.int32())) != 0), True)
+        outlook = dict(zip(OUTLOOK, _run(weights, batch).outlook()[last].T))
+        owners = {name: batch[name].take(rows[last]) for name in _BLOCK}
+        yield pa.record_batch({**owners, "game_date": days.filter(last), **outlook})
 
 
 def with_outlook(games: DataFrame, logs: DataFrame, cutoff: str = TEST_FROM, epochs: int = 8) -> DataFrame:
     """Add to stored games what a cell trained on the days before ``cutoff`` expects of both starters."""
-    steps = materialize(daily_steps(logs))
-    weights = learn_cell(steps.where(F.col("game_date") < moment(cutoff).cast("date")), epochs)
-    schema = "pitcher_key string, game_date date, " + ", ".join(f"{name} double" for name in OUTLOOK)
-    daily = map_batches(_careers(steps), partial(_look_ahead, weights), schema).withColumn("form", F.struct(*OUTLOOK))
-    return with_latest_form(games, daily, scope=["pitcher_key"])
+    weights = learn_cell(logs.where(F.col("game_date") < moment(cutoff).cast("date")), epochs)
+    blocks = materialize(career_blocks(logs))
+    schema = "pitcher_key string, block bigint, game_date date, " + ", ".join(f"{name} double" for name in OUTLOOK)
+    ends = map_batches(_with_edges(blocks, _long_careers(blocks), weights), partial(_look_ahead, weights), schema)
+    form = F.struct(*[F.max_by(name, "block").cast("float").cast("double").alias(name) for name in OUTLOOK])
+    return with_latest_form(games, ends.groupBy("pitcher_key", "game_date").agg(form.alias("form")), ["pitcher_key"])
 
 
 def predict_from_sequences(games: DataFrame, logs: DataFrame, cutoff: str = TEST_FROM, epochs: int = 8) -> DataFrame:
