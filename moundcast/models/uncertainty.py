@@ -1,26 +1,26 @@
 """How far a forecaster's figures can be trusted, and how they move over time."""
 
-from collections.abc import Iterator
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundcast.models.draws import poisson, uniforms
 from moundcast.models.learners import SEED
 from moundcast.operators import roc
 from moundcast.operators.joins import lookup
-from moundcast.operators.tasks import expand_rows, spread_by
+from moundcast.operators.tasks import map_column, spread_by
 from moundcast.storage.scratch import materialize
 
 
-def _resample_cell(
-    resamples: int, seed: int, score: float, label: int, prediction: int, games: int
-) -> Iterator[tuple[float, int, int, list[int]]]:
-    """The true size of a cell of like games, followed by its size in each resample."""
-    generator = np.random.default_rng([seed, int(np.float64(score).view(np.uint64)), label, prediction])
-    yield score, label, prediction, [games, *generator.poisson(games, resamples).tolist()]
+def _resampled_sizes(resamples: int, cells: pa.Array) -> pa.Array:
+    """The true size of each cell of like games, followed by its size in every resample."""
+    keys, games = (column.to_numpy() for column in cells.flatten())
+    sizes = np.column_stack([games, poisson(games, uniforms(keys, np.arange(resamples)))])
+    return pa.ListArray.from_arrays(np.arange(0, sizes.size + 1, resamples + 1, np.int32), sizes.ravel())
 
 
 def bootstrap_intervals(scored: DataFrame, resamples: int = 400, level: float = 0.95, seed: int = SEED) -> DataFrame:
@@ -31,8 +31,9 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 400, level: float =
     number of distinct scores and not on the number of games. Resample 0 is the data itself.
     """
     cells = scored.groupBy(roc.tied_score(F.col("score")).alias("score"), "label", "prediction").count()
-    schema = "score double, label int, prediction int, sizes array<bigint>"
-    drawn = materialize(expand_rows(spread_by(cells, "score"), partial(_resample_cell, resamples, seed), schema))
+    cell = F.struct(F.xxhash64(F.lit(seed), "score", "label", "prediction").alias("key"), "count")
+    resampled = map_column(cell, partial(_resampled_sizes, resamples), "array<bigint>")
+    drawn = materialize(spread_by(cells, "score").withColumn("sizes", resampled))
     drawn = drawn.select("score", "label", "prediction", F.posexplode("sizes").alias("resample", "games"))
 
     label, games = F.col("label"), F.col("games")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundcast.functions.numbers import round_half_up
-from moundcast.operators.joins import lookup
+from moundcast.operators.joins import balanced_lookup, lookup
 from moundcast.operators.ordered import OrderedGroups
+from moundcast.storage.scratch import materialize
 
 # Scores that agree to this many decimals are tied, whatever floating point made of the digits after them.
 SCORE_DECIMALS = 9
@@ -77,13 +78,14 @@ def _steps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def placements(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's ``placement``: the share of its pairs with the other label that are in the right order.
 
-    Its mean over either label is the AUC. Groups that lack a label give no rows.
+    Its mean over either label is the AUC. It is null in groups that lack a label.
     """
     beaten = 1 - (F.col("fp") - F.col("negatives") / 2) / F.col("all_fp")
     beaten_by = (F.col("tp") - F.col("positives") / 2) / F.col("all_tp")
-    shares = _steps(score_counts(scored, keys), keys).select(*keys, "score", F.array(beaten_by, beaten).alias("shares"))
-    placed = lookup(scored.withColumn("score", tied_score(F.col("score"))), shares, [*keys, "score"], "inner")
-    return placed.withColumn("placement", F.get("shares", F.col("label"))).drop("shares")
+    figures = F.array(beaten_by, beaten).alias("shares"), (F.col("positives") + F.col("negatives")).alias("tied")
+    shares = materialize(_steps(score_counts(scored, keys), keys).select(*keys, "score", *figures))
+    placed = balanced_lookup(scored.withColumn("score", tied_score(F.col("score"))), shares, [*keys, "score"], "tied")
+    return placed.withColumn("placement", F.get("shares", F.col("label"))).drop("shares", "tied")
 
 
 def curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

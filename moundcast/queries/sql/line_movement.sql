@@ -1,9 +1,10 @@
--- The first and the last full quote of every finished game that has two or more.
+-- The first and the last full quote of every finished game that has two different ones.
 WITH implied AS (
     SELECT *, CASE WHEN home_ml < 0 THEN -home_ml / (100 - home_ml) ELSE 100 / (home_ml + 100) END AS p_home,
         CASE WHEN away_ml < 0 THEN -away_ml / (100 - away_ml) ELSE 100 / (away_ml + 100) END AS p_away,
         p_home / (p_home + p_away) AS score
-    FROM numeric_odds WHERE home_ml + away_ml IS NOT NULL),
+    FROM numeric_odds WHERE home_ml + away_ml IS NOT NULL
+    QUALIFY src_row = min(src_row) OVER (PARTITION BY league_id, season, date_start, away, home, home_ml, away_ml)),
 games AS (
     SELECT g.src_row, g.season, home_win, list(score ORDER BY o.src_row) AS scores
     FROM final_games g

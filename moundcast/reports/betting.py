@@ -55,9 +55,11 @@ def flat_returns(games: DataFrame) -> DataFrame:
 def line_movement(games: DataFrame, game_quotes: DataFrame) -> DataFrame:
     """Per season, how far the home team's chance moved from a game's first full quote to its last.
 
-    Only games with two or more full quotes count. The two Brier scores say whether the market learned anything.
+    Only games with two different full quotes count, and a quote that is repeated counts where it first stood.
+    The two Brier scores say whether the market learned anything.
     """
-    priced = market_scores(with_numeric_odds(game_quotes).dropna(subset=["home_ml", "away_ml"]))
+    full = with_numeric_odds(game_quotes).dropna(subset=["home_ml", "away_ml"])
+    priced = market_scores(full.groupBy(*GAME_KEY, "home_ml", "away_ml").agg(F.min("odds_row").alias("odds_row")))
     ends = [F.min_by("score", "odds_row").alias("opening"), F.max_by("score", "odds_row").alias("closing")]
     requoted = priced.groupBy(*GAME_KEY).agg(*ends, F.count("*").alias("quotes")).where(F.col("quotes") > 1)
     opening, closing, result = F.col("opening"), F.col("closing"), F.col("home_win")
