@@ -10,9 +10,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from moundcast import queries
-from moundcast.plans import end_to_end, feature_table, games_file, harvest, intake, merges, modelling
+from moundcast.models.learners import STANDARD_LEARNERS, Learner, Logistic, configured
+from moundcast.plans import end_to_end, feature_table, games_file, harvest, intake, merges, model_store, modelling
+from moundcast.plans.season_load import load_season
 from moundcast.session import build_session
 from moundcast.sources.log_folders import read_delivered_logs
+from moundcast.sources.pages import CURRENT_SEASON
 from moundcast.sources.tables import SCHEMAS, Tables
 from moundcast.sources.workbooks import read_workbook_folder
 from moundcast.storage.stages import publish
@@ -25,6 +28,7 @@ JOBS = {
     "check-workbooks": intake.check_workbooks,
     "check-log-files": intake.check_log_files,
     "check-pages": intake.check_pages,
+    "extract-tables": intake.extract_tables,
     "games": games_file.publish_games,
     "games-by-position": games_file.publish_games_by_position,
     "games-from-workbooks": games_file.publish_games_from_workbooks,
@@ -37,11 +41,14 @@ JOBS = {
     "features-from-files": feature_table.publish_features_from_files,
     "store-features": feature_table.store_features,
     "refresh-features": feature_table.refresh_features,
+    "load-season": load_season,
     "compare-models": modelling.compare_with_market,
     "odds-study": modelling.study_odds_as_inputs,
     "value-bets": modelling.place_value_bets,
     "train": modelling.train_model,
     "forecast": modelling.forecast_upcoming,
+    "submit-model": model_store.submit_model,
+    "forecast-from-store": model_store.forecast_from_store,
     "report": end_to_end.report_from_raw_files,
 }
 STREAMS = ("pages", "form", "board", "forecasts", "standings", "accuracy")
@@ -50,13 +57,21 @@ STREAMS = ("pages", "form", "board", "forecasts", "standings", "accuracy")
 _OPTIONS = {
     "output": (str, "folder under which the job writes"),
     "model": (str, "folder of a saved model"),
+    "store": (str, "folder of stored tables or of model versions"),
+    "version": (int, "number of a model version, if not the one in service"),
     "features": (str, "CSV feature table, as the feature jobs publish it"),
     "games_csv": (str, "CSV games file, as games-from-workbooks publishes it"),
     "cutoff": (str, "models learn only from games before this date"),
     "since": (str, "log rows loaded from this moment on are new"),
-    "season": (int, "year of the season"),
+    "season": (int, "year of the season, which also marks a page's log table"),
     "url_template": (str, "address of a player's page, with {slug} and {season} to be filled in"),
 }
+_LEARNER_SETTINGS = {
+    "iterations": (int, "most iterations of the linear model, or rounds of boosting"),
+    "trees": (int, "trees of the forest or of boosting"),
+    "depth": (int, "depth of the trees"),
+    "rate": (float, "learning rate of boosting"),
+}
 _RAW_FOLDERS = {
     "workbooks": (read_workbook_folder, "folder of LEAGUE/SEASON/NAME.xlsx files"),
     "log_files": (read_delivered_logs, "folder of starters/SEASON/KEY.csv files"),
@@ -88,9 +103,22 @@ def _read_input(spark: SparkSession, options: Namespace, name: str) -> DataFrame
     return Tables(spark, options.tables)[name]
 
 
+def _learner(options: Namespace) -> Learner | None:
+    """The learner that the options ask for, if they ask for any."""
+    settings = {name: getattr(options, name, None) for name in _LEARNER_SETTINGS}
+    if not getattr(options, "learner", None) and all(value is None for value in settings.values()):
+        return None
+    try:
+        return configured(options.learner or Logistic.name, **settings)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFrame | None:
     parameters = inspect.signature(job).parameters
     arguments = {name: getattr(options, name) for name in parameters if name in _OPTIONS}
+    if learner := _learner(options):
+        arguments |= {"learner": learner} if "learner" in parameters else {"learners": {learner.name: learner}}
     if "features" in arguments:
         arguments["features"] = feature_table.read_features(spark, options.features)
     return job(**arguments, **{name: _read_input(spark, options, name) for name in parameters if name in SCHEMAS})
@@ -106,7 +134,7 @@ def _stream(spark: SparkSession, options: Namespace) -> tuple[FeedJob, DataFrame
     feed = partial(tables.feed, files_per_batch=options.files_per_batch)
     match options.name:
         case "pages":
-            return PageHarvest(spark, folder), feed("player_pages")
+            return PageHarvest(spark, folder, options.season), feed("player_pages")
         case "form":
             return PitcherForm(spark, folder), feed("game_logs")
         case "board":
@@ -138,6 +166,10 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
             kind, meaning = _OPTIONS[name]
             required = parameter.default is inspect.Parameter.empty
             command.add_argument(_flag(name), type=kind, help=meaning, required=required, default=parameter.default)
+        if name in ("learner", "learners"):
+            command.add_argument("--learner", choices=STANDARD_LEARNERS, help="fit this kind of model, and no other")
+            for setting, (kind, meaning) in _LEARNER_SETTINGS.items():
+                command.add_argument(_flag(setting), type=kind, help=meaning)
 
 
 def build_parser() -> ArgumentParser:
@@ -160,6 +192,7 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("--tables", required=True, help="folder of TABLE.parquet inputs, which gain files")
     follow.add_argument("--output", required=True, help="folder for the stored table and the stream's checkpoint")
     follow.add_argument("--model", help="folder of a saved model, for forecasts")
+    follow.add_argument("--season", type=int, default=CURRENT_SEASON, help="year that marks a page's log table")
     follow.add_argument("--every", help="keep running at an interval such as '1 minute'; otherwise catch up and stop")
     follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
     return parser

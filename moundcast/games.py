@@ -87,6 +87,11 @@ def _home_win() -> Column:
     return F.when(F.col("home_score") > F.col("away_score"), 1).otherwise(0).alias("home_win")
 
 
+def final_results(games: DataFrame) -> DataFrame:
+    """The labelled rows with status ``Final`` of a table that has each game once."""
+    return _final(games).select("*", _home_win())
+
+
 def first_final_rows(rows: DataFrame, order: Sequence[str] = ("src_row",)) -> DataFrame:
     """Each game's first row with status ``Final``, labelled: a tie or a missing score is no ``home_win``."""
     return first_per_key(_final(rows), GAME_KEY, order).select("*", _home_win())

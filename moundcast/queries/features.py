@@ -7,7 +7,7 @@ from moundcast.features import elo, pitchers, starters, teams
 from moundcast.games import finished_games, moment, priced_games, upcoming_games
 from moundcast.models.encoding import Encoder
 from moundcast.models.forecaster import in_split
-from moundcast.plans import feature_table, games_file
+from moundcast.plans import feature_table, games_file, season_load
 from moundcast.reports import coverage, profile
 from moundcast.sources.tables import Tables
 from moundcast.storage.scratch import materialize, scratch_folder
@@ -56,6 +56,14 @@ def build_game_features_from_files(spark: SparkSession, data_dir: str) -> DataFr
     return feature_table.publish_features_from_files(f"{output}/games", tables["log_files"], output)
 
 
+def load_season_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the 2025 season for all leagues, after its deliveries were merged into a new store."""
+    tables = Tables(spark, data_dir)
+    loaded = tables.named("game_schedule", "betting_odds", "game_logs", "players", "slug_overrides")
+    delivered = tables.named("workbooks", "log_files", "player_pages")
+    return season_load.load_season(**loaded, **delivered, store=scratch_folder(spark, "store"))
+
+
 def upcoming_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the games not yet played, from each announced starter's latest earlier outing."""
     tables = Tables(spark, data_dir)

@@ -1,19 +1,22 @@
 """Fitted forecasters and studies of them. Unless said otherwise, they learn from the games before September 2025."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundcast.features.elo import pregame_elo
+from moundcast.features.starters import with_upcoming_features
 from moundcast.features.teams import with_bullpen, with_offense
-from moundcast.games import TEAM_SEASON, finished_games
+from moundcast.games import TEAM_SEASON, finished_games, upcoming_games
 from moundcast.models import sequence, studies, totals, uncertainty
 from moundcast.models.baselines import market_scores, random_scores
 from moundcast.models.evaluation import calibration, labelled, stack_predictions
-from moundcast.models.forecaster import fit_on_train, in_split, predict_test_games
-from moundcast.models.learners import Boosting, Forest, Logistic
-from moundcast.plans import end_to_end, modelling
+from moundcast.models.forecaster import Forecaster, fit_on_train, in_split, predict_test_games
+from moundcast.models.learners import STANDARD_LEARNERS, Boosting, Forest, Logistic
+from moundcast.plans import end_to_end, model_store, modelling
 from moundcast.queries.features import featured_games
-from moundcast.reports import teams
+from moundcast.reports import playoffs, teams
 from moundcast.sources.tables import Tables
 from moundcast.storage.scratch import materialize, scratch_folder
 
@@ -92,6 +95,26 @@ def score_upcoming_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.forecast_upcoming(tables["game_schedule"], tables["game_logs"], f"{output}/model", output)
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit the three learners to a new model store, and score the unplayed games with every reloaded version."""
+    tables, store = Tables(spark, data_dir), scratch_folder(spark, "models")
+    features = _stored_features(spark, data_dir)
+    upcoming = materialize(with_upcoming_features(upcoming_games(tables["game_schedule"]), tables["game_logs"]))
+    scores = []
+    for version, learner in enumerate(STANDARD_LEARNERS.values(), 1):
+        model_store.submit_model(features, store, learner=learner)
+        forecaster = Forecaster.load(spark, model_store.model_folder(spark, store, version))
+        scores.append(forecaster.forecast(upcoming).select(F.lit(version).alias("version"), "src_row", "score"))
+    return F.broadcast(model_store.list_versions(spark, store)).join(reduce(DataFrame.unionByName, scores), "version")
+
+
+def playoff_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of a playoff place, if the linear model's chances decide the games from September on."""
+    games = _stored_features(spark, data_dir)
+    remaining = predict_test_games(Logistic(), games)
+    return playoffs.playoff_chances(in_split(games, "train"), remaining, Tables(spark, data_dir)["playoff_teams"])
+
+
 def model_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bets that the linear model would place against the moneyline in the test games, settled."""
     features = featured_games(Tables(spark, data_dir), with_odds=True)
@@ -124,15 +147,16 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.linear_weights(_stored_features(spark, data_dir))
 
 
-def _linear_and_market_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _linear_and_market_predictions(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     games = _stored_features(spark, data_dir, with_odds=True)
     linear, market = predict_test_games(Logistic(), games), market_scores(in_split(games, "test"))
-    return stack_predictions({"logistic_regression": linear, "market": market}, "src_row")
+    return stack_predictions({"logistic_regression": linear, "market": market}, "src_row", *keep)
 
 
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On the same test games, whether the linear model's chances come true as often as the market's."""
-    return calibration(_linear_and_market_predictions(spark, data_dir), ["model"])
+    """On the test games with both moneylines, whether the linear model's chances come true as often as the market's."""
+    predictions = _linear_and_market_predictions(spark, data_dir, "home_ml", "away_ml")
+    return calibration(predictions.dropna(subset=["home_ml", "away_ml"]), ["model"])
 
 
 def model_lead_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

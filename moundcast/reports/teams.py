@@ -60,12 +60,17 @@ def season_strength(scored: DataFrame) -> DataFrame:
     )
 
 
-def rank_against_playoffs(strengths: DataFrame, playoff_teams: DataFrame, merit: Column) -> DataFrame:
-    """Rank each league-season's teams by ``merit``, pick as many as made the playoffs, and count the hits."""
+def with_playoff_field(teams: DataFrame, playoff_teams: DataFrame) -> DataFrame:
+    """Add whether each team made the playoffs as ``actual``, and how many of its league did as ``field_size``."""
     listed = playoff_teams.dropna(subset=["team"]).select(*TEAM_SEASON).distinct()
     fields = listed.groupBy(*LEAGUE_SEASON).agg(F.count("*").cast("int").alias("field_size"))
-    teams = lookup(lookup(strengths, listed.withColumn("actual", F.lit(True)), TEAM_SEASON), fields, LEAGUE_SEASON)
-    teams = materialize(teams.fillna({"field_size": 0, "actual": False}).withColumn("demerit", -merit))
+    marked = lookup(lookup(teams, listed.withColumn("actual", F.lit(True)), TEAM_SEASON), fields, LEAGUE_SEASON)
+    return marked.fillna({"field_size": 0, "actual": False})
+
+
+def rank_against_playoffs(strengths: DataFrame, playoff_teams: DataFrame, merit: Column) -> DataFrame:
+    """Rank each league-season's teams by ``merit``, pick as many as made the playoffs, and count the hits."""
+    teams = materialize(with_playoff_field(strengths, playoff_teams).withColumn("demerit", -merit))
 
     rank = F.col("position").cast("int")
     ranked = number_rows(teams, LEAGUE_SEASON, ["demerit", "team"])

@@ -3,6 +3,8 @@
 import pytest
 
 from moundcast.cli import JOBS, build_parser, main
+from moundcast.models.forecaster import Forecaster
+from moundcast.plans.model_store import model_folder
 from moundcast.streaming.results import Standings
 from tests.support.compare import assert_same_rows
 
@@ -22,6 +24,19 @@ def test_from_tables_to_forecasts(spark, awkward, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/forecasts").count() == len(awkward.defined("upcoming_game_features"))
 
 
+def test_a_learner_and_its_settings_reach_the_model_store(spark, awkward, tmp_path):
+    folders, store = ["--tables", awkward.folder, "--output", str(tmp_path)], f"{tmp_path}/store"
+    submit = ["submit-model", "--features", f"{tmp_path}/game_features", "--store", store]
+    main(["features", *folders])
+    main([*submit, "--learner", "gradient_boosting", "--trees", "2", "--depth", "3", "--rate", "0.5"])
+    (trees,) = Forecaster.load(spark, model_folder(spark, store)).models.stages
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (2, 3, 0.5)
+    main(["forecast-from-store", *folders, "--store", store, "--version", "1"])
+    assert not spark.read.parquet(f"{tmp_path}/forecasts").isEmpty()
+    with pytest.raises(SystemExit, match="random_forest has no setting rate"):
+        main([*submit, "--learner", "random_forest", "--rate", "0.5"])
+
+
 def test_a_job_takes_a_folder_of_raw_files(spark, tmp_path):
     (tmp_path / "starters" / "2025").mkdir(parents=True)
     (tmp_path / "starters" / "2025" / "_Empty.csv").touch()

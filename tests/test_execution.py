@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from moundcast.operators.joins import lookup
+from moundcast.operators.joins import balanced_lookup, lookup
 from moundcast.queries import deliveries, features, games, logs, market, names, teams
 from moundcast.session import default_setting
 from moundcast.sources.log_files import file_outings, file_report, rejected_files
@@ -79,3 +79,15 @@ def test_a_lookup_splits_a_dominant_key_even_against_an_aggregate(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 200_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_balanced_lookup_salts_a_dominant_key_without_adaptive_execution(spark):
+    rows = spark.range(24_000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id") % 999))
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = balanced_lookup(rows, rows.groupBy("key").count(), ["key"], "count")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert sum(matched for _, matched in tasks) == 24_000
+    assert max(matched for _, matched in tasks) < 10_000

@@ -2,15 +2,20 @@
 
 import csv
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from moundcast.features.starters import PITCHER_DAY
 from moundcast.plans import feature_table, games_file, harvest, merges
+from moundcast.plans.season_load import load_season
 from moundcast.queries import features, games, logs
 from moundcast.sources.log_files import file_outings
-from moundcast.sources.log_folders import read_delivered_logs, read_logs
+from moundcast.sources.log_folders import not_saved, read_delivered_logs, read_logs, write_page_logs
+from moundcast.storage.keyed_table import KeyedTable
 from tests.support.compare import as_dicts, assert_same_rows
+from tests.support.data import DataSet
 from tests.support.documents import page_address
 from tests.support.plain_jobs import (
     GAME_KEY,
@@ -80,7 +85,7 @@ def test_a_refresh_writes_only_affected_games_and_can_be_repeated(spark, awkward
     expected = awkward.defined("refresh_game_features")
     for _ in range(2):
         assert_same_rows(feature_table.refresh_features(all_logs, "2025-09-15", output).select(*expected[0]), expected)
-    last_write = spark.read.parquet(str(max((tmp_path / "stored_features").iterdir())))
+    last_write = spark.read.parquet(str(max((tmp_path / "stored_features" / "data").iterdir())))
     assert 0 < last_write.count() == sum(row["affected"] for row in expected) < len(expected)
 
 
@@ -136,7 +141,7 @@ def test_a_stopped_harvest_is_completed_and_its_logs_read_like_delivered_ones(sp
     lost.rename(lost.with_name(".half.unfinished"))
 
     completed = harvest.harvest_starters(**inputs, output=str(tmp_path))
-    assert {row.pitcher_key for row in completed.collect()} == {lost.stem}
+    assert {row.pitcher_key for row in completed.collect()} == {lost.parent.name.removeprefix("log_key=")}
     assert written.items() < csv_files(tmp_path).items()
     assert_same_rows(file_outings(read_delivered_logs(spark, str(tmp_path))).drop("record_no"), outings)
 
@@ -205,10 +210,67 @@ def test_exported_logs_read_back_whole_and_can_be_rewritten_one_by_one(spark, aw
     table, folder = awkward.tables["game_logs"].withColumn("pitcher_key", key), f"{tmp_path}/logs"
     merges.export_logs(table, str(tmp_path))
     assert_same_rows(read_logs(spark, folder, table.schema), table)
-    assert (tmp_path / "logs" / "2025" / "Unknown_Pitcher~5.csv").exists()
-    others = {path: time for path, time in csv_files(tmp_path).items() if "Unknown_Pitcher" not in path.name}
+    assert len(csv_files(tmp_path / "logs" / "log_season=2025" / "log_key=Unknown_Pitcher")) > 1
+    others = {path: time for path, time in csv_files(tmp_path).items() if "Unknown_Pitcher" not in path.parent.name}
 
     shortened = table.where("pitcher_key = 'Unknown_Pitcher' AND er = 0")
     assert merges.export_logs(shortened, str(tmp_path)).agg(F.sum("outings")).first()[0] == shortened.count()
     assert others.items() < csv_files(tmp_path).items()
     assert_same_rows(read_logs(spark, folder, table.schema), table.where("pitcher_key != 'Unknown_Pitcher' OR er = 0"))
+
+
+def test_a_write_that_fails_midway_saves_no_log(spark, tmp_path):
+    # The second cell of the last log cannot be computed, which is made up to fail the write.
+    cells = F.array(F.lit("2025-04-01"), (1 / (F.col("id") - 19)).cast("string"))
+    columns = {"pitcher_key": F.col("id").cast("string"), "season": F.lit(2025), "headers": F.lit(["Date", "IP"])}
+    wanted = spark.range(20).withColumns(columns)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_page_logs(wanted.withColumn("outings", F.array(F.struct(cells.alias("cells")))), str(tmp_path))
+    assert not_saved(wanted, str(tmp_path)).count() == 20
+
+
+def season_features(data, folder):
+    """What ``build_game_features`` gives for tables in which the deliveries of 2025 were merged row by row."""
+    day, layers = ("pitcher_key", "season", "game_date"), {}
+    schedule = [row for row in merged_schedule(data, folder / "editions") if row["season"] == 2025]
+    for number, row in enumerate(schedule):
+        start = row["date_start"]
+        row |= {"src_row": number, "game_date": start and start.date(), "start_time": start and str(start.time())}
+    delivered = load_deliveries(data, folder / "current")
+    odds = [row | {"src_row": row["src_row"] + 10**12} for row in delivered.rows("betting_odds")]
+    odds += data.rows("betting_odds")
+    tables = {"game_schedule": schedule, "betting_odds": odds} | {name: data.rows(name) for name in HARVEST_INPUTS[1:3]}
+    pages = page_logs_for(data, DataSet.write(data.spark, folder / "names", tables).defined("starter_page_urls"))
+    offers = {"stored": data.rows("game_logs"), "file": delivered.rows("game_logs")}
+    offers["page"] = [row | {"src_row": row["row_idx"]} for row in pages]
+    for origin, rows in offers.items():
+        layers |= {key_of(row, *day): origin for row in rows}
+    outings = [row for origin, rows in offers.items() for row in rows if layers[key_of(row, *day)] == origin]
+    outings = [row | {"src_row": n} for n, row in enumerate(sorted(outings, key=lambda row: row["src_row"]))]
+    merged = DataSet.write(data.spark, folder / "merged", tables | {"game_logs": outings})
+    keys = {row["name"]: row["pitcher_key"] for row in merged.defined("name_forms")}
+    expected = merged.defined("build_game_features")
+    for row, side in product(expected, ("home", "away")):
+        start = row["date_start"]
+        row[f"{side}_origin"] = layers.get((keys.get(row[f"{side}_starter"]), 2025, start and start.date()))
+    return expected
+
+
+def test_a_season_load_gives_the_features_of_the_merged_tables(sample, tmp_path):
+    actual, expected = sample.run(features.load_season_deliveries), season_features(sample, tmp_path)
+    assert {row["home_origin"] for row in expected} == {"stored", "file", "page", None}
+    assert_same_rows(actual, [pick(row, *actual.schema.names) for row in expected])
+
+
+def test_a_season_load_can_be_repeated_and_leaves_other_seasons_alone(awkward, tmp_path):
+    inputs = awkward.tables.named(*HARVEST_INPUTS, "betting_odds", "workbooks", "log_files")
+    store = str(tmp_path / "store")
+    other = [row for row in merged_logs(awkward) if row["season"] != 2025]
+    merges.merge_pages_into_logs(**awkward.tables.named(*HARVEST_INPUTS), output=store)
+    expected = season_features(awkward, tmp_path)
+    for _ in range(2):
+        actual = load_season(**inputs, store=store)
+        assert_same_rows(actual, [pick(row, *actual.schema.names) for row in expected])
+    stored = KeyedTable(awkward.spark, f"{store}/game_logs", merges.STORED_LOGS, PITCHER_DAY).read()
+    assert other
+    assert_same_rows(stored.where("season != 2025"), other)

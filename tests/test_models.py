@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,9 +13,9 @@ from moundcast.features.starters import PITCHER_DAY
 from moundcast.games import finished_games
 from moundcast.models import recurrent, sequence, studies
 from moundcast.models.encoding import PITCHER_INPUTS, Encoder
-from moundcast.models.forecaster import Forecaster, fit_on_train, in_split, predict_test_games
+from moundcast.models.forecaster import Forecaster, TrainingSet, fit_on_train, in_split, predict_test_games
 from moundcast.models.learners import Boosting, Forest, Logistic
-from moundcast.plans import end_to_end, modelling
+from moundcast.plans import end_to_end, model_store, modelling
 from moundcast.queries import models, streams
 from moundcast.queries.features import featured_games
 from moundcast.storage.scratch import materialize
@@ -22,6 +23,7 @@ from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.data import DataSet
 from tests.support.plain_jobs import key_of, load_deliveries, page_logs_for, pick
 from tests.support.statistics import auc_of, chances, dense_inputs, exact_logistic, pairwise_auc
+from tests.support.stops import stopped_before_its_record
 
 # For tests of how the parts fit together, where the size of an ensemble plays no role.
 SMALL_FOREST, SMALL_BOOSTING = Forest(trees=50, max_depth=3), Boosting(rounds=5)
@@ -130,6 +132,92 @@ def test_scores_ignore_test_labels_runs_odds_and_row_order_and_survive_saving(sp
     assert_same_rows(reloaded.select("src_row", "score"), predict_test_games(learner, games).select("src_row", "score"))
 
 
+def test_a_fit_leaves_nothing_behind_and_a_stopped_save_can_be_repeated(spark, games, tmp_path):
+    shared, folder = Path(spark.conf.get("spark.checkpoint.dir")), str(tmp_path)
+    before = set(shared.glob("*/*"))
+    forecaster = Forecaster.fit(Logistic(max_iterations=2), Encoder(), games)
+    assert set(shared.glob("*/*")) <= before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    with stopped_before_its_record():
+        forecaster.save(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        Forecaster.load(spark, folder)
+    forecaster.save(spark, folder)
+    assert Forecaster.load(spark, folder).is_fitted
+    with pytest.raises(FileExistsError):
+        forecaster.save(spark, folder)
+
+
+def test_only_a_strictly_better_version_enters_service_and_a_stop_changes_nothing(spark, games, tmp_path):
+    store, weak, strong = str(tmp_path), Boosting(rounds=1, max_depth=0), Logistic(max_iterations=10)
+    model_store.submit_model(games, store, learner=weak)
+    serving = model_store.model_folder(spark, store)
+    with stopped_before_its_record():
+        model_store.submit_model(games, store, learner=strong)
+    assert model_store.model_folder(spark, store) == serving
+    model_store.submit_model(games, store, learner=weak)
+    assert model_store.model_folder(spark, store) == serving
+    versions = model_store.submit_model(games, store, learner=strong).select("version", "learner", "in_service")
+    assert versions.collect() == [(1, weak.name, False), (2, weak.name, False), (3, strong.name, True)]
+
+
+@pytest.fixture
+def asked_for(monkeypatch):
+    """The learners that a query asks for. Smaller ensembles are fitted in their place; the full ones have a test."""
+    learners, fit = [], TrainingSet.fit
+
+    def fit_smaller(self, learner):
+        learners.append(learner)
+        return fit(self, {Forest: SMALL_FOREST, Boosting: Boosting(rounds=15, max_depth=2)}.get(type(learner), learner))
+
+    monkeypatch.setattr(TrainingSet, "fit", fit_smaller)
+    return learners
+
+
+@pytest.mark.parametrize(
+    ("query", "learner"),
+    [(models.random_forest, Forest(400, 12, 20, 42)), (models.gradient_boosting, Boosting(300, 5, 0.05, 0.8, 0.8, 42))],
+)
+def test_each_tree_query_fits_its_own_learner_and_scores_all_test_games(sample, plain, asked_for, query, learner):
+    rows = as_dicts(sample.run(query))
+    assert asked_for == [learner]
+    assert scores_of(rows).keys() == {row["src_row"] for row in plain.rows if row["split"] == "test"}
+    assert auc_of(rows) > 0.53
+
+
+def test_importance_is_measured_on_the_boosted_trees(sample, asked_for):
+    rows = sorted(sample.run(models.feature_importance).collect(), key=lambda row: row.rank)
+    assert asked_for == [Boosting()]
+    assert rows[0].base_auc > 0.53
+    assert rows[0].importance == pytest.approx(max(row.base_auc - row.shuffled_auc for row in rows))
+    assert rows[0].importance > 0
+
+
+def test_the_raw_files_report_compares_the_three_learners(sample, asked_for):
+    report = {row.model: row for row in sample.run(models.raw_files_to_model_report).collect()}
+    assert set(asked_for) == {Logistic(), Forest(), Boosting()}
+    assert all(row.tn + row.fp + row.fn + row.tp == row.test_games > 0 for row in report.values())
+    assert len({row.auc for row in report.values()}) == 4
+    assert report["logistic_regression"].auc > 0.53
+
+
+def test_the_promoted_version_is_the_best_and_every_version_scores_the_upcoming_games(sample, plain, asked_for):
+    rows = as_dicts(sample.run(models.promote_model))
+    assert asked_for == [Logistic(), Forest(), Boosting()]
+    expected = exact_scores(plain, plain.weights, sample.defined("upcoming_game_features"))
+    assert Counter(row["version"] for row in rows) == dict.fromkeys([1, 2, 3], len(expected))
+    assert {row["src_row"]: row["score"] for row in rows if row["version"] == 1} == pytest.approx(expected, abs=0.005)
+    assert {row["test_auc"] for row in rows if row["in_service"]} == {max(row["test_auc"] for row in rows)}
+
+
+def test_playoff_chances_fill_every_field_and_favour_those_who_made_it(sample):
+    rows, leagues = as_dicts(sample.run(models.playoff_chances)), defaultdict(list)
+    for row in rows:
+        leagues[key_of(row, "league_id", "season", "field_size")].append(row["playoff_chance"])
+    assert all(sum(found) == pytest.approx(min(key[2], len(found))) for key, found in leagues.items())
+    assert pairwise_auc([row["playoff_chance"] for row in rows], [int(row["actual"]) for row in rows]) > 0.8
+
+
 def test_training_games_with_one_outcome_give_no_forecast(games):
     assert predict_test_games(Logistic(), games.withColumn("home_win", F.lit(1))).isEmpty()
 
@@ -151,7 +239,9 @@ def test_the_forest_has_all_its_trees_and_no_two_groves_alike():
     assert len({grove.getSeed() for grove in groves}) == len(groves)
 
 
-def test_the_full_models_beat_chance_and_the_report_follows_from_their_predictions(spark, sample, games, tmp_path):
+def test_the_full_models_reach_their_auc_and_the_report_follows_from_their_predictions(spark, data_dir, tmp_path):
+    sample = DataSet(spark, data_dir / "sf0.1")
+    games = featured_games(sample.tables, with_odds=True)
     report = {row["model"]: row for row in as_dicts(modelling.compare_with_market(games, str(tmp_path)))}
     assert report.keys() == {"logistic_regression", "random_forest", "gradient_boosting", "market"}
     splits = {row["split"]: row for row in sample.defined("confusion_matrix")}
@@ -163,7 +253,7 @@ def test_the_full_models_beat_chance_and_the_report_follows_from_their_predictio
         counts = Counter(2 * prediction["label"] + prediction["prediction"] for prediction in own)
         assert key_of(row, "train_games", "test_games") == (splits["train"]["games"], len(own))
         assert key_of(row, *cells, "home_wins") == (*(counts[cell] for cell in range(4)), counts[2] + counts[3])
-        assert 0.53 < row["auc"] == pytest.approx(auc_of(own))
+        assert 0.60 < row["auc"] == pytest.approx(auc_of(own))
         assert row["auc_gap"] == pytest.approx(row["auc"] - report["market"]["auc"])
     curves = spark.read.parquet(f"{tmp_path}/roc_curves")
     assert dict(curves.groupBy("model").count().collect()) == dict.fromkeys(report, 300)
@@ -207,6 +297,8 @@ def test_the_run_from_raw_files_resumes_where_it_stopped(spark, awkward, tmp_pat
         (output / stage / "_SUCCESS").unlink()
     nothing = {name: table.limit(0) for name, table in inputs.items()}
     assert_same_rows(end_to_end.report_from_raw_files(**nothing, output=str(output), learners=learners), report)
+    with pytest.raises(ValueError, match="cutoff was '2025-09-01'"):
+        end_to_end.report_from_raw_files(**inputs, output=str(output), learners=learners, cutoff="2025-08-01")
 
 
 def test_tuning_chooses_the_best_setting_on_august(sample, plain):
@@ -235,14 +327,22 @@ def test_team_features_are_added_to_the_standard_inputs(sample, plain):
     added = {row.feature_group: row.inputs - plain.inputs.shape[1] for row in results}
     assert added == {"standard": 0, "offense": 6, "bullpen": 4, "elo": 1, "all": 11}
     assert min(row.auc for row in results) > 0.53
+    aucs = {row.feature_group: row.auc for row in results}
+    assert len(set(aucs.values())) == len(aucs)
+    for group, statement in {"offense": "team_offense_features", "bullpen": "bullpen_features"}.items():
+        values = {row.pop("src_row"): list(row.values())[-added[group] :] for row in sample.defined(statement)}
+        inputs = np.column_stack([plain.inputs, [values[row["src_row"]] for row in plain.rows]])
+        scores = chances(exact_logistic(inputs[plain.train], plain.labels[plain.train]), inputs[~plain.train])
+        assert aucs[group] == pytest.approx(pairwise_auc(scores, plain.labels[~plain.train]), abs=0.002)
 
 
-def test_calibration_covers_every_test_game_of_both_forecasters(sample, plain):
+def test_calibration_covers_every_priced_test_game_of_both_forecasters(sample, plain):
     games = Counter()
     for row in sample.run(models.model_calibration).collect():
         assert row.bin / 10 <= row.mean_score < (row.bin + 1) / 10
         games[row.model] += row.games
-    assert games == dict.fromkeys(["logistic_regression", "market"], (~plain.train).sum())
+    priced = sum(row["split"] == "test" and None not in key_of(row, "home_ml", "away_ml") for row in plain.rows)
+    assert games == dict.fromkeys(["logistic_regression", "market"], priced)
 
 
 def test_lead_intervals_match_paired_resampling(sample, plain):
@@ -266,8 +366,11 @@ def test_total_runs_are_predicted_better_than_by_their_mean(sample, plain):
     assert np.sqrt(np.mean((totals - predicted) ** 2)) < 0.98 * totals.std()
 
 
-def test_value_bets_follow_the_scores_and_are_settled_by_the_runs(spark, games, plain, tmp_path):
-    bets = {bet.src_row: bet for bet in modelling.place_value_bets(games, str(tmp_path)).collect()}
+def test_value_bets_follow_the_scores_and_are_settled_by_the_runs(spark, sample, plain, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "scratch_folder", lambda spark, label: str(tmp_path))
+    bets = {bet.src_row: bet for bet in sample.run(models.model_value_bets).collect()}
+    exact = dict(zip((game["src_row"] for game in plain.rows), chances(plain.weights, plain.inputs)))
+    assert all(bet.score == pytest.approx(exact[bet.src_row], abs=0.005) for bet in bets.values())
     profits = []
     for game in plain.rows:
         prices = {side: game[f"{side}_ml"] or 0 for side in ("home", "away")}
@@ -287,16 +390,46 @@ def test_value_bets_follow_the_scores_and_are_settled_by_the_runs(spark, games,
     assert tuple(summary) == pytest.approx((len(profits), sum(profits), np.mean(profits)))
 
 
-def test_the_recurrent_cell_has_the_gradient_of_its_loss():
+def test_the_recurrent_cell_has_the_gradient_of_its_loss_however_a_career_is_cut():
     random = np.random.default_rng(7)
-    outings, lengths = random.poisson(3, (12, recurrent.INPUTS)).astype(float), np.array([7, 1, 4])
+    outings = random.poisson(3, (12, recurrent.INPUTS)).astype(float)
+    outings[2, 0] = outings[5, 3] = np.nan
     weights = recurrent.initial_weights(0) + random.normal(0, 0.1, len(recurrent.initial_weights(0)))
 
+    def run(at, *lengths):
+        edges = recurrent.chain_edges(recurrent.transfers(at, outings, np.array(lengths)))
+        return recurrent.Pass(at, outings, np.array(lengths), edges)
+
     def loss(at):
-        return recurrent.Pass(at, outings, lengths).loss_and_gradient()[0]
+        return run(at, 12).loss_and_gradient()[0]
 
     measured = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
-    assert recurrent.Pass(weights, outings, lengths).loss_and_gradient()[1] == pytest.approx(measured, abs=1e-6)
+    for lengths in ([12], [4, 1, 3, 4]):
+        assert run(weights, *lengths).loss_and_gradient()[1] == pytest.approx(measured, abs=1e-6)
+        assert np.allclose(run(weights, *lengths).states, run(weights, 12).states)
+
+
+def test_an_unknown_figure_teaches_the_cell_nothing_and_careers_do_not_mix():
+    outings = np.full((4, recurrent.INPUTS), 3.0)
+    outings[:, 1] = np.nan
+    run = recurrent.Pass(recurrent.initial_weights(0), outings, np.array([2, 2]), np.zeros((2, *recurrent.EDGE)))
+    by_readout_bias = run.loss_and_gradient()[1][-recurrent.TARGETS :]
+    assert (by_readout_bias != 0).tolist() == [True, False, True, True, True, True]
+    assert np.allclose(run.states[:2], run.states[2:])
+
+
+def test_every_outing_is_a_step_and_scores_depend_on_neither_tasks_nor_blocks(awkward, monkeypatch, request):
+    games, logs = finished_games(awkward.tables["game_schedule"]), awkward.tables["game_logs"]
+
+    def scores(tasks):
+        monkeypatch.setattr("moundcast.operators.tasks.shuffle_tasks", lambda spark: tasks)
+        return scores_of(as_dicts(sequence.predict_from_sequences(games, logs, epochs=1)))
+
+    whole = scores(2)
+    request.getfixturevalue("small_blocks")
+    steps = sequence.career_blocks(logs).agg(F.sum(F.size("step")), F.max(F.size("step"))).first()
+    assert tuple(steps) == (logs.count(), 20)
+    assert scores(8) == pytest.approx(whole, abs=1e-6)
 
 
 def test_sequences_predict_held_out_games(sample, plain):
