@@ -11,7 +11,7 @@ from tests.support.data import frame
 
 
 def near_copies():
-    return [doc(100 + number, f"{prose(50, 400)} {prose(number, 3)}") for number in range(150)]
+    return [doc(100 + number, f"{prose(50, 400)} {prose(number, 3)}") for number in range(400)]
 
 
 def test_sample_against_all_pairs(corpus):
