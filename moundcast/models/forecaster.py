@@ -16,9 +16,10 @@ from moundcast.models.encoding import Encoder, categories
 from moundcast.models.learners import Learner
 from moundcast.operators.tasks import concurrently
 from moundcast.storage.journal import Journal
+from moundcast.storage.scratch import checkpointed
 
 # A training pass over fewer rows than this takes less time than scheduling its task.
-_FEWEST_ROWS_PER_TASK = 15_000
+_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
 _USUAL_TASKS = 32
 
@@ -117,14 +118,11 @@ class TrainingSet:
 
 @contextmanager
 def training_set(encoder: Encoder, games: DataFrame) -> Iterator[TrainingSet]:
-    """Encode a stored table of games once, for the fits within the block. Lost parts are made again from it."""
+    """Encode a stored table of games once, and keep it in the shared folder for the fits within the block."""
     ordered = encoder.encode(games).repartition(training_tasks(games.count()), *GAME_KEY)
     label = F.col("home_win").cast("double").alias("label", metadata=categories(2))
-    examples = ordered.sortWithinPartitions(*GAME_KEY).select(label, "features", "date_start").persist()
-    try:
+    with checkpointed(ordered.sortWithinPartitions(*GAME_KEY).select(label, "features", "date_start")) as examples:
         yield TrainingSet(encoder, examples)
-    finally:
-        examples.unpersist()
 
 
 def fit_on_train(learner: Learner, games: DataFrame) -> Forecaster:

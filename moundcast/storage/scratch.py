@@ -70,3 +70,18 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
     folder = scratch_folder(spark, "rows")
     with scratch_scope(), default_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         return _store(steps(), folder)
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the input of a fit, whose partitions and their order must stay as they are.
+
+    The checkpoint that is made here is given back at the end of the block.
+    """
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    try:
+        yield stored
+    finally:
+        if (cleaner := rows.sparkSession._jsc.sc().cleaner()).isDefined():
+            cleaner.get().doCleanCheckpoint(stored._jdf.queryExecution().logical().rdd().id())
