@@ -96,7 +96,8 @@ def line_dedup(docs: list[dict], min_chars: int = 40, min_documents: int = 5) ->
     for own, row in zip(ids, docs):
         for line in (row["text"] or "").split("\n"):
             holders[key(line)].add(own)
-    keeper = {line: max(held) for line, held in holders.items() if len(line) >= min_chars and len(held) >= min_documents}
+    common = [line for line in holders if len(line) >= min_chars and len(holders[line]) >= min_documents]
+    keeper = {line: max(holders[line]) for line in common}
     results = []
     for own, row in zip(ids, docs):
         lines = (row["text"] or "").split("\n")

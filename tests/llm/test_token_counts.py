@@ -45,7 +45,8 @@ def test_a_table_of_only_empty_texts(spark):
 def test_sample_against_two_tokenizer_libraries(corpus):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
     bytes_as_pieces = [(f"<0x{byte:02X}>", -100.0) for byte in range(256)]
-    unigram = Tokenizer(models.Unigram([("<unk>", -100.0), *bytes_as_pieces, *load_pieces(model_file).items()], 0, True))
+    vocabulary = [("<unk>", -100.0), *bytes_as_pieces, *load_pieces(model_file).items()]
+    unigram = Tokenizer(models.Unigram(vocabulary, 0, True))
     counts = {row["doc_id"]: row["n_tokens"] for row in corpus.run(queries.token_counts)}
     assert counts == {row["doc_id"]: len(unigram.encode(" " + row["text"]).ids) for row in corpus.rows()}
     merged = sentencepiece.SentencePieceProcessor(model_file=model_file).encode([row["text"] for row in corpus.rows()])
