@@ -2,6 +2,7 @@
 
 Every pass counts the exact bytes below a list of probe keys, on a narrow copy of the keys and sizes. Probes are
 refined where a shard's boundary is still too far from its target. The documents are then exchanged once.
+Every key is extended by a hash of its document, so the rows of even the most common key can be divided.
 See Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993).
 """
 
@@ -12,10 +13,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundcast.llm.tables import LOWEST_ID, Carried, document_key, named
+from moundcast.llm.tables import HIGHEST_ID, LOWEST_ID, Carried, document_key
 from moundcast.llm.text import or_empty
 from moundcast.operators.ordered import binary_search
 from moundcast.session import shuffle_tasks
@@ -24,7 +25,6 @@ from moundcast.storage.scratch import materialize, scratch_scope
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 8
 
-_ID_BITS = 23
 _PROBES_PER_PASS = 2048
 _LEAST_PROBES_PER_BIN = 8
 _PIECE_TOLERANCE = 0.1
@@ -35,30 +35,50 @@ class _Splitter(NamedTuple):
     rows_below: int
 
 
+class _Bin(NamedTuple):
+    """Rows whose extended keys lie from ``low`` to ``high``. The two are equal if those keys all are."""
+
+    low: int
+    high: int
+    rows: int
+    size: int
+
+
 def shuffled_order(seed: int = 0) -> Column:
-    """A seeded order in which equal texts follow each other, but can be divided if there are very many."""
-    by_text = F.xxhash64(F.lit(seed), or_empty("text")).bitwiseAND(-1 << _ID_BITS)
-    return by_text + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << _ID_BITS))
+    """A seeded order in which equal texts follow each other."""
+    return F.xxhash64(F.lit(seed), or_empty("text"))
+
+
+def _extended(key: int, tie: int) -> int:
+    """One number that sorts like a row's ``key`` and ``tie``."""
+    return (key << 64) + tie - LOWEST_ID
 
 
-def _array(values: Sequence[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+def _array(values: Sequence, element: str = "bigint") -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
 
 
 def _with_bin(rows: DataFrame, probes: Sequence[int]) -> DataFrame:
-    """Add ``bin``, the number of the ascending ``probes`` that are at most a row's key."""
-    for step in [F.lit(0), *binary_search(_array(probes), len(probes), F.col("key"), F.col("bin"))]:
+    """Add ``bin``, the number of the ascending ``probes`` that are at most a row's extended key."""
+    pairs = [{"key": probe >> 64, "tie": probe % (1 << 64) + LOWEST_ID} for probe in probes]
+    ascending = _array(pairs, "struct<key: bigint, tie: bigint>")
+    for step in [F.lit(0), *binary_search(ascending, len(probes), F.struct("key", "tie"), F.col("bin"))]:
         rows = rows.withColumn("bin", step)
     return rows
 
 
-def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[Row]:
-    """The lowest and highest key, the rows and the bytes between each two probes that have rows between them."""
-    totals = named(low=F.min("key"), high=F.max("key"), rows=F.count("*"), size=F.sum("size"))
-    return sorted(_with_bin(keys, probes).groupBy("bin").agg(*totals).collect())
+def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Bin]:
+    """The bins between each two probes that have rows between them, narrowed to those rows."""
+    extremes = [extreme(name) for extreme in (F.min, F.max) for name in ("key", "tie")]
+    counted = _with_bin(keys, probes).groupBy("bin").agg(F.count("*"), F.sum("size"), *extremes)
+    edges, bins = [_extended(LOWEST_ID, LOWEST_ID), *probes, _extended(HIGHEST_ID, HIGHEST_ID) + 1], []
+    for number, rows, size, low_key, low_tie, high_key, high_tie in sorted(counted.collect()):
+        low, high = _extended(low_key, low_tie), _extended(high_key, high_tie)
+        bins.append(_Bin(max(low, edges[number]), min(high, edges[number + 1] - 1), rows, size))
+    return bins
 
 
-def _splitters(keys: DataFrame, bins: list[Row], targets: Sequence[float], slack: float) -> list[_Splitter]:
+def _splitters(keys: DataFrame, bins: list[_Bin], targets: Sequence[float], slack: float) -> list[_Splitter]:
     """For each target, a key with that many bytes below it, to within ``slack`` or as nearly as any key has.
 
     ``bins`` is the histogram to start from. A target that is nearest to the end of the table needs no splitter.
@@ -84,7 +104,7 @@ def _splitters(keys: DataFrame, bins: list[Row], targets: Sequence[float], slack
 def _pieces(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[int], list[int], list[int]]:
     """The first key, the shard and the first slot of every piece, which is one task's part of a shard."""
     if not (whole := _histogram(keys, [])):
-        return [LOWEST_ID], [0], [0]
+        return [0], [0], [0]
     per_shard = math.ceil(shuffle_tasks(keys.sparkSession) / shards)
     shard_size = whole[0].size / shards
     piece_size = shard_size / per_shard
@@ -102,10 +122,11 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
 
     Shards are consecutive ranges of the integer ``key``, by default ``shuffled_order()``. ``size`` is the UTF-8
     bytes of the text plus 8. Every boundary is within ``tolerance`` times the mean shard of its ideal place, or
-    else at the nearest change of key. A shard is sorted by several tasks, whose number does not affect the result.
+    else at the nearest end of a document. A shard is sorted by several tasks, whose number does not affect the result.
 
-    Rows that tie in the key, as repeated rows do, share a shard and take consecutive slots by id and text. A null
-    key comes first. A very long text is not divided, so a shard may stay empty, as it may when rows are few.
+    Rows that tie in the key follow a hash of their id and text, and may fill several shards. Repeated rows share a
+    shard and take consecutive slots. A null key comes first. A very long text is not divided, so a shard may stay
+    empty, as it may when rows are few.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -114,11 +135,11 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
         key=F.coalesce((shuffled_order() if key is None else key).cast("bigint"), F.lit(LOWEST_ID)),
         size=F.octet_length(or_empty("text")).cast("bigint") + RECORD_OVERHEAD_BYTES,
         **ties,
-    )
+    ).withColumn("tie", F.xxhash64(*ties))
     with scratch_scope():
-        first_keys, homes, first_slots = _pieces(materialize(rows.select("key", "size")), shards, tolerance)
+        first_keys, homes, first_slots = _pieces(materialize(rows.select("key", "tie", "size")), shards, tolerance)
     exchanged = _with_bin(rows, first_keys[1:]).repartitionById(len(first_keys), "bin")
-    position = F.row_number().over(Window.partitionBy("bin").orderBy("key", *ties))
+    position = F.row_number().over(Window.partitionBy("bin").orderBy("key", "tie", *ties))
     shard, first_slot = F.get(_array(homes), "bin"), F.get(_array(first_slots), "bin")
     return carried.restore(exchanged, "size", shard=shard.cast("int"), slot=first_slot + position - 1)
 

@@ -43,6 +43,18 @@ def test_a_dominant_text_is_divided_and_tasks_do_not_affect_the_result(spark, mo
     assert max(Counter(row["task"] for row in finer).values()) <= 1.25 * 6000 / 40
 
 
+def test_a_dominant_key_is_divided_among_shards_and_tasks_and_stays_in_order(spark):
+    docs = table(spark, [doc(number, f"text {number:05}") for number in range(4800)])
+    grade = F.when(F.col("doc_id") % 10 < 7, 5).when(F.col("doc_id") % 10 < 9, F.col("doc_id") % 7)
+    sharded = assign_shards(docs.withColumn("grade", grade), 16, key=F.col("grade"))
+    rows = as_dicts(sharded.withColumn("task", F.spark_partition_id()))
+    assert_balanced(rows, 16, 9)
+    assert max(Counter(row["task"] for row in rows).values()) <= 300
+    in_order = sorted(rows, key=lambda row: (row["shard"], row["slot"]))
+    grades = [-1 if row["grade"] is None else row["grade"] for row in in_order]
+    assert grades == sorted(grades)
+
+
 def test_shards_are_written_in_the_order_of_an_uneven_key(spark, tmp_path):
     ids = [-(1 << 63), *range(300), *(1 << power for power in range(10, 63)), (1 << 63) - 1]
     sharded = assign_shards(table(spark, [doc(number, "ab") for number in ids[::-1]]), 3, key=F.col("doc_id"))
