@@ -57,6 +57,11 @@ class Recipe:
         if min(amounts) < 0 or self.max_epochs < 1:
             raise ValueError("Weights and budgets cannot be negative, and there must be at least one epoch")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> "Recipe":
+        """The recipe of a JSON object with the fields of this class, whose domains have those of ``Domain``."""
+        return cls(**{**settings, "domains": {name: Domain(**own) for name, own in settings["domains"].items()}})
+
 
 def _choose(key: str, choices: Mapping[str, object], default: object = None) -> Column:
     if not choices:
