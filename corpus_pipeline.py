@@ -1,6 +1,7 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard.
 
-Run it as ``spark-submit corpus_pipeline.py --tables FOLDER --output NEW_FOLDER``.
+Run it as ``spark-submit corpus_pipeline.py --tables FOLDER --output NEW_FOLDER``. With ``--work FOLDER``, a run that
+was stopped goes on after its last finished stage.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns of the documents table and drop any others. Null and empty texts go in the first stage,
@@ -9,19 +10,24 @@ says. No stage shortens a text for being long, and an empty table stays empty.
 """
 
 import argparse
+import json
+import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundcast.llm.decontamination import find_contamination
-from moundcast.llm.mixing import mix
+from moundcast.llm.mixing import Recipe, mix
 from moundcast.llm.quality import assess_quality
 from moundcast.llm.queries import RECIPE, SHARDS, with_manifest
 from moundcast.llm.sharding import assign_shards, write_shards
 from moundcast.llm.simhash import drop_near_duplicates
 from moundcast.llm.tables import read_table
 from moundcast.session import build_session
-from moundcast.storage.scratch import materialize_outcome
+from moundcast.storage.journal import Journal
+from moundcast.storage.scratch import materialize_outcome, scratch_folder, scratch_scope
+from moundcast.storage.stages import require_settings
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -45,14 +51,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _edited(find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Take documents by the recipe. One that is taken in two epochs has two rows, and one without words none."""
-    return mix(docs, RECIPE).select(*COLUMNS)
+    return mix(docs, recipe).select(*COLUMNS)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, shards: int = SHARDS) -> DataFrame:
     """Give every row its place in shards of near-equal bytes, with the columns of their manifest."""
-    return with_manifest(assign_shards(docs.select(*COLUMNS), SHARDS))
+    return with_manifest(assign_shards(docs.select(*COLUMNS), shards))
 
 
 STAGES = [
@@ -76,12 +82,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def run_resumably(
+    spark: SparkSession, sf_dir: str, work: str, recipe: Recipe = RECIPE, shards: int = SHARDS
+) -> DataFrame:
+    """Like ``run``, but the results stay in the folder ``work``, and a later run does only the unfinished stages.
+
+    ``work/finished`` records each finished stage with its table and the rows and characters that it kept. Only the
+    latest of those tables is read again. Other tables, another recipe or another number of shards are refused.
+    """
+    require_settings(spark, work, tables=sf_dir, recipe=recipe, shards=shards)
+    finished = Journal(spark, f"{work}/finished")
+    options = {mix_sources: {"recipe": recipe}, shard: {"shards": shards}}
+
+    def latest() -> DataFrame:
+        record = finished.last()
+        return spark.read.parquet(f"{work}/{record['table']}") if record else read_table(spark, sf_dir, "documents")
+
+    for name, stage in STAGES[len(finished) :]:
+        table = f"{name}-{uuid.uuid4().hex}"
+        with scratch_scope():
+            stage(spark, latest(), sf_dir, **options.get(stage, {})).write.parquet(f"{work}/{table}")
+        rows, chars = spark.read.parquet(f"{work}/{table}").agg(F.count("*"), F.sum("n_chars")).first()
+        finished.append({"stage": name, "table": table, "rows": rows, "chars": chars or 0})
+    return latest()
+
+
+def _read_recipe(file: str) -> Recipe:
+    return Recipe.from_settings(json.loads(Path(file).read_text(encoding="utf-8")))
+
+
 def main(arguments: list[str] | None = None) -> None:
+    """Write the shards, and print what each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can go on")
+    parser.add_argument("--recipe", type=_read_recipe, default=RECIPE, help="JSON file with the weights of the mix")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="number of shards")
     options = parser.parse_args(arguments)
-    write_shards(run(build_session(), options.tables), options.output)
+    spark = SparkSession.getActiveSession() or build_session()
+    work = options.work or scratch_folder(spark, "stages")
+    write_shards(run_resumably(spark, options.tables, work, options.recipe, options.shards), options.output)
+    for record in Journal(spark, f"{work}/finished"):
+        print("{stage}: {rows:,} rows, {chars:,} characters".format(**record))
 
 
 if __name__ == "__main__":
