@@ -1,5 +1,7 @@
+import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -44,3 +46,28 @@ def test_a_stage_copes_with_odd_rows_and_with_none(corpus, name, stage):
     assert nothing.columns[:5] == corpus_pipeline.COLUMNS
     assert nothing.collect() == []
     assert {row["doc_id"] for row in rows} <= {row["doc_id"] for row in odd_documents()}
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_with_its_own_recipe(corpus, tmp_path, monkeypatch, capsys):
+    recipe = {"domains": {"web": {"weight": 1, "sources": {"src0": 0, "src1": 1}}}, "total_tokens": 50_000}
+    (tmp_path / "recipe.json").write_text(json.dumps(recipe))
+    arguments = ["--tables", corpus.folder, "--output", f"{tmp_path}/shards", "--work", f"{tmp_path}/work"]
+    arguments += ["--recipe", f"{tmp_path}/recipe.json", "--shards", "3"]
+
+    def stop(*given):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(corpus_pipeline, "find_contamination", stop)
+        corpus_pipeline.main(arguments)
+    with pytest.raises(ValueError, match="shards was 3"):
+        corpus_pipeline.main([*arguments, "--shards", "4"])
+    monkeypatch.setattr(corpus_pipeline, "assess_quality", stop)
+    corpus_pipeline.main(arguments)
+
+    rows = pq.read_table(tmp_path / "shards").to_pylist()
+    assert {row["shard"] for row in rows} == {0, 1, 2}
+    assert {row["source"] for row in rows} & {"src0", "src1"} == {"src1"}
+    report = capsys.readouterr().out.splitlines()
+    assert [line.partition(":")[0] for line in report] == [name for name, _ in corpus_pipeline.STAGES]
+    assert report[-1] == f"sharding: {len(rows):,} rows, {sum(len(row['text']) for row in rows):,} characters"
