@@ -8,9 +8,10 @@ ratings soon forget where they began, a few passes usually settle all of them.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,22 +72,37 @@ def _replay(games: DataFrame, openings: DataFrame | None) -> DataFrame:
     return map_batches(ordered, _replay_batches, schema).where(F.col("away").isNotNull())
 
 
-def _correct_openings(spells: pd.DataFrame) -> pd.DataFrame:
-    """Walk through one league-season's blocks, given one row per block and team, and improve their openings.
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The league-season and the rows of one block at a time, from rows that arrive block by block."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        start = 0
+        for block, rows in groupby(zip(*(batch[name].to_pylist() for name in _BLOCK))):
+            part = batch.slice(start, len(list(rows)))
+            start += len(part)
+            yield block, part
+
+    for block, found in groupby((part for batch in batches for part in parts(batch)), itemgetter(0)):
+        yield block[:-1], pa.Table.from_batches([part for _, part in found])
+
+
+def _correct_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk through blocks in order, given one row per block and team, and improve their openings.
 
     A block's closings were computed from openings that are now known to be off. Each team keeps part of
     its own error, and what the teams forget is shared among them, because games only move points around.
     """
-    ratings: dict[str, float] = {}
-    corrected = []
-    for _, block in spells.groupby("block", sort=True):
-        opening = np.array([ratings.get(team, INITIAL_RATING) for team in block["team"]])
-        error = opening - block["opening"].to_numpy()
-        kept = (1 - _FORGETTING) ** block["games"].to_numpy()
-        carried = kept * error + (1 - kept) * np.average(error, weights=1 - kept)
-        ratings.update(zip(block["team"], block["closing"].to_numpy() + carried))
-        corrected.append(block[[*_BLOCK, "team"]].assign(opening=opening, correction=np.abs(error)))
-    return pd.concat(corrected)
+    for _, blocks in groupby(_whole_blocks(batches), itemgetter(0)):
+        ratings: dict[str, float] = {}
+        for _, block in blocks:
+            teams = block["team"].to_pylist()
+            opening = np.array([ratings.get(team, INITIAL_RATING) for team in teams])
+            error = opening - block["opening"].to_numpy()
+            kept = (1 - _FORGETTING) ** block["games"].to_numpy()
+            carried = kept * error + (1 - kept) * np.average(error, weights=1 - kept)
+            ratings.update(zip(teams, block["closing"].to_numpy() + carried))
+            corrected = block.select([*_BLOCK, "team"]).append_column("opening", pa.array(opening))
+            yield from corrected.append_column("correction", pa.array(np.abs(error))).to_batches()
 
 
 def _settle_openings(games: DataFrame, seasons: OrderedGroups) -> DataFrame:
@@ -102,7 +118,8 @@ def _settle_openings(games: DataFrame, seasons: OrderedGroups) -> DataFrame:
             F.min_by(own("rating"), F.struct(*_ORDER)).alias("opening"),
             F.max_by(after, F.struct(*_ORDER)).alias("closing"),
         )
-        openings = materialize(spells.groupBy(*LEAGUE_SEASON).applyInPandas(_correct_openings, _OPENINGS))
+        in_order = spells.repartition(*LEAGUE_SEASON).sortWithinPartitions(*_BLOCK, "team")
+        openings = materialize(map_batches(in_order, _correct_openings, _OPENINGS))
         if openings.where(F.col("correction") > _TOLERANCE).isEmpty():
             break
     return openings

@@ -11,6 +11,7 @@ from moundcast.features import elo, pitchers, starters
 from moundcast.games import finished_games
 from moundcast.queries import features, teams
 from moundcast.reports.bradley_terry import adjusted_strengths
+from moundcast.session import default_setting
 from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.data import frame, input_frame
 from tests.support.plain_jobs import key_of
@@ -103,7 +104,9 @@ def test_a_long_season_replayed_in_blocks_gives_the_same_ratings(spark, small_bl
         start = datetime(2025, 4, 1) + timedelta(number // 100)
         rows.append((number, int(number % 50 == 0), 2025, start, home, away, random.randrange(4) + (home == "A"), 2))
     games = frame(spark, RESULTS, rows)
-    assert_same_rows(elo.pregame_elo(games), replay_elo(as_dicts(games)), tolerance=1e-11)
+    # Batches this short divide the teams of a block.
+    with default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "300"):
+        assert_same_rows(elo.pregame_elo(games), replay_elo(as_dicts(games)), tolerance=1e-11)
 
 
 def assert_most_likely(strengths, games):
