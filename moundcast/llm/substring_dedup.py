@@ -9,6 +9,8 @@ divided into slices by window hash, and blocks exchange packed messages with the
    them exactly and clears the bits of the windows for which it knows no earlier document.
 3. Blocks cut out what is still marked, and what repeats within themselves.
 
+A message without a mark is not sent, so after the sketches the traffic follows the repeats and not the corpus.
+
 Windows are told apart by their slice and 96 more bits of hash. Among 10^13 windows, the chance that any two are
 confused is below one in a billion. See Cormode and Muthukrishnan, "An Improved Data Stream Summary" (2005).
 """
@@ -73,10 +75,12 @@ def _marks(messages: pa.Table) -> np.ndarray:
 
 
 def _reply(messages: pa.Table, marks: np.ndarray) -> pa.Table:
+    """An answer to each of the messages that has a marked window."""
     places, bounds = _bit_places(messages)
     bits = np.zeros(8 * bounds[-1], bool)
     bits[places] = marks
-    return messages.select(["block", "slice", "windows"]).append_column("marks", _pack(np.packbits(bits), bounds))
+    replies = messages.select(["block", "slice", "windows"]).append_column("marks", _pack(np.packbits(bits), bounds))
+    return replies.filter(pa.array(np.logical_or.reduceat(bits, 8 * bounds[:-1])))
 
 
 def estimate_counts(added: Sequence[np.ndarray], asked: np.ndarray, width_bits: int) -> np.ndarray:
@@ -108,6 +112,12 @@ class _Block:
         self.bounds = np.append(np.flatnonzero(changes(slices)), len(slices))
         self.slices = np.int32(slices[self.bounds[:-1]])
 
+    def marked_by(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows that ``replies`` mark, and the bounds of the replies among them."""
+        windows, marked = replies["windows"].to_numpy(), np.flatnonzero(_marks(replies))
+        firsts = self.bounds[np.searchsorted(self.slices, replies["slice"].to_numpy())]
+        return ranges(firsts, windows)[marked], np.searchsorted(marked, bounds_of(windows))
+
 
 @dataclass(frozen=True)
 class _Passes:
@@ -138,11 +148,10 @@ class _Passes:
         return _reply(sketches, estimate_counts([codes, repeats], codes, width_bits) > 1)
 
     def nominate(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block, replies = _Block(rows, self), replies.sort_by("slice")
-        marked = np.flatnonzero(_marks(replies))
+        block = _Block(rows, self)
+        marked, bounds = block.marked_by(replies)
         for column in ("codes", "checks", "first_documents"):
-            packed = _pack(getattr(block, column)[marked], np.searchsorted(marked, block.bounds))
-            replies = replies.append_column(column, packed)
+            replies = replies.append_column(column, _pack(getattr(block, column)[marked], bounds))
         return replies
 
     def decide(self, nominated: pa.Table) -> pa.Table:
@@ -154,8 +163,9 @@ class _Passes:
 
     def cut(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(rows, self)
-        earlier_elsewhere = _marks(replies.sort_by("slice"))[block.groups]
-        starts = block.starts[earlier_elsewhere | (block.first_documents[block.groups] < block.documents)]
+        earlier_elsewhere = np.zeros(len(block.codes), bool)
+        earlier_elsewhere[block.marked_by(replies)[0]] = True
+        starts = block.starts[earlier_elsewhere[block.groups] | (block.first_documents[block.groups] < block.documents)]
         removed = covered(starts, starts + self.window_words, len(block.words.ids))
         rows = rows.append_column("n_words", pa.array(np.diff(block.words.bounds)))
         rows = rows.append_column("n_removed", pa.array(block.words.count(removed)))

@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moundcast.llm import queries
-from moundcast.llm.substring_dedup import estimate_counts, remove_repeated_windows
+from moundcast.llm.substring_dedup import _Passes, estimate_counts, remove_repeated_windows
 from tests.llm import plain
-from tests.llm.corpora import doc, odd_documents, only, table, with_clashing_columns
+from tests.llm.corpora import doc, odd_documents, only, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
@@ -43,6 +44,14 @@ def test_merged_sketches_never_underestimate_and_pass_few_single_windows():
     assert (estimates[:10_000] > 1).mean() < 0.01
 
 
+def test_only_slices_with_a_repeat_answer_a_block():
+    passes, passage = _Passes("text", 13, slices=500, counters_per_window=1000), prose(0, 14)
+    blocks = [pa.table({"id": [key], "block": [key], "text": [f"{prose(key, 500)} {passage}"]}) for key in (1, 2)]
+    sketches = pa.concat_tables(map(passes.sketch, blocks))
+    assert len(sketches) > 500
+    assert sorted(passes.estimate(sketches)["block"].to_pylist()) == [1, 1, 2, 2]
+
+
 def test_the_white_space_around_a_cut_stays(spark):
     docs = table(spark, [doc(1, "a b c"), doc(2, "é\n\na  b\tc\nend")])
     row = remove_repeated_windows(docs, 3).where("doc_id = 2").first()
