@@ -1,6 +1,6 @@
 """How good the bookmakers' lines were, and what betting on them would have paid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.functions.odds import is_playable, payout, settle
@@ -102,18 +102,37 @@ def betting_summary(bets: DataFrame) -> DataFrame:
 def pairing_audit(games: DataFrame, positional_quotes: DataFrame) -> DataFrame:
     """How often ``quotes_by_position`` would hand one of ``priced_games`` another game's odds, and at what cost.
 
-    Paired by start time alone, every game ends up with the first quote of its time slot. So only that
-    quote is joined, and the pairs within a slot are never formed.
+    Paired by start time alone, every game ends up with the first quote of its time slot. Games are counted per
+    quote and then per slot, so nothing is joined, and a crowded slot is no more work for one task than any other.
     """
-    first = opening_odds(positional_quotes, START_SLOT)
-    slots = first.select(*START_SLOT, F.struct("odds_row", "home_ml", "away_ml").alias("slot"))
-    own_pick = market_pick(F.col("home_ml"), F.col("away_ml"))
-    slot_pick = market_pick(F.col("slot.home_ml"), F.col("slot.away_ml"))
-    leagues = lookup(games, slots, START_SLOT).groupBy(*LEAGUE_SEASON)
+    pick, slot_pick, count = market_pick(F.col("home_ml"), F.col("away_ml")), F.col("slot_pick"), F.col("games")
+    first = opening_odds(positional_quotes, START_SLOT).select(*START_SLOT, "odds_row", pick.alias("slot_pick"))
+    picked = games.select(*START_SLOT, "odds_row", "home_win", pick.alias("own_pick"))
+    tallies = {
+        "games": F.count("own_pick"),
+        "home_picks": F.count_if(F.col("own_pick") == 1),
+        "home_wins": F.count_if(F.col("home_win") == 1),
+        "correct_own": F.count_if(F.col("own_pick") == F.col("home_win")),
+    }
+    by_quote = picked.unionByName(first, allowMissingColumns=True).groupBy(*START_SLOT, "odds_row")
+    quotes = by_quote.agg(*[tally.alias(name) for name, tally in tallies.items()], F.max(slot_pick).alias("slot_pick"))
+    slots = quotes.groupBy(*START_SLOT).agg(
+        *[F.sum(name).alias(name) for name in tallies],
+        F.max(slot_pick).alias("slot_pick"),
+        F.sum(F.when(slot_pick.isNotNull(), count).otherwise(0)).alias("with_first_quote"),
+        F.sum(F.when(F.col("odds_row").isNull(), count).otherwise(0)).alias("without_quote"),
+    )
+    well_paired = F.when(slot_pick.isNull(), F.col("without_quote")).otherwise(F.col("with_first_quote"))
+
+    def unlike_slot(ones: str) -> Column:
+        # A slot without a quote picks the away team, as equal prices do.
+        return F.when(slot_pick == 1, count - F.col(ones)).otherwise(F.col(ones))
+
+    leagues = slots.where(count > 0).groupBy(*LEAGUE_SEASON)
     return leagues.agg(
-        F.count("*").alias("games"),
-        F.count_if(~F.col("odds_row").eqNullSafe(F.col("slot.odds_row"))).alias("mispaired"),
-        F.count_if(own_pick != slot_pick).alias("picks_changed"),
-        F.count_if(own_pick == F.col("home_win")).alias("correct_own"),
-        F.count_if(slot_pick == F.col("home_win")).alias("correct_positional"),
+        F.sum(count).alias("games"),
+        F.sum(count - well_paired).alias("mispaired"),
+        F.sum(unlike_slot("home_picks")).alias("picks_changed"),
+        F.sum("correct_own").alias("correct_own"),
+        F.sum(count - unlike_slot("home_wins")).alias("correct_positional"),
     )
