@@ -193,8 +193,9 @@ def test_importance_is_measured_on_the_boosted_trees(sample, asked_for):
     assert rows[0].importance > 0
 
 
-def test_the_raw_files_report_compares_the_three_learners(sample, asked_for):
-    report = {row.model: row for row in sample.run(models.raw_files_to_model_report).collect()}
+@pytest.mark.parametrize("query", [models.train_and_compare_models, models.raw_files_to_model_report])
+def test_each_report_compares_the_three_learners(sample, asked_for, query):
+    report = {row.model: row for row in sample.run(query).collect()}
     assert set(asked_for) == {Logistic(), Forest(), Boosting()}
     assert all(row.tn + row.fp + row.fn + row.tp == row.test_games > 0 for row in report.values())
     assert len({row.auc for row in report.values()}) == 4

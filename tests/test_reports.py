@@ -96,6 +96,18 @@ def test_cold_starts(league):
     assert figures(league.run(features.cold_start_report), "month", *kinds) == expected
 
 
+def test_a_streak_takes_three_outings_and_ends_where_recent_form_equals_the_season(spark, tmp_path):
+    # Every outing is nine innings. After the ninth, the season and the last three both average one run. After the
+    # fifteenth they average 1.6 and 2, and only the two outings after that are better than the season again.
+    runs = [6, 0, 0, 0, 0, 0, 0, 0, 3, 3, 3, 3, 3, 3, 0, 0, 0]
+    outings = [outing(date(2025, 4, day), "Al_Pine", "Otters", 1, 9.0, earned) for day, earned in enumerate(runs, 1)]
+    streaks = DataSet.write(spark, tmp_path, {"game_logs": numbered(*outings)}).run(features.pitcher_form_streaks)
+    assert figures(streaks, "first_row", "form", "first_date", "last_date", "outings") == [
+        (4, "hot", date(2025, 4, 4), date(2025, 4, 8), 5),
+        (10, "slump", date(2025, 4, 10), date(2025, 4, 15), 6),
+    ]
+
+
 def test_bullpens(league):
     names = ("src_row", "away_relief_outs", "away_bullpen_era", "home_relief_outs", "home_bullpen_era")
     expected = [(1, 0, 0, 0, 0), (2, 4, 13.5, 9, 0), (3, 6, 9, 9, 0)]
