@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from moundcast.llm.batches import changes, digests, list_array, map_texts, owners, struct_array
 from moundcast.llm.tables import DOCUMENT_KEY, Carried, document_key, named
 from moundcast.llm.text import only_lines, runs_without
+from moundcast.operators.joins import lookup
 from moundcast.operators.tasks import map_batches
 from moundcast.storage.scratch import materialize, materialize_outcome
 
+_LINE = ["high", "low"]
 _HASHED_LINES = "struct<n_lines: int, lines: array<struct<position: int, high: bigint, low: bigint>>>"
 
 
@@ -35,40 +37,36 @@ def _hash_lines(texts: pa.Array, min_chars: int) -> pa.Array:
 
 
 def _later_occurrences(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """Stream through a sorted range and give the occurrences to drop, as ``settled``.
+    """Stream through a sorted range, holding one batch at a time, and give the occurrences to drop as ``settled``.
 
-    The range's first and last line may go on in other ranges. Their first ``min_documents`` documents are
-    given unsettled; any further document loses the line, whatever the other ranges hold.
+    A batch's first and last line may go on in other batches. Their first ``min_documents`` documents are
+    given unsettled; any further document loses the line, whatever the other batches hold.
     """
-
-    def marked(rows: pa.Table, settled: bool) -> list[pa.RecordBatch]:
-        return rows.append_column("settled", pa.repeat(settled, len(rows))).to_batches()
-
-    held = []
-    for batch in filter(len, batches):
-        rows = pa.Table.from_batches([*held, batch])
-        high, low, document = (rows[name].to_numpy() for name in ("high", "low", "id"))
+    for rows in filter(len, batches):
+        high, low, document = (rows[name].to_numpy() for name in (*_LINE, "id"))
         new_line, new_document = changes(high, low), changes(high, low, document)
         line, seen = np.cumsum(new_line) - 1, np.cumsum(new_document)
         earlier_documents = seen - seen[new_line][line]
         common = np.bincount(line[new_document])[line] >= min_documents
         undecided = ((line == 0) | (line == line[-1])) & (earlier_documents < min_documents)
-        yield from marked(rows.filter(common & (earlier_documents > 0) & ~undecided), True)
-        held = rows.filter(undecided).combine_chunks().to_batches()
-    if held:
-        yield from marked(pa.Table.from_batches(held), False)
+        yield rows.append_column("settled", pa.array(~undecided)).filter(undecided | common & (earlier_documents > 0))
+
+
+def _later_at_seams(unsettled: DataFrame, min_documents: int) -> DataFrame:
+    """The unsettled occurrences to drop. Each task passes on only a line's leading documents to be ranked."""
+    rank = F.row_number().over(Window.partitionBy(*_LINE).orderBy(F.desc("id")))
+    leading = unsettled.select(*_LINE, "id").distinct().withColumn("rank", rank).where(F.col("rank") <= min_documents)
+    lines = leading.groupBy(*_LINE).agg(*named(keeper=F.max("id"), common=F.count("*") == min_documents))
+    return lookup(unsettled, lines.where("common"), _LINE, "inner").where("id < keeper")
 
 
 def _dropped_lines(occurrences: DataFrame, min_documents: int) -> DataFrame:
-    order = [F.col("high"), F.col("low"), F.desc("id"), F.col("position")]
+    order = [*_LINE, F.desc("id"), "position", "text_hash"]
     ranges = occurrences.repartitionByRange(*order).sortWithinPartitions(*order)
     stream = partial(_later_occurrences, min_documents=min_documents)
     streamed = materialize(map_batches(ranges, stream, f"{ranges.schema.toDDL()}, settled boolean"))
-    # Each range has left only a few documents of at most two lines unsettled.
-    line = Window.partitionBy("high", "low")
-    seams = streamed.where("NOT settled").withColumn("rank", F.dense_rank().over(line.orderBy(F.desc("id"))))
-    seams = seams.withColumn("common", F.max("rank").over(line) >= min_documents).where("common AND rank > 1")
-    return streamed.where("settled").union(seams.select(*streamed.columns)).select(*DOCUMENT_KEY, "position")
+    at_seams, place = _later_at_seams(streamed.where("NOT settled"), min_documents), [*DOCUMENT_KEY, "position"]
+    return streamed.where("settled").select(*place).union(at_seams.select(*place))
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from moundcast.llm import queries
-from moundcast.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from moundcast.llm.line_dedup import _later_occurrences, apply_bitmaps, keep_bitmaps
 from moundcast.session import default_setting
 from tests.llm import plain
 from tests.llm.corpora import doc, odd_documents, only, table, with_clashing_columns
@@ -35,3 +37,10 @@ def test_bitmaps_list_the_runs_of_kept_lines_and_lengths_count_code_points(spark
     docs = table(spark, [doc(number, f"{short}\n\n{long}\n {long}\nend {number}") for number in range(5)])
     bitmaps = {row.id: [tuple(run) for run in row.keep] for row in keep_bitmaps(docs).collect()}
     assert bitmaps == dict.fromkeys(range(4), [(0, 2), (4, 5)]) | {4: [(0, 5)]}
+
+
+def test_the_occurrences_of_a_dominant_id_are_not_held_back():
+    batch = pa.record_batch({"high": [1] * 100, "low": [2] * 100, "id": [7] * 100})
+    batches = iter([batch] * 50)
+    first = next(_later_occurrences(batches, min_documents=5))
+    assert (first["settled"].to_pylist(), len(list(batches))) == ([False] * 100, 49)
