@@ -21,14 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundcast.llm.batches import Words, bounds_of, changes, covered, digests, flat_bytes, ranges, rolling_hash
-from moundcast.llm.tables import HIGHEST_ID, Carried
-from moundcast.llm.text import SPANS, without_bytes
+from moundcast.llm.tables import DOCUMENT_KEY, HIGHEST_ID, Carried, document_key, named
+from moundcast.llm.text import SPANS, or_empty, without_bytes
+from moundcast.operators.joins import broadcast_if_small, lookup
 from moundcast.session import shuffle_tasks
+from moundcast.storage.scratch import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
 BLOCK_BYTES = 4 << 20
@@ -38,7 +40,9 @@ _HASH_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SKETCH_ROWS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 _BLOCKS_PER_SLICE = 2
+_ROW_OVERHEAD_BYTES = 8
 _ADDRESS = "block int, slice int, windows int"
+_RESULTS = ["n_words", "n_removed", "spans"]
 
 
 def _group_equal(high: np.ndarray, low: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,29 +176,11 @@ class _Passes:
         return rows.append_column("spans", block.words.byte_spans(removed))
 
 
-def remove_repeated_windows(
-    docs: DataFrame, window_words: int = 13, block_bytes: int = BLOCK_BYTES, counters_per_window: float = 4.0
-) -> DataFrame:
-    """Every row, without the words of its ``text`` that lie in a window which a document of smaller id also has.
-
-    A window is ``window_words`` consecutive words, and is judged on the input. ``n_removed`` of ``n_words`` go;
-    ``spans`` are the UTF-8 bytes that were cut, and the white space around them stays. A task holds about
-    ``block_bytes`` of text at a time, and larger blocks make for fewer messages. Each row of the sketch has at
-    least ``counters_per_window`` counters for every window. Neither setting affects the result.
-
-    Null, empty and short texts have no windows and stay as they are. Rows that share an id, as repeated rows
-    do, take nothing from each other, nor does a document from itself. A null id is the largest.
-    """
-    carried = Carried(docs)
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(shuffle_tasks(docs.sparkSession), math.ceil(total_bytes / block_bytes))
-    passes = _Passes(carried["text"], window_words, math.ceil(count / _BLOCKS_PER_SLICE), counters_per_window)
-    rows = carried.beside(
-        id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(HIGHEST_ID)),
-        block=F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"),
-    )
+def _judged(rows: DataFrame, passes: _Passes, n_blocks: int) -> DataFrame:
+    """``rows`` with ``_RESULTS``."""
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_blocks)).cast("int"))
     # All three passes read the files of this one shuffle, and a block that is computed again has the same rows.
-    blocks = rows.repartition(shuffle_tasks(docs.sparkSession), "block").groupBy("block")
+    blocks = rows.repartition(shuffle_tasks(rows.sparkSession), "block").groupBy("block")
     reply = f"{_ADDRESS}, marks binary"
 
     sketches = blocks.applyInArrow(lambda block: passes.sketch(block), f"{_ADDRESS}, codes binary, repeats binary")
@@ -208,5 +194,45 @@ def remove_repeated_windows(
         lambda block, replies: passes.cut(block, replies),
         StructType([*rows.schema, *StructType.fromDDL(f"n_words bigint, n_removed bigint, spans {SPANS}")]),
     )
-    kept = without_bytes(F.col(carried["text"]), F.col("spans"))
-    return carried.restore(judged, "n_words", "n_removed", "spans", text=kept)
+    return judged.drop("block")
+
+
+def _judged_with_crowds(rows: DataFrame, crowds: DataFrame, passes: _Passes, n_blocks: int) -> DataFrame:
+    """Like ``_judged``, but of each key in ``crowds`` only one row enters a block, and all share its result."""
+    crowded = lookup(rows, crowds, DOCUMENT_KEY, "left_semi")
+    copy = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("id"))
+    one_each = crowded.withColumn("copy", copy).where("copy = 1").drop("copy")
+    judged = _judged(lookup(rows, crowds, DOCUMENT_KEY, "left_anti").union(one_each), passes, n_blocks)
+    shared = lookup(judged, crowds, DOCUMENT_KEY, "left_semi").select(*DOCUMENT_KEY, *_RESULTS)
+    return lookup(judged, crowds, DOCUMENT_KEY, "left_anti").unionByName(lookup(crowded, shared, DOCUMENT_KEY))
+
+
+def remove_repeated_windows(
+    docs: DataFrame, window_words: int = 13, block_bytes: int = BLOCK_BYTES, counters_per_window: float = 4.0
+) -> DataFrame:
+    """Every row, without the words of its ``text`` that lie in a window which a document of smaller id also has.
+
+    A window is ``window_words`` consecutive words, and is judged on the input. ``n_removed`` of ``n_words`` go;
+    ``spans`` are the UTF-8 bytes that were cut, and the white space around them stays. A task holds about
+    ``block_bytes`` of text at a time, and larger blocks make for fewer messages. Each row of the sketch has at
+    least ``counters_per_window`` counters for every window. Neither setting affects the result.
+
+    Null, empty and short texts have no windows and stay as they are. Rows that share an id, as repeated rows
+    do, take nothing from each other, nor does a document from itself. A null id is the largest. A row whose repeats
+    would overflow a block is judged once for all of them.
+    """
+    carried = Carried(docs)
+    text = carried["text"]
+    rows = carried.beside(**document_key() | {"id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(HIGHEST_ID))})
+    size = F.octet_length(or_empty(text)).cast("bigint")
+    overflows = (F.count("*") - 1) * (F.max(size) + _ROW_OVERHEAD_BYTES) > block_bytes
+    sizes = materialize(rows.groupBy(*DOCUMENT_KEY).agg(*named(size=F.sum(size), overflows=overflows)))
+    total_bytes, n_crowds = sizes.agg(F.sum("size"), F.count_if("overflows")).first()
+    count = max(shuffle_tasks(docs.sparkSession), math.ceil((total_bytes or 0) / block_bytes))
+    passes = _Passes(text, window_words, math.ceil(count / _BLOCKS_PER_SLICE), counters_per_window)
+    if n_crowds:
+        crowds = broadcast_if_small(sizes.where("overflows").select(*DOCUMENT_KEY), n_crowds)
+        judged = _judged_with_crowds(rows, crowds, passes, count)
+    else:
+        judged = _judged(rows, passes, count)
+    return carried.restore(judged, *_RESULTS, text=without_bytes(F.col(text), F.col("spans")))

@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from moundcast.llm import queries
+from moundcast.llm import queries, substring_dedup
 from moundcast.llm.substring_dedup import _Passes, estimate_counts, remove_repeated_windows
 from tests.llm import plain
 from tests.llm.corpora import doc, odd_documents, only, prose, table, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.support.compare import as_dicts, assert_same_rows
 
 
 def assert_as_plain_python(result, docs, width):
@@ -36,6 +36,24 @@ def test_neither_small_blocks_nor_an_overfull_sketch_change_the_result(spark, co
     assert_as_plain_python(result, docs, 5)
 
 
+def test_rows_repeated_beyond_the_size_of_a_block_enter_it_once(spark, monkeypatch):
+    passage = prose(0, 20)
+    docs = [doc(number, f"{prose(number, 20)} {passage}") for number in range(1, 30)]
+    docs += [doc(None, f"{passage} end", source=f"copy {number}") for number in range(300)]
+    docs += [doc(0, passage)] * 300 + [doc(None, None)] * 300 + [doc(40, passage)] * 2
+    judge, entered = substring_dedup._judged, []
+
+    def counting(rows, *settings):
+        entered.append(rows.count())
+        return judge(rows, *settings)
+
+    monkeypatch.setattr(substring_dedup, "_judged", counting)
+    result = as_dicts(remove_repeated_windows(with_clashing_columns(table(spark, docs)), block_bytes=2000))
+    assert_as_plain_python(result, docs, 13)
+    assert_same_rows(only(result, "doc_id", "source"), only(docs, "doc_id", "source"))
+    assert entered == [29 + 3 + 2]
+
+
 def test_merged_sketches_never_underestimate_and_pass_few_single_windows():
     codes = np.random.default_rng(1).integers(0, 1 << 32, 20_000, np.uint32)
     estimates = estimate_counts([codes[:12_000], codes[10_000:]], codes, width_bits=17)
