@@ -39,6 +39,15 @@ def test_bitmaps_list_the_runs_of_kept_lines_and_lengths_count_code_points(spark
     assert bitmaps == dict.fromkeys(range(4), [(0, 2), (4, 5)]) | {4: [(0, 5)]}
 
 
+def test_a_dominant_id_counts_once_however_many_batches_it_fills(spark):
+    rows = [doc(None, f"common\nrare\nown {number}") for number in range(100)] + [doc(9, "common\nrare")] * 100
+    rows += [doc(number, "common\nrare" if number < 2 else "common") for number in range(3)]
+    docs, expected = table(spark, rows), plain.line_dedup(rows, min_chars=1)
+    assert sum(row["n_dropped"] for row in expected) == 103
+    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert_same_rows(only(apply_bitmaps(docs, keep_bitmaps(docs, min_chars=1)), *expected[0]), expected)
+
+
 def test_the_occurrences_of_a_dominant_id_are_not_held_back():
     batch = pa.record_batch({"high": [1] * 100, "low": [2] * 100, "id": [7] * 100})
     batches = iter([batch] * 50)

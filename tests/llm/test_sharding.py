@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from moundcast.llm import queries, sharding
+from moundcast.llm.mixing import Recipe, mix
 from moundcast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import doc, odd_documents, only, table, with_clashing_columns
 from tests.support.compare import as_dicts, assert_same_rows
@@ -64,6 +65,15 @@ def test_shards_are_written_in_the_order_of_an_uneven_key(spark, tmp_path):
     assert_balanced(pq.read_table(tmp_path / "shards").to_pylist(), 3, 5)
 
 
+def test_sharding_a_mix_by_place_scatters_the_epochs_of_a_document(spark):
+    docs = table(spark, [doc(number, f"text {number:03}") for number in range(200)])
+    mixed = mix(docs, Recipe({}, corpus_share=2, max_epochs=2))
+    rows = as_dicts(assign_shards(mixed, 8, key=mixed["place"]))
+    assert_balanced(rows, 8, 8)
+    assert len(rows) == 400
+    assert len({(row["doc_id"], row["shard"]) for row in rows}) > 350
+
+
 def test_odd_rows_all_get_a_place_and_repeated_rows_share_a_shard(spark):
     docs = odd_documents()
     rows = as_dicts(assign_shards(with_clashing_columns(table(spark, docs)), 24))
