@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.games import GAME_KEY, LEAGUE_SEASON, TEAM_SEASON, opposing, own, team_sides
@@ -18,6 +18,7 @@ from moundcast.models.learners import SEED
 from moundcast.operators.joins import having_key_in, lookup
 from moundcast.operators.tasks import map_batches, spread_by
 from moundcast.reports.teams import with_playoff_field
+from moundcast.session import shuffle_tasks
 from moundcast.storage.scratch import materialize
 
 # The standard error of a chance is at most 0.005.
@@ -25,7 +26,10 @@ REPLAYS = 10_000
 
 _REPLAYS_PER_BLOCK = 1000
 _SIDES_AT_ONCE = 1000
+# So few draws at a time stay in the processor's cache.
+_REPLAYS_AT_ONCE = 10
 _TEAM = "league_id bigint, season int, team string"
+_LEAGUE_BLOCK = (*LEAGUE_SEASON, "block")
 
 
 def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,17 +39,19 @@ def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(np.append(True, np.any(changed, axis=0)))
         game, score, at_home = (sides[name].to_numpy(False) for name in ("game", "score", "at_home"))
         for block, replays in enumerate(np.arange(REPLAYS).reshape(-1, _REPLAYS_PER_BLOCK)):
-            won = (uniforms(game, replays) < score[:, None]) == at_home[:, None]
-            wins = pa.array(list(np.add.reduceat(won, firsts, dtype=np.int32)), pa.list_(pa.int32()))
+            home_won = [uniforms(game, some) < score[:, None] for some in replays.reshape(-1, _REPLAYS_AT_ONCE)]
+            won = np.hstack(home_won) == at_home[:, None]
+            wins = pa.array(map(np.ndarray.tobytes, np.add.reduceat(won, firsts, dtype=np.int16)), pa.binary())
             teams = sides.select(TEAM_SEASON).take(firsts)
             yield teams.append_column("block", pa.repeat(block, len(firsts))).append_column("wins", wins)
 
 
-def _qualify(league: pa.Table) -> pa.Table:
+def _qualify(league: pa.Table, played: pa.Table) -> pa.Table:
     """How many of a block's replays each team qualifies in. Tied teams share the last places equally."""
-    played, totals = league["wins"].combine_chunks(), np.zeros((len(league), _REPLAYS_PER_BLOCK), np.int64)
-    totals[played.is_valid().to_numpy(False)] = played.flatten().to_numpy().reshape(-1, _REPLAYS_PER_BLOCK)
-    totals += league["wins_before"].to_numpy()[:, None]
+    totals = np.repeat(league["wins_before"].to_numpy()[:, None], _REPLAYS_PER_BLOCK, axis=1)
+    of_team = dict(zip(league["team"].to_pylist(), totals))
+    for team, wins in zip(played["team"].to_pylist(), played["wins"].to_pylist()):
+        of_team[team] += np.frombuffer(wins, np.int16)
     places = min(league["field_size"][0].as_py(), len(league))
     bar = np.sort(totals, axis=0)[-max(places, 1)]
     above, tied = totals > bar, totals == bar
@@ -53,11 +59,6 @@ def _qualify(league: pa.Table) -> pa.Table:
     return league.select(TEAM_SEASON).append_column("qualified", pa.array(shares.sum(axis=1)))
 
 
-def _add_up(parts: Column) -> Column:
-    nothing = F.array_repeat(F.lit(0), _REPLAYS_PER_BLOCK)
-    return F.aggregate(parts, nothing, lambda total, part: F.zip_with(total, part, lambda one, other: one + other))
-
-
 def playoff_chances(played: DataFrame, remaining: DataFrame, playoff_teams: DataFrame, seed: int = SEED) -> DataFrame:
     """The standings and chances in each league-season that has ``remaining`` games, whose ``score`` is the home side's.
 
@@ -78,10 +79,13 @@ def playoff_chances(played: DataFrame, remaining: DataFrame, playoff_teams: Data
     teams = materialize(with_playoff_field(standings, playoff_teams))
 
     draws = ahead.select(*TEAM_SEASON, F.xxhash64(F.lit(seed), *GAME_KEY).alias("game"), "score", "at_home")
-    parts = map_batches(draws.sortWithinPartitions(*TEAM_SEASON), _play, f"{_TEAM}, block bigint, wins array<int>")
-    wins = parts.groupBy(*TEAM_SEASON, "block").agg(_add_up(F.collect_list("wins")).alias("wins"))
-    each_block = teams.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(REPLAYS // _REPLAYS_PER_BLOCK - 1))))
-    tables = spread_by(lookup(each_block, wins, [*TEAM_SEASON, "block"]), *LEAGUE_SEASON, "block")
-    qualified = tables.groupBy(*LEAGUE_SEASON, "block").applyInArrow(_qualify, f"{_TEAM}, qualified double")
+    # Ranges keep a team's games together, so that few partial sums travel, and still divide a very busy team.
+    by_team = draws.repartitionByRange(shuffle_tasks(draws.sparkSession), *TEAM_SEASON, "game")
+    wins = map_batches(by_team.sortWithinPartitions(*TEAM_SEASON), _play, f"{_TEAM}, block bigint, wins binary")
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REPLAYS // _REPLAYS_PER_BLOCK - 1))).alias("block")
+    each_block = teams.select(*TEAM_SEASON, "wins_before", "field_size", blocks)
+    # In a join, Spark would take the wins to be as small as the games that they come from, and broadcast them.
+    leagues, outcomes = (spread_by(rows, *_LEAGUE_BLOCK).groupBy(*_LEAGUE_BLOCK) for rows in (each_block, wins))
+    qualified = leagues.cogroup(outcomes).applyInArrow(_qualify, f"{_TEAM}, qualified double")
     chances = qualified.groupBy(*TEAM_SEASON).agg(F.round(F.sum("qualified") / REPLAYS, 12).alias("playoff_chance"))
     return lookup(teams, chances, TEAM_SEASON).select(*standings.columns, "field_size", "playoff_chance", "actual")

@@ -6,8 +6,10 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from moundcast.games import finished_games
 from moundcast.operators.joins import balanced_lookup, lookup
 from moundcast.queries import deliveries, features, games, logs, market, names, teams
+from moundcast.reports.playoffs import playoff_chances
 from moundcast.session import default_setting
 from moundcast.sources.log_files import file_outings, file_report, rejected_files
 
@@ -91,3 +93,11 @@ def test_a_balanced_lookup_salts_a_dominant_key_without_adaptive_execution(spark
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
     assert sum(matched for _, matched in tasks) == 24_000
     assert max(matched for _, matched in tasks) < 10_000
+
+
+def test_replayed_wins_reach_their_league_without_a_join_that_could_broadcast_them(sample):
+    played = finished_games(sample.tables["game_schedule"])
+    remaining = played.where("split = 'test'").withColumn("score", F.lit(0.5))
+    plan = plan_of(playoff_chances(played.where("split = 'train'"), remaining, sample.tables["playoff_teams"]))
+    from_play_to_ranking = plan[plan.index("_qualify") : plan.index("_play(")]
+    assert not re.search("Broadcast|Join", from_play_to_ranking)
