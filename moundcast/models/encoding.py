@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moundcast.features.starters import feature_name
 from moundcast.functions.pitching import RECENT_STATS, SEASON_STATS
 from moundcast.games import SIDES, team_sides
+from moundcast.models.compact import Layout
 from moundcast.operators.joins import broadcast_if_small, lookup
 from moundcast.operators.ordered import number_rows
 from moundcast.storage.scratch import materialize
@@ -57,6 +58,11 @@ class Encoder:
         """The length of the input vector."""
         return len(self.values) + sum(self.team_counts.values())
 
+    @property
+    def layout(self) -> Layout:
+        """How many values and indicators the input vector has."""
+        return Layout(len(self.values), *[self.team_counts.get(side, 0) for side in SIDES])
+
     def _with_team_numbers(self, games: DataFrame) -> DataFrame:
         for side in SIDES:
             if side in self.team_counts:
@@ -103,6 +109,12 @@ class Encoder:
             names.append(f"_input_{side}")
         return VectorAssembler(inputCols=names, outputCol="features").transform(rows).select(*games.columns, "features")
 
+    def compact(self, games: DataFrame) -> DataFrame:
+        """Add the input vector as the struct ``_inputs``: the values, then each side's team number or 0."""
+        values = [F.coalesce(name, F.lit(0.0)).alias(f"value_{index}") for index, name in enumerate(self.values)]
+        teams = [F.coalesce(f"_{side}_no", F.lit(0)).cast("int").alias(side) for side in SIDES]
+        return self._with_team_numbers(games).select(*games.columns, F.struct(*values, *teams).alias("_inputs"))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the input order and the team lists under ``folder``."""
         publish(spark.range(1).select(F.lit(list(self.values)).cast("array<string>").alias("names")), folder, "values")

@@ -1,11 +1,15 @@
-"""The three classifiers, as settings that become Spark ML estimators."""
+"""The three classifiers, as settings that become Spark ML estimators, or compact models on large training sets."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
+from moundcast.models.compact import CompactModel, Examples
+from moundcast.models.ensembles import fit_boosting, fit_forest
+from moundcast.models.newton import MOST_INPUTS, fit_linear
+
 SEED = 42
 
 _MOST_GROVES = 8
@@ -20,6 +24,9 @@ class Learner(Protocol):
     def estimators(self, games: int) -> list[Estimator]:
         """What to fit on ``games`` training rows. The model's score is the mean of their probabilities."""
 
+    def fit_compact(self, examples: Examples) -> CompactModel | None:
+        """The same kind of model for a large training set, unless the ``estimators`` suit that set better."""
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -35,6 +42,9 @@ class Logistic:
         penalty = {"regParam": self.penalty / games, "standardization": False}
         return [LogisticRegression(family="binomial", maxIter=self.max_iterations, tol=tolerance, **penalty)]
 
+    def fit_compact(self, examples: Examples) -> CompactModel | None:
+        return fit_linear(examples, self.penalty, self.max_iterations) if sum(examples.layout) <= MOST_INPUTS else None
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -67,6 +77,9 @@ class Forest:
             for grove in range(groves)
         ]
 
+    def fit_compact(self, examples: Examples) -> CompactModel:
+        return fit_forest(examples, self.trees, self.max_depth, (self.min_split + 1) // 2, self.seed)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -92,6 +105,9 @@ class Boosting:
             )
         ]
 
+    def fit_compact(self, examples: Examples) -> CompactModel:
+        return fit_boosting(examples, **asdict(self))
+
 
 STANDARD_LEARNERS = {learner.name: learner for learner in (Logistic(), Forest(), Boosting())}
 

@@ -105,7 +105,8 @@ def team_feature_gains(games: DataFrame, learner: Learner = Logistic()) -> DataF
 def linear_weights(games: DataFrame, learner: Logistic = Logistic()) -> DataFrame:
     """Each input's ``weight`` in the linear model, and the factor on the odds of a home win per unit of it."""
     forecaster = fit_on_train(learner, games)
-    weights = forecaster.models.stages[0].coefficients.toArray().tolist() if forecaster.is_fitted else []
+    linear = forecaster.models.stages[0] if forecaster.models.stages else forecaster.compact
+    weights = list(map(float, linear.coefficients)) if forecaster.is_fitted else []
     weight = F.get(F.lit(weights).cast("array<double>"), F.col("position"))
     return forecaster.encoder.inputs(games.sparkSession).withColumns({"weight": weight, "odds_ratio": F.exp(weight)})
 
