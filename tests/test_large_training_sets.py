@@ -53,3 +53,9 @@ def test_boosted_trees_predict_held_out_games(run_as_large):
 
 def test_the_forest_predicts_held_out_games(run_as_large):
     assert auc_of(run_as_large(models.random_forest)) > 0.53
+
+
+def test_every_feature_is_ranked(run_as_large):
+    rows = run_as_large(models.feature_importance)
+    assert sorted(row["rank"] for row in rows) == list(range(1, 29))
+    assert max(row["importance"] for row in rows) > 0
