@@ -59,3 +59,8 @@ def test_every_feature_is_ranked(run_as_large):
     rows = run_as_large(models.feature_importance)
     assert sorted(row["rank"] for row in rows) == list(range(1, 29))
     assert max(row["importance"] for row in rows) > 0
+
+
+def test_models_without_teams_learn_from_the_odds(run_as_large):
+    aucs = {row["model"]: row["auc"] for row in run_as_large(models.odds_feature_study)}
+    assert min(aucs["logistic_regression"], aucs["random_forest"]) > 0.53
