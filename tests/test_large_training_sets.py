@@ -64,3 +64,9 @@ def test_every_feature_is_ranked(run_as_large):
 def test_models_without_teams_learn_from_the_odds(run_as_large):
     aucs = {row["model"]: row["auc"] for row in run_as_large(models.odds_feature_study)}
     assert min(aucs["logistic_regression"], aucs["random_forest"]) > 0.53
+
+
+def test_every_reloaded_version_scores_the_upcoming_games(sample, run_as_large):
+    rows, upcoming = run_as_large(models.promote_model), sample.defined("upcoming_game_features")
+    assert Counter(row["version"] for row in rows) == dict.fromkeys([1, 2, 3], len(upcoming))
+    assert {row["test_auc"] for row in rows if row["in_service"]} == {max(row["test_auc"] for row in rows)}
