@@ -70,3 +70,7 @@ def test_every_reloaded_version_scores_the_upcoming_games(sample, run_as_large):
     rows, upcoming = run_as_large(models.promote_model), sample.defined("upcoming_game_features")
     assert Counter(row["version"] for row in rows) == dict.fromkeys([1, 2, 3], len(upcoming))
     assert {row["test_auc"] for row in rows if row["in_service"]} == {max(row["test_auc"] for row in rows)}
+
+
+def test_three_learners_share_one_training_set(run_as_large):
+    assert [row["auc"] > 0.53 for row in run_as_large(models.train_and_compare_models)] == [True] * 4
