@@ -74,3 +74,8 @@ def test_every_reloaded_version_scores_the_upcoming_games(sample, run_as_large):
 
 def test_three_learners_share_one_training_set(run_as_large):
     assert [row["auc"] > 0.53 for row in run_as_large(models.train_and_compare_models)] == [True] * 4
+
+
+def test_the_strongest_teams_made_the_playoffs_more_often_than_others(run_as_large):
+    rows = run_as_large(models.postseason_validation)
+    assert np.mean([row["actual"] for row in rows if row["picked"]]) > np.mean([row["actual"] for row in rows])
