@@ -79,3 +79,9 @@ def test_three_learners_share_one_training_set(run_as_large):
 def test_the_strongest_teams_made_the_playoffs_more_often_than_others(run_as_large):
     rows = run_as_large(models.postseason_validation)
     assert np.mean([row["actual"] for row in rows if row["picked"]]) > np.mean([row["actual"] for row in rows])
+
+
+def test_tuning_chooses_the_best_of_six_forests(run_as_large):
+    rows = run_as_large(models.tune_random_forest)
+    assert len(rows) == 6
+    assert [row["validation_auc"] for row in rows if row["chosen"]] == [max(row["validation_auc"] for row in rows)]
