@@ -85,3 +85,9 @@ def test_tuning_chooses_the_best_of_six_forests(run_as_large):
     rows = run_as_large(models.tune_random_forest)
     assert len(rows) == 6
     assert [row["validation_auc"] for row in rows if row["chosen"]] == [max(row["validation_auc"] for row in rows)]
+
+
+def test_the_report_from_raw_files_judges_four_forecasters_on_all_test_games(run_as_large):
+    rows = run_as_large(models.raw_files_to_model_report)
+    assert len({row["auc"] for row in rows}) == 4
+    assert all(row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["test_games"] > 0 for row in rows)
