@@ -91,3 +91,9 @@ def test_the_report_from_raw_files_judges_four_forecasters_on_all_test_games(run
     rows = run_as_large(models.raw_files_to_model_report)
     assert len({row["auc"] for row in rows}) == 4
     assert all(row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["test_games"] > 0 for row in rows)
+
+
+def test_every_group_of_inputs_is_fitted(run_as_large):
+    aucs = {row["feature_group"]: row["auc"] for row in run_as_large(models.feature_group_ablation)}
+    assert len(set(aucs.values())) == 6
+    assert min(aucs["teams"], aucs["pitchers"], aucs["all"]) > 0.53
