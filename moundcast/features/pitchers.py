@@ -21,6 +21,11 @@ SHORTEST_STREAK = 3
 _OUTING_ID = ("src_row", *LOG_KEY, "game_date")
 
 
+def model_rates(season: Mapping[str, Column], recent: Mapping[str, Column]) -> dict[str, Column]:
+    """The 13 statistics from the totals of the season and of the last three outings, with 0 for anything unknown."""
+    return {name: F.coalesce(rate, F.lit(0.0)) for name, rate in (season_rates(season) | recent_rates(recent)).items()}
+
+
 class Form:
     """A pitcher's record at one moment: season ``sums`` and the last three ``outings``, newest first."""
 
@@ -44,8 +49,7 @@ class Form:
 
     def features(self, suffix: str = "") -> list[Column]:
         """The 13 statistics as a model sees them: 0 stands for anything unknown."""
-        rates = season_rates(self.season) | recent_rates(self.recent)
-        return [F.coalesce(rate, F.lit(0.0)).alias(name + suffix) for name, rate in rates.items()]
+        return [rate.alias(name + suffix) for name, rate in model_rates(self.season, self.recent).items()]
 
     def trend(self) -> Column:
         """``hot`` if the recent earned run average is below the season's, ``slump`` if above, else null."""
@@ -56,9 +60,9 @@ class Form:
         return F.when(direction < 0, "hot").when(direction > 0, "slump")
 
 
-def with_outs(logs: DataFrame) -> DataFrame:
-    """Outings reduced to their identity and ``MEASURES``."""
-    return logs.withColumn("outs", innings_to_outs(F.col("ip"))).select(*_OUTING_ID, *MEASURES)
+def with_outs(logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Outings reduced to their identity, ``MEASURES`` and the columns ``keep``."""
+    return logs.withColumn("outs", innings_to_outs(F.col("ip"))).select(*_OUTING_ID, *MEASURES, *keep)
 
 
 def pitcher_seasons(logs: DataFrame) -> OrderedGroups:
@@ -66,14 +70,14 @@ def pitcher_seasons(logs: DataFrame) -> OrderedGroups:
     return OrderedGroups.balanced(logs, LOG_KEY, OUTING_ORDER)
 
 
-def outing_history(logs: DataFrame, seasons: OrderedGroups | None = None) -> DataFrame:
+def outing_history(logs: DataFrame, seasons: OrderedGroups | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Every outing with its ``position`` in the season, ``cum_`` totals and the outings just before it.
 
     If ``logs`` is derived from a stored table, pass that table's ``pitcher_seasons`` to spare a pass over it.
     """
     totals = {f"cum_{name}": F.col(name) for name in MEASURES}
     recall = F.struct("game_date", *MEASURES)
-    return (seasons or pitcher_seasons(logs)).accumulate(with_outs(logs), totals, recall, RECENT_OUTINGS)
+    return (seasons or pitcher_seasons(logs)).accumulate(with_outs(logs, keep), totals, recall, RECENT_OUTINGS)
 
 
 def _named(columns: Mapping[str, Column], prefix: str = "") -> list[Column]:

@@ -5,11 +5,12 @@ in the key spreads even the most common starter over the whole calendar.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundcast.features.pitchers import Form, outing_history, pitcher_seasons
+from moundcast.features.pitchers import MEASURES, Form, model_rates, outing_history, pitcher_seasons
 from moundcast.functions.clock import day_of
 from moundcast.functions.names import pitcher_key
 from moundcast.functions.pitching import STATS
@@ -21,6 +22,8 @@ from moundcast.storage.scratch import materialize
 
 PITCHER_DAY = (*LOG_KEY, "game_date")
 
+_SPANS = ("season", "recent")
+
 
 def feature_name(side: str, stat: str) -> str:
     """The column that holds a statistic of one side's starter."""
@@ -36,10 +39,15 @@ def starts(games: DataFrame) -> DataFrame:
     return sides.withColumn("pitcher_key", pitcher_key(F.col("name")))
 
 
-def form_at_start_of_day(history: DataFrame) -> DataFrame:
-    """From ``outing_history``, the ``form`` that a pitcher brought into the first outing of each day."""
-    first_of_day = ~F.col("previous_1.game_date").eqNullSafe(F.col("game_date"))
-    return history.where(first_of_day).select(*PITCHER_DAY, F.struct(*Form.before_outing().features()).alias("form"))
+def totals_at_start_of_day(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """From ``outing_history``, the totals that a pitcher brought into the first outing of each day, as ``form``.
+
+    Small whole numbers take much less room in a shuffle than the rates that follow from them.
+    """
+    first_of_day, form = ~F.col("previous_1.game_date").eqNullSafe(F.col("game_date")), Form.before_outing()
+    totals = [getattr(form, span)[name].alias(f"{span}_{name}") for span, name in product(_SPANS, MEASURES)]
+    brought = F.struct(*totals, F.lit(True).alias("logged"), *keep)
+    return history.where(first_of_day).select(*PITCHER_DAY, brought.alias("form"))
 
 
 def form_at_end_of_day(history: DataFrame, first_game: str | None) -> DataFrame:
@@ -72,6 +80,17 @@ def attach_form(games: DataFrame, daily_form: DataFrame, default: float | None =
     return featured if default is None else featured.fillna(default, list(added))
 
 
+def attach_rates(games: DataFrame, daily_totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``FEATURES`` from ``totals_at_start_of_day``, and each side's version of the fields ``keep``."""
+    added = []
+    for side in SIDES:
+        totals = [{name: F.col(feature_name(side, f"{span}_{name}")) for name in MEASURES} for span in _SPANS]
+        logged = F.col(feature_name(side, "logged"))
+        added += [F.when(logged, rate).alias(feature_name(side, stat)) for stat, rate in model_rates(*totals).items()]
+        added += [F.col(feature_name(side, name)).alias(f"{side}_{name}") for name in keep]
+    return attach_form(games, daily_totals).select(*games.columns, *added)
+
+
 def starters_history(games: DataFrame, logs: DataFrame) -> DataFrame:
     """``outing_history`` for the starters of a stored table of games, who may be few of all pitchers."""
     return outing_history(prefilter(logs, starts(games), LOG_KEY), pitcher_seasons(logs))
@@ -79,7 +98,7 @@ def starters_history(games: DataFrame, logs: DataFrame) -> DataFrame:
 
 def with_starter_features(games: DataFrame, logs: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to played games: what each starter brought into their first outing of that day."""
-    return attach_form(games, form_at_start_of_day(outing_history(logs)))
+    return attach_rates(games, totals_at_start_of_day(outing_history(logs)))
 
 
 def with_latest_form(games: DataFrame, closing_form: DataFrame, scope: Sequence[str] = LOG_KEY) -> DataFrame:

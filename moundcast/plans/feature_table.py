@@ -6,9 +6,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from moundcast.features.starters import (
     FEATURES,
-    attach_form,
-    form_at_start_of_day,
+    PITCHER_DAY,
+    attach_rates,
     starters_history,
+    starts,
+    totals_at_start_of_day,
     with_starter_features,
 )
 from moundcast.functions.clock import day_of
@@ -27,7 +29,7 @@ from moundcast.games import (
 )
 from moundcast.identity.fetches import without_log
 from moundcast.identity.starters import starter_seasons
-from moundcast.operators.joins import broadcast_if_small, lookup
+from moundcast.operators.joins import broadcast_if_small, lookup, prefilter
 from moundcast.operators.tasks import spread
 from moundcast.plans.games_file import SHEET_ROW_ID, WORKBOOK_GAMES_SCHEMA
 from moundcast.session import default_setting
@@ -126,5 +128,6 @@ def refresh_features(game_logs: DataFrame, since: str, output: str) -> DataFrame
         games = lookup(keyed, changes.withColumnRenamed("changed", f"{side}_changed"), LOG_KEY)
     stale = games.where(day_of("date_start") >= F.least("home_changed", "away_changed"))
     stale = materialize(stale.withColumn("affected", F.lit(True)).select(*stored.columns))
-    table.upsert(attach_form(stale, form_at_start_of_day(starters_history(stale, game_logs))))
+    totals = totals_at_start_of_day(starters_history(stale, game_logs))
+    table.upsert(attach_rates(stale, prefilter(totals, starts(stale), PITCHER_DAY)))
     return table.read()

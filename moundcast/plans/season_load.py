@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.features.pitchers import outing_history
-from moundcast.features.starters import FEATURES, PITCHER_DAY, attach_form, feature_name, form_at_start_of_day
+from moundcast.features.starters import FEATURES, PITCHER_DAY, attach_rates, totals_at_start_of_day
 from moundcast.games import GAME_KEY, SIDES, final_results, quotes, with_numeric_odds
 from moundcast.identity.starters import PAGE_URL, starter_pages
 from moundcast.operators.joins import lookup
@@ -46,11 +46,10 @@ def _store_file_logs(table: KeyedTable, log_files: DataFrame, store: str, season
 def _with_features(games: DataFrame, stored_logs: DataFrame) -> DataFrame:
     place_in_day = F.when(F.col("origin") == "stored", F.col("source_id")).otherwise(F.col("row_idx"))
     logs = materialize(stored_logs.withColumn("src_row", place_in_day))
-    days = logs.select(*PITCHER_DAY, "origin").distinct()
-    daily = form_at_start_of_day(outing_history(logs)).join(days, list(PITCHER_DAY))
-    featured = attach_form(games, daily.withColumn("form", F.col("form").withField("origin", F.col("origin"))))
-    origins = [F.col(feature_name(side, "origin")).alias(f"{side}_origin") for side in SIDES]
-    return featured.select(*GAME_COLUMNS, *origins, *FEATURES)
+    # An upsert replaces whole days, so a day's first outing has the origin of them all.
+    daily = totals_at_start_of_day(outing_history(logs, keep=["origin"]), ["origin"])
+    origins = [f"{side}_origin" for side in SIDES]
+    return attach_rates(games, daily, ["origin"]).select(*GAME_COLUMNS, *origins, *FEATURES)
 
 
 def load_season(
