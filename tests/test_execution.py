@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from moundcast.games import finished_games
 from moundcast.operators.joins import balanced_lookup, lookup
-from moundcast.queries import deliveries, features, games, logs, market, names, teams
+from moundcast.plans import season_load
+from moundcast.queries import deliveries, features, games, logs, market, models, names, teams
 from moundcast.reports.playoffs import playoff_chances
 from moundcast.session import default_setting
 from moundcast.sources.log_files import file_outings, file_report, rejected_files
@@ -101,3 +102,10 @@ def test_replayed_wins_reach_their_league_without_a_join_that_could_broadcast_th
     plan = plan_of(playoff_chances(played.where("split = 'train'"), remaining, sample.tables["playoff_teams"]))
     from_play_to_ranking = plan[plan.index("_qualify") : plan.index("_play(")]
     assert not re.search("Broadcast|Join", from_play_to_ranking)
+
+
+def test_the_origin_of_a_day_takes_no_join_of_its_own(awkward):
+    source = {"origin": F.lit("stored"), "source_id": F.col("src_row"), "row_idx": F.lit(0)}
+    played = finished_games(awkward.tables["game_schedule"]).withColumns({"home_ml": F.lit(0), "away_ml": F.lit(0)})
+    featured = season_load._with_features(played, awkward.tables["game_logs"].withColumns(source))
+    assert plan_of(featured).count("Join") == 2
