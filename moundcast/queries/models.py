@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundcast.features.elo import pregame_elo
 from moundcast.features.starters import with_upcoming_features
 from moundcast.features.teams import with_bullpen, with_offense
-from moundcast.games import TEAM_SEASON, finished_games, upcoming_games
+from moundcast.games import GAME_KEY, TEAM_SEASON, finished_games, upcoming_games
 from moundcast.models import sequence, studies, totals, uncertainty
 from moundcast.models.baselines import market_scores, random_scores
 from moundcast.models.evaluation import calibration, labelled, stack_predictions
@@ -167,5 +167,8 @@ def model_lead_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether team offense, bullpen and Elo ratings improve on the starters and team names alone."""
     games = _stored_features(spark, data_dir)
-    extended = with_bullpen(with_offense(games), Tables(spark, data_dir)["game_logs"])
-    return studies.team_feature_gains(materialize(extended.join(pregame_elo(games), "src_row", "left")))
+    # The additions take several joins, which the 26 pitcher values need not pass through.
+    results = games.select("src_row", *GAME_KEY, "home_score", "away_score")
+    added = with_bullpen(with_offense(results), Tables(spark, data_dir)["game_logs"]).drop(*results.columns[1:])
+    extended = games.join(added.hint("merge"), "src_row").join(pregame_elo(games).hint("merge"), "src_row", "left")
+    return studies.team_feature_gains(materialize(extended))

@@ -109,3 +109,12 @@ def test_the_origin_of_a_day_takes_no_join_of_its_own(awkward):
     played = finished_games(awkward.tables["game_schedule"]).withColumns({"home_ml": F.lit(0), "away_ml": F.lit(0)})
     featured = season_load._with_features(played, awkward.tables["game_logs"].withColumns(source))
     assert plan_of(featured).count("Join") == 2
+
+
+def test_pitcher_values_do_not_pass_through_the_joins_that_add_team_features(awkward, monkeypatch):
+    seen, with_offense = [], models.with_offense
+    monkeypatch.setattr(models, "with_offense", lambda rows: seen.extend(rows.columns) or with_offense(rows))
+    monkeypatch.setattr(models.studies, "team_feature_gains", lambda rows: rows)
+    extended = awkward.run(models.team_feature_study)
+    assert "home_era_before" in set(extended.columns) - set(seen)
+    assert extended.count() == len(awkward.defined("final_games"))
