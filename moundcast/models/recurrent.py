@@ -21,6 +21,8 @@ _SHAPES = ((INPUTS + 1, STATE), (INPUTS + 1, STATE), (STATE + 1, TARGETS))
 # weights. Each unit of the state depends only on its own column of those, so this is all that the past contributes.
 EDGE = (1 + 2 * (INPUTS + 1), STATE)
 
+_STRETCH = 16
+
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the gate, proposal and readout matrices, each with its bias as the last row."""
@@ -42,14 +44,21 @@ def _with_bias(values: np.ndarray) -> np.ndarray:
     return np.column_stack([values, np.ones(len(values))])
 
 
-def _recur(factors: np.ndarray, addends: np.ndarray, longest: int) -> np.ndarray:
-    """``value = factor * previous value + addend`` down the rows, by doubling. A factor of 0 starts afresh."""
-    factors, values, reach = factors.copy(), addends.copy(), 1
-    while reach < longest:
-        values[reach:] += factors[reach:] * values[:-reach]
-        factors[reach:] = factors[reach:] * factors[:-reach]
-        reach *= 2
-    return values
+def _recur(factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
+    """``value = factor * previous value + addend`` down the rows. A factor of 0 starts afresh.
+
+    Short stretches are run side by side, and each then takes over from the one before, so the work is linear.
+    """
+    count = len(addends)
+    if count <= 1:
+        return addends
+    rows = np.arange(count + -count % _STRETCH).reshape(-1, _STRETCH).T
+    factors, values = factors.take(rows, axis=0, mode="clip"), addends.take(rows, axis=0, mode="clip")
+    for step in range(1, _STRETCH):
+        values[step] += factors[step] * values[step - 1]
+        factors[step] *= factors[step - 1]
+    values[:, 1:] += factors[:, 1:] * _recur(factors[-1, :-1], values[-1, :-1])
+    return values.swapaxes(0, 1).reshape(-1, STATE)[:count]
 
 
 class Pass:
@@ -60,7 +69,7 @@ class Pass:
 
     def __init__(self, weights: np.ndarray, outings: np.ndarray, lengths: np.ndarray, edges: np.ndarray) -> None:
         gate, proposal, self.readout = _layers(weights)
-        self.outings, self.edges, self.longest = outings, edges, lengths.max()
+        self.outings, self.edges = outings, edges
         self.starts, self.ends = np.cumsum(lengths) - lengths, np.cumsum(lengths) - 1
         self.inputs = _with_bias(np.nan_to_num((outings - _TYPICAL) / _SPREAD))
         self.gates = 0.5 + 0.5 * np.tanh(self.inputs @ gate / 2)
@@ -68,7 +77,7 @@ class Pass:
         self.retained, added = 1 - self.gates, self.gates * self.proposals
         added[self.starts] += self.retained[self.starts] * edges[:, 0]
         self.retained[self.starts] = 0
-        self.states = _recur(self.retained, added, self.longest)
+        self.states = _recur(self.retained, added)
         self.before = np.roll(self.states, 1, axis=0)
         self.before[self.starts] = edges[:, 0]
 
@@ -78,7 +87,7 @@ class Pass:
 
     def _backward(self, direct: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From a value's direct derivatives by the states, its whole ones by states, gates and proposals."""
-        by_state = _recur(np.roll(self.retained, -1, axis=0)[::-1], direct[::-1], self.longest)[::-1]
+        by_state = _recur(np.roll(self.retained, -1, axis=0)[::-1], direct[::-1])[::-1]
         by_gate = by_state * (self.proposals - self.before) * self.gates * (1 - self.gates)
         return by_state, by_gate, by_state * self.gates * (1 - self.proposals**2)
 

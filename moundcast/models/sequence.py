@@ -10,6 +10,7 @@ take one shared step, so the model does not depend on the number of tasks.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from moundcast.models.recurrent import EDGE, INPUTS, TARGETS, Pass, chain_edges,
 from moundcast.operators.joins import broadcast_if_small, lookup
 from moundcast.operators.ordered import OrderedGroups, block_rows
 from moundcast.operators.tasks import map_batches, spread_by
-from moundcast.storage.scratch import materialize, scratch_scope
+from moundcast.storage.scratch import materialize, scratch_folder, scratch_scope
 
 OUTLOOK = tuple(f"{measure}_outlook" for measure in MEASURES[:TARGETS])
 
@@ -36,6 +37,9 @@ _BLOCK = ["pitcher_key", "block"]
 _MINI_BATCHES = 4
 _LEARNING_RATE = 0.04
 
+# A pass over about this many outings stays in the processor's cache.
+_OUTINGS_AT_ONCE = 2048
+
 # Sums differ in their last bits with their order. Rounding the weights keeps that out of the scores.
 _WEIGHT_DECIMALS = 7
 
@@ -54,6 +58,14 @@ def career_blocks(logs: DataFrame) -> DataFrame:
     return blocks.select(*_BLOCK, "outings.game_date", "outings.step")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole blocks, a few at a time."""
+    for batch in batches:
+        slices = batch["step"].value_lengths().to_numpy().cumsum() // _OUTINGS_AT_ONCE
+        for start, end in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(batch)]):
+            yield batch[start:end]
+
+
 def _outings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch["step"].flatten().flatten().to_numpy().reshape(-1, INPUTS), batch["step"].value_lengths().to_numpy()
 
@@ -68,7 +80,7 @@ def _with_edges(blocks: DataFrame, long_careers: DataFrame | None, weights: np.n
         return blocks.withColumn("edge", F.lit(None).cast("array<double>"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             yield batch.select(_BLOCK).append_column("transfer", _as_lists(transfers(weights, *_outings(batch))))
 
     def chain(career: pa.Table) -> pa.Table:
@@ -96,7 +108,7 @@ def _run(weights: np.ndarray, batch: pa.RecordBatch) -> Pass:
 def _mean_gradient(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(weights) + 1)
-        for run in map(partial(_run, weights), batches):
+        for run in map(partial(_run, weights), _in_slices(batches)):
             total += np.append(run.loss_and_gradient()[1], len(run.states))
         yield pa.record_batch({"index": np.arange(len(total)), "total": total})
 
@@ -105,18 +117,26 @@ def _mean_gradient(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
     return np.array(gradient) / max(outings, 1)
 
 
+def _mini_batches(logs: DataFrame) -> list[tuple[DataFrame, DataFrame | None]]:
+    """The blocks and the long careers of each mini-batch, stored apart so that an update reads only its own."""
+    spark = logs.sparkSession
+    folder, number = f"{scratch_folder(spark, 'careers')}/data", F.pmod(F.xxhash64("pitcher_key"), F.lit(_MINI_BATCHES))
+    blocks = career_blocks(logs).drop("game_date").withColumn("batch", number)
+    blocks.write.partitionBy("batch").parquet(folder)
+    stored = spark.read.schema(blocks.schema).parquet(folder)
+    batches = [stored.where(F.col("batch") == index).drop("batch") for index in range(_MINI_BATCHES)]
+    return [(batch, _long_careers(batch)) for batch in batches]
+
+
 def learn_cell(logs: DataFrame, epochs: int, seed: int = SEED) -> np.ndarray:
     """Train the cell by Adam on stored logs. Only its few hundred gradients leave the executors."""
     weights, mean, square, updates = initial_weights(seed), 0.0, 0.0, epochs * _MINI_BATCHES
     if logs.isEmpty():
         return weights
     with scratch_scope():
-        blocks = materialize(career_blocks(logs).drop("game_date"))
-        long_careers = _long_careers(blocks)
+        mini_batches = _mini_batches(logs)
         for update in range(updates):
-            in_batch = F.pmod(F.xxhash64("pitcher_key"), F.lit(_MINI_BATCHES)) == update % _MINI_BATCHES
-            batch = _with_edges(blocks.where(in_batch), long_careers and long_careers.where(in_batch), weights)
-            gradient = _mean_gradient(batch, weights)
+            gradient = _mean_gradient(_with_edges(*mini_batches[update % _MINI_BATCHES], weights), weights)
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             direction = mean / (1 - 0.9 ** (update + 1)) / (np.sqrt(square / (1 - 0.99 ** (update + 1))) + 1e-8)
             weights = weights - _LEARNING_RATE * (1 - update / updates) * direction
@@ -125,7 +145,7 @@ def learn_cell(logs: DataFrame, epochs: int, seed: int = SEED) -> np.ndarray:
 
 def _look_ahead(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The outlook after the last outing of each day of each block."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         rows, days = batch["game_date"].value_parent_indices().to_numpy(), batch["game_date"].flatten()
         last = np.append((np.diff(rows) != 0) | (np.diff(days.cast(pa.int32())) != 0), True)
         outlook = dict(zip(OUTLOOK, _run(weights, batch).outlook()[last].T))
@@ -138,9 +158,19 @@ def with_outlook(games: DataFrame, logs: DataFrame, cutoff: str = TEST_FROM, epo
     weights = learn_cell(logs.where(F.col("game_date") < moment(cutoff).cast("date")), epochs)
     blocks = materialize(career_blocks(logs))
     schema = "pitcher_key string, block bigint, game_date date, " + ", ".join(f"{name} double" for name in OUTLOOK)
-    ends = map_batches(_with_edges(blocks, _long_careers(blocks), weights), partial(_look_ahead, weights), schema)
-    form = F.struct(*[F.max_by(name, "block").cast("float").cast("double").alias(name) for name in OUTLOOK])
-    return with_latest_form(games, ends.groupBy("pitcher_key", "game_date").agg(form.alias("form")), ["pitcher_key"])
+    long_careers = _long_careers(blocks)
+
+    def ends(careers: DataFrame, cut: DataFrame | None) -> DataFrame:
+        outlooks = map_batches(_with_edges(careers, cut, weights), partial(_look_ahead, weights), schema)
+        form = F.struct(*[F.col(name).cast("float").cast("double").alias(name) for name in OUTLOOK])
+        return outlooks.select(*_BLOCK, "game_date", form.alias("form"))
+
+    if long_careers is None:
+        return with_latest_form(games, ends(blocks, None), ["pitcher_key"])
+    # Only in a career of several blocks can a day end more than once.
+    last = ends(long_careers, long_careers).groupBy("pitcher_key", "game_date").agg(F.max_by("form", "block"))
+    others = ends(blocks.join(long_careers.select("pitcher_key").distinct(), "pitcher_key", "left_anti"), None)
+    return with_latest_form(games, others.drop("block").union(last), ["pitcher_key"])
 
 
 def predict_from_sequences(games: DataFrame, logs: DataFrame, cutoff: str = TEST_FROM, epochs: int = 8) -> DataFrame:

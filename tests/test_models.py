@@ -410,6 +410,23 @@ def test_the_recurrent_cell_has_the_gradient_of_its_loss_however_a_career_is_cut
         assert np.allclose(run(weights, *lengths).states, run(weights, 12).states)
 
 
+@pytest.mark.parametrize("count", [1, 2, 16, 17, 5000])
+def test_the_recurrence_in_stretches_equals_a_plain_loop(count):
+    factors, addends = np.random.default_rng(count).random((2, count, recurrent.STATE)) ** 0.01
+    factors[::700], expected = 0, addends.copy()
+    for row in range(1, count):
+        expected[row] += factors[row] * expected[row - 1]
+    assert np.allclose(recurrent._recur(factors, addends), expected)
+
+
+def test_an_update_reads_only_the_files_of_its_own_mini_batch(awkward):
+    logs = awkward.tables["game_logs"]
+    batches = [batch.select(F.input_file_name(), F.size("step")).collect() for batch, _ in sequence._mini_batches(logs)]
+    files = [{file for file, _ in batch} for batch in batches]
+    assert sum(map(len, files)) == len(set.union(*files))
+    assert sum(outings for batch in batches for _, outings in batch) == logs.count()
+
+
 def test_an_unknown_figure_teaches_the_cell_nothing_and_careers_do_not_mix():
     outings = np.full((4, recurrent.INPUTS), 3.0)
     outings[:, 1] = np.nan
