@@ -148,7 +148,7 @@ def _grow_grove(blocks: RDD, layout: Layout, max_depth: int, fewest: float, seed
             by_task = blocks.mapPartitions(partial(add_up, growing))
             summed = by_task.reduceByKey(partial(np.add, dtype=float), min(len(growing), blocks.getNumPartitions()))
             trees |= {number: Tree(*tree) for number, tree in summed.map(partial(split, growing)).collect()}
-    return list(trees.values())
+    return [tree.pruned() for tree in trees.values()]
 
 
 def _limits(max_depth: int, fewest: int) -> tuple[int, float]:

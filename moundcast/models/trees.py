@@ -68,6 +68,16 @@ class Tree(NamedTuple):
         """The mean target of each game's leaf."""
         return self.mean.take(self.nodes_of(codes, np.arange(codes.shape[1])))
 
+    def pruned(self) -> "Tree":
+        """Merge neighbouring leaves that pick the same winner, as Spark ML does in a classification tree."""
+        tree, home_wins = Tree(*map(np.copy, self[:5]), *self[5:]), self.mean > 0.5
+        for _ in range(self.depth):
+            is_leaf = tree.child == np.arange(len(tree.child))
+            parents, left = np.flatnonzero(~is_leaf), tree.child[~is_leaf]
+            merged = parents[is_leaf[left] & is_leaf[left + 1] & (home_wins[left] == home_wins[left + 1])]
+            tree.child[merged], tree.low[merged], tree.span[merged] = merged, np.iinfo(tree.low.dtype).max, 0
+        return tree
+
     def grown(self, layout: Layout, chosen: np.ndarray, sums: np.ndarray, fewest: float) -> tuple["Tree", np.ndarray]:
         """Split every open node on the best of its ``chosen`` inputs, into children of at least ``fewest`` games.
 
