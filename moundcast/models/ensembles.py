@@ -19,7 +19,7 @@ from pyspark import RDD, StorageLevel
 from moundcast.models.compact import Examples, Layout, sigmoid, unpack
 from moundcast.models.draws import poisson
 from moundcast.models.trees import BINS, Drawn, Tree, all_sums, chosen_sums, code_type, only_chosen
-from moundcast.operators.tasks import concurrently, map_batches
+from moundcast.operators.tasks import concurrently, map_batches, settle_worker
 from moundcast.storage.scratch import release_checkpoint, shared_folder
 
 # As in Spark ML, a sample places the edges of the bins. All games are then binned and learned from.
@@ -41,7 +41,8 @@ _KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def _codes(edges: np.ndarray, kind: np.dtype, values: np.ndarray, teams: np.ndarray) -> np.ndarray:
-    return np.array([*map(np.searchsorted, edges, values), *teams], kind)
+    bins = [(own[:, None] < column).view(np.uint8).sum(axis=0, dtype=np.uint8) for own, column in zip(edges, values)]
+    return np.array([*bins, *teams], kind)
 
 
 class Ensemble(NamedTuple):
@@ -61,7 +62,7 @@ class Ensemble(NamedTuple):
 
     def chances(self, values: np.ndarray, teams: np.ndarray) -> np.ndarray:
         codes = _codes(self.edges, self.trees[0].low.dtype, values, teams)
-        total = sum(weight * tree.predict(codes) for weight, tree in zip(self.weights, self.trees))
+        total = sum(tree.predict(codes, weight) for weight, tree in zip(self.weights, self.trees))
         return sigmoid(2 * total) if self.boosted else total.clip(0, 1)
 
 
@@ -173,19 +174,23 @@ def _gradient_sums(
     blocks: RDD, layout: Layout, row_share: float, seed: int, number: int, tree: Tree, wanted: np.ndarray
 ) -> np.ndarray:
     """The histograms of the nodes ``wanted``. The first tree learns the labels as -1 and 1, the others gradients."""
-    slots = np.full(len(tree.child), -1)
+    slots = np.full(len(tree.child), -1, np.min_scalar_type(-len(wanted)))
     slots[wanted] = np.arange(len(wanted))
 
     def drawn(block: tuple) -> Drawn:
         codes, keys, labels, margins = block
-        games = np.flatnonzero(_draws(keys, seed, number) < row_share * 2**_DRAW_BITS)
-        nodes = slots.take(tree.nodes_of(codes, games))
-        kept = np.flatnonzero(nodes >= 0)
-        games = games.take(kept)
+        nodes = slots.take(tree.nodes_of(codes))
+        games = np.flatnonzero((nodes >= 0) & (_draws(keys, seed, number) < math.ceil(row_share * 2**_DRAW_BITS)))
         targets = (4 if number else 2) * (labels.take(games) - sigmoid(2.0 * margins.take(games).astype(float)))
-        return codes, games, nodes.take(kept), 1 + 1j * _GRADIENT_UNIT * np.rint(targets / _GRADIENT_UNIT)
+        addends = np.ones(len(games), complex)
+        addends.imag = _GRADIENT_UNIT * np.rint(targets / _GRADIENT_UNIT)
+        return codes, games, nodes.take(games).astype(np.intp), addends
 
-    by_task = blocks.mapPartitions(lambda held: [all_sums(layout, len(wanted), map(drawn, held))])
+    def add_up(held: Iterable[tuple]) -> list[np.ndarray]:
+        settle_worker()
+        return [all_sums(layout, len(wanted), map(drawn, held))]
+
+    by_task = blocks.mapPartitions(add_up)
     return by_task.treeReduce(np.add) if blocks.getNumPartitions() > _MOST_SUMS_TO_DRIVER else by_task.reduce(np.add)
 
 
@@ -210,7 +215,7 @@ def _boosted_tree(
 
 def _advance(tree: Tree, weight: float, block: tuple) -> tuple:
     codes, keys, labels, margins = block
-    return codes, keys, labels, (margins + weight * tree.predict(codes)).astype(margins.dtype)
+    return codes, keys, labels, (margins + tree.predict(codes, weight)).astype(margins.dtype)
 
 
 def fit_boosting(

@@ -6,6 +6,7 @@ counts games, and the imaginary part adds up their targets.
 """
 
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,12 @@ from moundcast.models.compact import Layout
 
 BINS = 32
 
+# Down to here, comparing whole columns of bytes at every node takes less time than following each game's own path.
+_COMPARED_LEVELS = 5
+
+# With more nodes, a table over two values no longer fits the processor's cache.
+_MOST_NODES_FOR_PAIRS = 16
+
 # A block's ``codes``, the games drawn from it, the histogram that each of them goes to, and what it adds there.
 Drawn = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -31,6 +38,13 @@ def _gain(right: np.ndarray, total: np.ndarray, fewest: float) -> np.ndarray:
     return np.divide(contrast, total.real * left.real * right.real, out=np.zeros(right.shape), where=allowed)
 
 
+def _own_codes(codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, games: np.ndarray) -> np.ndarray:
+    """Each game's code in its node's column. ``starts`` says for every node where that column begins."""
+    places = starts.take(nodes)
+    places += games
+    return codes.take(places)
+
+
 class Tree(NamedTuple):
     """A node sends a game to its ``child``, or to the node after that if the game's code in ``column`` lies between
     ``low`` and ``low + span``. A leaf is its own child. The nodes from ``first_open`` on may still be split.
@@ -55,18 +69,38 @@ class Tree(NamedTuple):
         """How many nodes the last level has."""
         return len(self.child) - self.first_open
 
-    def nodes_of(self, codes: np.ndarray, games: np.ndarray) -> np.ndarray:
-        """The node in which each of a block's ``games`` ends."""
-        starts, child, nodes = self.column.astype(np.intp) * codes.shape[1], self.child.astype(np.intp), 0
-        for _ in range(self.depth):
-            # Codes are unsigned, so one below ``low`` wraps around to beyond any span.
-            offsets = codes.take(starts.take(nodes) + games) - self.low.take(nodes)
-            nodes = child.take(nodes) + (offsets <= self.span.take(nodes))
-        return nodes if self.depth else np.zeros_like(games)
-
-    def predict(self, codes: np.ndarray) -> np.ndarray:
-        """The mean target of each game's leaf."""
-        return self.mean.take(self.nodes_of(codes, np.arange(codes.shape[1])))
+    def _nodes_below(self, codes: np.ndarray, node: int, levels: int) -> np.ndarray:
+        """Where each game would stand ``levels`` below ``node``. So near the root, a node's number fits a byte."""
+        child = self.child.item(node)
+        if not levels or child == node:
+            return np.uint8(node)
+        column, low = codes[self.column.item(node)], self.low[node]
+        goes_right = (column >= low if self.span.item(node) else column == low).view(np.uint8)
+        if levels == 1:
+            return np.add(goes_right, child, out=goes_right)
+        left = self._nodes_below(codes, child, levels - 1)
+        goes_right *= self._nodes_below(codes, child + 1, levels - 1) - left
+        return np.add(goes_right, left, out=goes_right)
+
+    def nodes_of(self, codes: np.ndarray, games: np.ndarray | None = None) -> np.ndarray:
+        """The node in which each of a block's ``games`` ends; by default, each of all its games."""
+        nodes = self._nodes_below(codes, 0, min(int(self.depth), _COMPARED_LEVELS))
+        nodes = nodes if nodes.ndim else np.full(codes.shape[1], nodes)
+        nodes = (nodes if games is None else nodes.take(games)).astype(np.intp)
+        if self.depth > _COMPARED_LEVELS:
+            games = np.arange(codes.shape[1]) if games is None else games
+            starts, child = self.column.astype(np.intp) * codes.shape[1], self.child.astype(np.intp)
+            for _ in range(_COMPARED_LEVELS, self.depth):
+                # Codes are unsigned, so one below ``low`` wraps around to beyond any span.
+                offsets = _own_codes(codes, starts, nodes, games) - self.low.take(nodes)
+                goes_right = offsets <= self.span.take(nodes)
+                nodes = child.take(nodes)
+                nodes += goes_right
+        return nodes
+
+    def predict(self, codes: np.ndarray, weight: float = 1.0) -> np.ndarray:
+        """The mean target of each game's leaf, times ``weight``."""
+        return (weight * self.mean).take(self.nodes_of(codes))
 
     def pruned(self) -> "Tree":
         """Merge neighbouring leaves that pick the same winner, as Spark ML does in a classification tree."""
@@ -129,14 +163,20 @@ def chosen_sums(layout: Layout, chosen: np.ndarray, blocks: Iterable[Drawn]) ->
 
 
 def all_sums(layout: Layout, count: int, blocks: Iterable[Drawn]) -> np.ndarray:
-    """For each of ``count`` nodes, the sums by every code of every column."""
-    *starts, width = np.cumsum([0, *[BINS] * layout.values, layout.home + 1, layout.away + 1])
-    sums = np.zeros(count * width, complex)
+    """For each of ``count`` nodes, the sums by every code of every column.
+
+    Two values share one table, whose row and column totals are their histograms, so one addition does for both.
+    """
+    pairs = layout.values // 2 if count <= _MOST_NODES_FOR_PAIRS else 0
+    widths = [*[BINS**2] * pairs, *[BINS] * (layout.values - 2 * pairs), layout.home + 1, layout.away + 1]
+    tables = [np.zeros((count, width), complex) for width in widths]
     for codes, games, nodes, addends in blocks:
-        firsts = nodes * width
-        for start, column in zip(starts, codes):
-            np.add.at(sums[start:], firsts + column.take(games), addends)
-    return sums.reshape(count, width)
+        paired = (codes[2 * pair] * np.uint16(BINS) + codes[2 * pair + 1] for pair in range(pairs))
+        firsts = {width: nodes * width for width in set(widths)}
+        for sums, width, column in zip(tables, widths, chain(paired, codes[2 * pairs :])):
+            np.add.at(sums.ravel(), firsts[width] + column.take(games), addends)
+    halves = [sums.reshape(count, BINS, BINS).sum(axis=axis) for sums in tables[:pairs] for axis in (2, 1)]
+    return np.hstack([*halves, *tables[pairs:]])
 
 
 def only_chosen(layout: Layout, chosen: np.ndarray, sums: np.ndarray) -> np.ndarray:
