@@ -123,19 +123,27 @@ def _grow_grove(blocks: RDD, layout: Layout, max_depth: int, fewest: float, seed
     choose = partial(_chosen_inputs, layout, math.ceil(math.sqrt(sum(layout))), seed)
 
     def bootstrap(held: list[tuple], copies: np.ndarray, number: int, tree: Tree) -> Iterator[Drawn]:
+        # The two halves of one integer count games and wins, so that one addition does for both.
+        addends = np.outer(np.arange(copies[-1] + 1), [1, 0, 1, 1]).astype(np.uint32).view(np.uint64)
+        first_drawn = copies.searchsorted(1)
         for codes, keys, labels in held:
-            times = copies.take(_draws(keys, seed, number))
-            games = np.flatnonzero(times > 0)
-            nodes = tree.nodes_of(codes, games) - tree.first_open
-            games, nodes = games[nodes >= 0], nodes[nodes >= 0]
-            addends = np.outer(np.arange(copies[-1] + 1), [1, 1 + 1j]).take((2 * times + labels).take(games))
-            yield codes, games, nodes, addends
+            draws = _draws(keys, seed, number)
+            games = np.flatnonzero(draws >= first_drawn)
+            nodes = tree.nodes_of(codes, games)
+            nodes -= tree.first_open
+            kinds = 2 * copies.take(draws.take(games)) + labels.take(games)
+            # Games in finished leaves add nothing.
+            finished = np.flatnonzero(nodes < 0)
+            nodes[finished] = kinds[finished] = 0
+            yield codes, games, nodes, addends.take(kinds)
 
     def add_up(growing: dict[int, Tree], task_blocks: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        settle_worker()
         held, shares = list(task_blocks), (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
         copies = poisson(np.array([1]), shares[None])[0].astype(np.int8)
         for number, tree in growing.items():
-            counts = chosen_sums(layout, choose(number, tree), bootstrap(held, copies, number, tree)).view(float)
+            drawn = bootstrap(held, copies, number, tree)
+            counts = chosen_sums(layout, choose(number, tree), drawn, np.uint64).view(np.uint32)
             yield number, counts.astype(np.min_scalar_type(int(counts.max())))
 
     def split(growing: dict[int, Tree], summed: tuple[int, np.ndarray]) -> tuple[int, tuple]:

@@ -138,28 +138,28 @@ class Tree(NamedTuple):
         return tree, halves.real
 
 
-def chosen_sums(layout: Layout, chosen: np.ndarray, blocks: Iterable[Drawn]) -> np.ndarray:
+def chosen_sums(layout: Layout, chosen: np.ndarray, blocks: Iterable[Drawn], kind: type = complex) -> np.ndarray:
     """Each node's total, then the bins of all ``chosen`` values, then the ``chosen`` teams, node by node."""
-    by_value, *by_side = np.split(chosen, np.cumsum(layout[:2]), axis=1)
-    columns, counts = np.nonzero(by_value)[1], by_value.sum(axis=1)
-    first_team, by_team = len(chosen) + BINS * len(columns), np.hstack(by_side)
-    # One more cell at the end takes the games whose team was not chosen.
-    sums = np.zeros(first_team + by_team.sum() + 1, complex)
-    cells = np.full(by_team.shape, -1)
-    cells[by_team] = np.arange(first_team, len(sums) - 1)
-    team_cells = [np.insert(side, 0, -1, axis=1) for side in np.split(cells, [layout.home], axis=1)]
+    by_value, by_team = np.split(chosen, [layout.values], axis=1)
+    counts = by_value.sum(axis=1)
+    # In each turn a node adds up one of its values. Once it has none left, what it adds up is not used.
+    is_used = np.arange(counts.max()) < counts[:, None]
+    columns, users = np.argsort(~by_value, axis=1, kind="stable").T.copy(), is_used.sum(axis=0)
+    by_turn = np.zeros((counts.max(), len(chosen), BINS), kind)
+    home, away = (np.zeros((len(chosen), teams + 1), kind) for teams in layout[1:])
     for codes, games, nodes, addends in blocks:
-        np.add.at(sums, nodes, addends)
-        for side, teams in zip(team_cells, codes[layout.values :]):
-            np.add.at(sums, side.take(nodes * side.shape[1] + teams.take(games)), addends)
-        for turn in range(counts.max()):
-            if turn >= counts.min():
-                kept = np.flatnonzero((counts > turn).take(nodes))
+        np.add.at(home.ravel(), nodes * home.shape[1] + codes[-2].take(games) if layout.home else nodes, addends)
+        if layout.away:
+            np.add.at(away.ravel(), nodes * away.shape[1] + codes[-1].take(games), addends)
+        present, firsts = len(chosen), nodes * BINS
+        for turn, sums in enumerate(by_turn):
+            if 2 * users[turn] <= present:
+                present, kept = users[turn], np.flatnonzero((counts > turn).take(nodes))
                 games, nodes, addends = games.take(kept), nodes.take(kept), addends.take(kept)
-            picks = counts.cumsum() - counts + turn
-            starts = columns.take(picks, mode="clip") * codes.shape[1]
-            np.add.at(sums, (len(chosen) + BINS * picks).take(nodes) + codes.take(starts.take(nodes) + games), addends)
-    return sums[:-1]
+                firsts = nodes * BINS
+            np.add.at(sums.ravel(), firsts + _own_codes(codes, columns[turn] * codes.shape[1], nodes, games), addends)
+    teams = np.hstack([home[:, 1:], away[:, 1:]])
+    return np.concatenate([home.sum(axis=1), by_turn.swapaxes(0, 1)[is_used].ravel(), teams[by_team]])
 
 
 def all_sums(layout: Layout, count: int, blocks: Iterable[Drawn]) -> np.ndarray:
