@@ -15,7 +15,7 @@ from moundcast.models.forecaster import Forecaster, in_split, predict_test_games
 from moundcast.models.learners import STANDARD_LEARNERS, Forest, Learner, Logistic
 from moundcast.operators.tasks import concurrently
 from moundcast.reports.betting import betting_summary, value_bets
-from moundcast.storage.scratch import materialize
+from moundcast.storage.scratch import is_materialized, materialize
 from moundcast.storage.stages import publish
 
 MARKET = {"market": market_scores}
@@ -23,8 +23,9 @@ _ROW_IDS = ("src_row", "workbook_id", "sheet_row")
 
 
 def split_features(features: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
-    """A stored copy of the feature table with its ``split``, which the many passes of a fit can read."""
-    return materialize(with_all_features(features).withColumn("split", time_split(cutoff)))
+    """The feature table, stored and with its ``split``, which the many passes of a fit can read."""
+    games = with_all_features(features).withColumn("split", time_split(cutoff))
+    return games if is_materialized(features) else materialize(games)
 
 
 def contest(
