@@ -20,11 +20,18 @@ from moundcast.storage.stages import publish
 
 MARKET = {"market": market_scores}
 _ROW_IDS = ("src_row", "workbook_id", "sheet_row")
+_DETAILS = ("away_starter", "home_starter", "odds_row")
+_SIDE_BETS = ("over_odds", "under_odds", "home_rl_spread", "rl_away", "rl_home")
+
+
+def model_columns(features: DataFrame) -> DataFrame:
+    """The feature table without the columns that no model or study reads, which then are never parsed or stored."""
+    return features.drop(*_DETAILS, *_SIDE_BETS)
 
 
 def split_features(features: DataFrame, cutoff: str = TEST_FROM) -> DataFrame:
     """The feature table, stored and with its ``split``, which the many passes of a fit can read."""
-    games = with_all_features(features).withColumn("split", time_split(cutoff))
+    games = model_columns(with_all_features(features)).withColumn("split", time_split(cutoff))
     return games if is_materialized(features) else materialize(games)
 
 
