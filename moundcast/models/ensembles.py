@@ -33,6 +33,9 @@ _TREES_PER_GROVE = 25
 _ROUNDS_PER_CHECKPOINT = 25
 _MOST_SUMS_TO_DRIVER = 128
 
+# Applying the last tree or two again in every pass takes less time than storing all blocks anew in every round.
+_ROUNDS_PER_STORE = 3
+
 # Gradients are multiples of this, so that their sums are exact in any order.
 _GRADIENT_UNIT = 2.0**-20
 
@@ -245,15 +248,18 @@ def fit_boosting(
         blocks = earlier.map(lambda block: (*block, np.zeros(len(block[1]), np.float32)))
         try:
             for number, weight in enumerate(weights):
-                blocks.persist(_KEPT)
+                if is_stored := number % _ROUNDS_PER_CHECKPOINT % _ROUNDS_PER_STORE == 0:
+                    blocks.persist(_KEPT)
                 if is_due := number % _ROUNDS_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
                 trees.append(_boosted_tree(blocks, examples.layout, max_depth, row_share, input_share, seed, number))
-                earlier.unpersist()
+                if is_stored:
+                    earlier.unpersist()
+                    earlier = blocks
                 if is_due:
                     checkpoint.close()
                     checkpoint.callback(release_checkpoint, spark, blocks.id())
-                earlier, blocks = blocks, blocks.map(partial(_advance, trees[-1], weight))
+                blocks = blocks.map(partial(_advance, trees[-1], weight))
         finally:
             earlier.unpersist()
             blocks.unpersist()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from moundcast.models import ensembles
 from moundcast.models.compact import Layout
@@ -117,3 +118,12 @@ def test_the_linear_model_reaches_the_exact_optimum_in_six_passes(games, encoder
     forecaster = fit_compact(Logistic(max_iterations=6), encoder, games)
     assert forecaster.compact.coefficients == pytest.approx(weights[:-1], abs=1e-4)
     assert scores(forecaster, games) == pytest.approx(chances(weights, inputs), abs=1e-4)
+
+
+def test_boosting_stores_its_games_every_third_round_and_gives_the_same_scores(games, encoder, monkeypatch):
+    learner, stored, persist = Boosting(rounds=6, max_depth=2), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: stored.append(level) or persist(blocks, level))
+    fitted = fit_compact(learner, encoder, games)
+    assert len(stored) == 3
+    monkeypatch.setattr(ensembles, "_ROUNDS_PER_STORE", 1)
+    assert scores(fitted, games).tolist() == scores(fit_compact(learner, encoder, games), games).tolist()
