@@ -181,6 +181,11 @@ def fit_forest(examples: Examples, trees: int, max_depth: int, fewest: int, seed
     return Ensemble(edges, np.full(trees, 1 / trees), False, [tree for grove in grown for tree in grove])
 
 
+def shallower_forest(forest: Ensemble, max_depth: int) -> Ensemble:
+    """What ``fit_forest`` gives for a smaller ``max_depth``: no split depends on how deep its tree will grow."""
+    return forest._replace(trees=[tree.cut(max_depth).pruned() for tree in forest.trees])
+
+
 def _gradient_sums(
     blocks: RDD, layout: Layout, row_share: float, seed: int, number: int, tree: Tree, wanted: np.ndarray
 ) -> np.ndarray:

@@ -19,8 +19,9 @@ from moundcast.functions.numbers import uniform_hash
 from moundcast.games import GAME_KEY, SIDES, moment
 from moundcast.models.baselines import market_scores
 from moundcast.models.encoding import PITCHER_INPUTS, RECENT_INPUTS, SEASON_INPUTS, Encoder
+from moundcast.models.ensembles import shallower_forest
 from moundcast.models.evaluation import labelled, model_scorecard, scorecard, split_sizes, stack_predictions
-from moundcast.models.forecaster import Forecaster, fit_on_train, in_split, training_set
+from moundcast.models.forecaster import Forecaster, TrainingSet, fit_on_train, in_split, training_set
 from moundcast.models.learners import SEED, Forest, Learner, Logistic
 from moundcast.operators import roc
 from moundcast.operators.joins import lookup
@@ -111,6 +112,18 @@ def linear_weights(games: DataFrame, learner: Logistic = Logistic()) -> DataFram
     return forecaster.encoder.inputs(games.sparkSession).withColumns({"weight": weight, "odds_ratio": F.exp(weight)})
 
 
+def _forests_by_depth(examples: TrainingSet, depths: Sequence[int], forest: Forest) -> list[Forecaster]:
+    """The forest at each of ``depths``. Compact trees are grown once, since the deepest contain all the others."""
+    deepest = examples.fit(replace(forest, max_depth=max(depths)))
+
+    def at_depth(depth: int) -> Forecaster:
+        if deepest.compact is not None:
+            return replace(deepest, compact=shallower_forest(deepest.compact, depth))
+        return deepest if depth == max(depths) else examples.fit(replace(forest, max_depth=depth))
+
+    return list(map(at_depth, depths))
+
+
 def tune_forest(
     games: DataFrame,
     depths: Sequence[int] = (4, 8, 12),
@@ -126,8 +139,9 @@ def tune_forest(
     grid = [dict(zip(settings, values)) for values in product(depths, min_splits)]
 
     with training_set(encoder, train.where(F.col("part") == "fit")) as examples:
-        forests = [replace(forest, **choice) for choice in grid]
-        fitted = concurrently(games.sparkSession, examples.fit, forests, _FORESTS_AT_ONCE)
+        forests = [replace(forest, min_split=min_split) for min_split in min_splits]
+        fit = partial(_forests_by_depth, examples, depths)
+        fitted = chain(*zip(*concurrently(games.sparkSession, fit, forests, _FORESTS_AT_ONCE)))
     scored = [
         labelled(forecaster.forecast(train), "part").withColumns({name: F.lit(choice[name]) for name in settings})
         for forecaster, choice in zip(fitted, grid)

@@ -102,14 +102,25 @@ class Tree(NamedTuple):
         """The mean target of each game's leaf, times ``weight``."""
         return (weight * self.mean).take(self.nodes_of(codes))
 
+    def _make_leaves(self, nodes: np.ndarray) -> None:
+        self.child[nodes], self.low[nodes], self.span[nodes] = nodes, np.iinfo(self.low.dtype).max, 0
+
+    def cut(self, depth: int) -> "Tree":
+        """The finished tree that growing only ``depth`` levels would have given."""
+        tree, level = Tree(*map(np.copy, self[:5]), min(depth, self.depth), len(self.child)), np.array([0])
+        for _ in range(tree.depth):
+            left = self.child[level][self.child[level] != level]
+            level = np.append(left, left + 1)
+        tree._make_leaves(level)
+        return tree
+
     def pruned(self) -> "Tree":
         """Merge neighbouring leaves that pick the same winner, as Spark ML does in a classification tree."""
         tree, home_wins = Tree(*map(np.copy, self[:5]), *self[5:]), self.mean > 0.5
         for _ in range(self.depth):
             is_leaf = tree.child == np.arange(len(tree.child))
             parents, left = np.flatnonzero(~is_leaf), tree.child[~is_leaf]
-            merged = parents[is_leaf[left] & is_leaf[left + 1] & (home_wins[left] == home_wins[left + 1])]
-            tree.child[merged], tree.low[merged], tree.span[merged] = merged, np.iinfo(tree.low.dtype).max, 0
+            tree._make_leaves(parents[is_leaf[left] & is_leaf[left + 1] & (home_wins[left] == home_wins[left + 1])])
         return tree
 
     def grown(self, layout: Layout, chosen: np.ndarray, sums: np.ndarray, fewest: float) -> tuple["Tree", np.ndarray]:
