@@ -1,5 +1,7 @@
 """Taking one season's deliveries into a store of tables, and publishing that season's features."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from moundcast.features.pitchers import outing_history
 from moundcast.features.starters import FEATURES, PITCHER_DAY, attach_rates, totals_at_start_of_day
 from moundcast.games import GAME_KEY, SIDES, final_results, quotes, with_numeric_odds
 from moundcast.identity.starters import PAGE_URL, starter_pages
-from moundcast.operators.joins import lookup
+from moundcast.operators.joins import lookup, prefilter
 from moundcast.operators.selection import first_per_key
-from moundcast.operators.tasks import spread
+from moundcast.operators.tasks import concurrently, spread
 from moundcast.plans.feature_table import GAME_COLUMNS
 from moundcast.plans.games_file import current_sheets
-from moundcast.plans.merges import store_page_logs, store_schedule_sheets
+from moundcast.plans.merges import filled_logs, store_page_logs, store_schedule_sheets
 from moundcast.sources.log_files import file_outings, file_report, rejected_files
+from moundcast.sources.outings import LOG_KEY
 from moundcast.sources.pages import CURRENT_SEASON
 from moundcast.sources.workbooks import unpack, unusable_workbooks
 from moundcast.storage.keyed_table import KeyedTable
@@ -45,7 +48,7 @@ def _store_file_logs(table: KeyedTable, log_files: DataFrame, store: str, season
 
 def _with_features(games: DataFrame, stored_logs: DataFrame) -> DataFrame:
     place_in_day = F.when(F.col("origin") == "stored", F.col("source_id")).otherwise(F.col("row_idx"))
-    logs = materialize(stored_logs.withColumn("src_row", place_in_day))
+    logs = materialize(stored_logs.withColumn("src_row", place_in_day).drop("source_id", "row_idx"))
     # An upsert replaces whole days, so a day's first outing has the origin of them all.
     daily = totals_at_start_of_day(outing_history(logs, keep=["origin"]), ["origin"])
     origins = [f"{side}_origin" for side in SIDES]
@@ -71,14 +74,25 @@ def load_season(
     file, else from the loaded logs, and the two ``origin`` columns say which. Rejects go to ``quarantine/SEASON``
     and the features to ``features/SEASON``. Every write replaces whole keys, so a run can safely be repeated.
     """
-    in_season = F.col("season") == season
-    with scratch_scope():
+    in_season, spark = F.col("season") == season, game_schedule.sparkSession
+
+    def merge_sheets() -> list[KeyedTable]:
         unpacked = materialize(unpack(workbooks.where(in_season)))
         publish(unusable_workbooks(unpacked), store, f"quarantine/{season}/workbooks")
-        schedule = store_schedule_sheets(game_schedule.where(in_season), unpacked, store).read(periods=[season])
-        odds = _store_odds(betting_odds.where(in_season), current_sheets(unpacked)[1], store).read(periods=[season])
-        wanted = starter_pages(schedule, players, slug_overrides, url_template)
-        logs = store_page_logs(game_logs.where(in_season), wanted, player_pages, store, season)
+        merges = [
+            lambda: store_schedule_sheets(game_schedule.where(in_season), unpacked, store),
+            lambda: _store_odds(betting_odds.where(in_season), current_sheets(unpacked)[1], store),
+        ]
+        return concurrently(spark, call, merges)
+
+    with scratch_scope():
+        # A table's writes have few tasks, so the three tables are filled side by side.
+        loaded_logs = game_logs.where(in_season)
+        tables, _ = concurrently(spark, call, [merge_sheets, lambda: filled_logs(loaded_logs, store)])
+        schedule, odds = (table.read(periods=[season]) for table in tables)
+        wanted = materialize(starter_pages(schedule, players, slug_overrides, url_template))
+        logs = store_page_logs(loaded_logs, wanted, player_pages, store, season)
         _store_file_logs(logs, log_files, store, season)
         games = lookup(final_results(schedule), odds, GAME_KEY)
-        return publish(_with_features(games, logs.read(periods=[season])), store, f"features/{season}")
+        starters_logs = prefilter(logs.read(periods=[season]), wanted, LOG_KEY)
+        return publish(_with_features(games, starters_logs), store, f"features/{season}")
