@@ -21,9 +21,12 @@ SHORTEST_STREAK = 3
 _OUTING_ID = ("src_row", *LOG_KEY, "game_date")
 
 
-def model_rates(season: Mapping[str, Column], recent: Mapping[str, Column]) -> dict[str, Column]:
-    """The 13 statistics from the totals of the season and of the last three outings, with 0 for anything unknown."""
-    return {name: F.coalesce(rate, F.lit(0.0)) for name, rate in (season_rates(season) | recent_rates(recent)).items()}
+def model_rates(
+    season: Mapping[str, Column], recent: Mapping[str, Column], unknown: Column | float = 0.0
+) -> dict[str, Column]:
+    """The 13 statistics from the totals of the season and of the last three outings, or else ``unknown``."""
+    rates = season_rates(season) | recent_rates(recent)
+    return {name: F.coalesce(rate, F.lit(unknown)) for name, rate in rates.items()}
 
 
 class Form:

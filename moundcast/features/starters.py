@@ -46,7 +46,7 @@ def totals_at_start_of_day(history: DataFrame, keep: Sequence[str] = ()) -> Data
     """
     first_of_day, form = ~F.col("previous_1.game_date").eqNullSafe(F.col("game_date")), Form.before_outing()
     totals = [getattr(form, span)[name].alias(f"{span}_{name}") for span, name in product(_SPANS, MEASURES)]
-    brought = F.struct(*totals, F.lit(True).alias("logged"), *keep)
+    brought = F.struct(*totals, F.lit(0.0).alias("unknown"), *keep)
     return history.where(first_of_day).select(*PITCHER_DAY, brought.alias("form"))
 
 
@@ -85,8 +85,10 @@ def attach_rates(games: DataFrame, daily_totals: DataFrame, keep: Sequence[str]
     added = []
     for side in SIDES:
         totals = [{name: F.col(feature_name(side, f"{span}_{name}")) for name in MEASURES} for span in _SPANS]
-        logged = F.col(feature_name(side, "logged"))
-        added += [F.when(logged, rate).alias(feature_name(side, stat)) for stat, rate in model_rates(*totals).items()]
+        # Without an outing, ``unknown`` is null like the totals. A test around each rate would make the generated
+        # method longer than the JVM is willing to compile.
+        rates = model_rates(*totals, unknown=F.col(feature_name(side, "unknown")))
+        added += [rate.alias(feature_name(side, stat)) for stat, rate in rates.items()]
         added += [F.col(feature_name(side, name)).alias(f"{side}_{name}") for name in keep]
     return attach_form(games, daily_totals).select(*games.columns, *added)
 

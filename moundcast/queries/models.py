@@ -22,7 +22,7 @@ from moundcast.storage.scratch import materialize, scratch_folder
 
 
 def _stored_features(spark: SparkSession, data_dir: str, with_odds: bool = False) -> DataFrame:
-    return materialize(featured_games(Tables(spark, data_dir), with_odds))
+    return materialize(modelling.model_columns(featured_games(Tables(spark, data_dir), with_odds)))
 
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
