@@ -6,8 +6,9 @@ in the key spreads even the most common starter over the whole calendar.
 
 from collections.abc import Sequence
 from itertools import product
+from operator import eq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundcast.features.pitchers import MEASURES, Form, model_rates, outing_history, pitcher_seasons
@@ -61,16 +62,19 @@ def form_at_end_of_day(history: DataFrame, first_game: str | None) -> DataFrame:
     return outings.groupBy(*PITCHER_DAY).agg(F.struct(*last).alias("form"))
 
 
+def _sort_key(key: Column, season: Column, day: Column) -> Column:
+    """Spark sorts fastest on a key's first eight bytes. Many names share theirs, but a hash tells the days apart."""
+    return F.xxhash64(key, season.cast("long"), day.cast("date"))
+
+
 def attach_form(games: DataFrame, daily_form: DataFrame, default: float | None = None) -> DataFrame:
     """Add the fields of one ``form`` per ``PITCHER_DAY`` for both starters; ``default`` without a row that day."""
     joined = games
     for side in SIDES:
         form = daily_form.select(*PITCHER_DAY, "form").toDF("_key", "_season", "_day", f"_{side}")
-        same_outing = [
-            F.col("_starter") == F.col("_key"),
-            F.col("season") == F.col("_season"),
-            day_of("date_start") == F.col("_day"),
-        ]
+        asked = F.col("_starter"), F.col("season"), day_of("date_start")
+        offered = F.col("_key"), F.col("_season"), F.col("_day")
+        same_outing = [_sort_key(*asked) == _sort_key(*offered), *map(eq, asked, offered)]
         keyed = joined.withColumn("_starter", pitcher_key(F.col(f"{side}_starter")))
         # The form table grows with the logs and is far larger than their compressed size suggests.
         joined = keyed.join(form.hint("merge"), same_outing, "left").drop("_starter", "_key", "_season", "_day")
@@ -98,9 +102,13 @@ def starters_history(games: DataFrame, logs: DataFrame) -> DataFrame:
     return outing_history(prefilter(logs, starts(games), LOG_KEY), pitcher_seasons(logs))
 
 
-def with_starter_features(games: DataFrame, logs: DataFrame) -> DataFrame:
-    """Add ``FEATURES`` to played games: what each starter brought into their first outing of that day."""
-    return attach_rates(games, totals_at_start_of_day(outing_history(logs)))
+def with_starter_features(games: DataFrame, logs: DataFrame, starters: DataFrame | None = None) -> DataFrame:
+    """Add ``FEATURES`` to played games: what each starter brought into their first outing of that day.
+
+    A stored table with the ``LOG_KEY`` of all the games' ``starters`` spares the work on other pitchers' logs.
+    """
+    needed = logs if starters is None else prefilter(logs, starters, LOG_KEY)
+    return attach_rates(games, totals_at_start_of_day(outing_history(needed, pitcher_seasons(logs))))
 
 
 def with_latest_form(games: DataFrame, closing_form: DataFrame, scope: Sequence[str] = LOG_KEY) -> DataFrame:

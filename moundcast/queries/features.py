@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from moundcast.features import elo, pitchers, starters, teams
 from moundcast.games import finished_games, moment, priced_games, upcoming_games
+from moundcast.identity.starters import starter_seasons
 from moundcast.models.encoding import Encoder
 from moundcast.models.forecaster import in_split
 from moundcast.plans import feature_table, games_file, season_load
 from moundcast.reports import coverage, profile
+from moundcast.sources.outings import LOG_KEY
 from moundcast.sources.tables import Tables
 from moundcast.storage.scratch import materialize, scratch_folder
 
@@ -20,7 +22,8 @@ def featured_games(tables: Tables, with_odds: bool = False) -> DataFrame:
     """The finished games with their starters' features, and with their opening odds if asked."""
     schedule = tables["game_schedule"]
     games = priced_games(schedule, tables["betting_odds"]) if with_odds else finished_games(schedule)
-    return starters.with_starter_features(games, tables["game_logs"])
+    listed = materialize(starter_seasons(schedule).select(*LOG_KEY))
+    return starters.with_starter_features(games, tables["game_logs"], listed)
 
 
 def season_to_date_rates(spark: SparkSession, data_dir: str) -> DataFrame:
